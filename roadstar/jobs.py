@@ -65,7 +65,7 @@ def sources(spark: SparkSession, source_dir: str) -> Sources:
 
 def _warehouse_path(spark: SparkSession, source_dir: str, variant: str) -> Warehouse:
     tag = uuid.uuid5(uuid.NAMESPACE_URL, source_dir).hex[:12]
-    return Warehouse(f"{scratch_root(spark)}/{tag}/{variant}")
+    return Warehouse(f"{scratch_root(spark)}/{tag}/{variant}", nearest_weather=VARIANTS[variant][1] == "nearest")
 
 
 def refresh(spark: SparkSession, source_dir: str, variant: str = "reference") -> DataFrame:
@@ -159,11 +159,21 @@ def fact_traffic_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(schema).format(w.fmt).load(w.path("fact"))
 
 
+def typed_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed counts as staged by the warehouse refresh."""
+    return warehouse(spark, source_dir).typed_counts(spark)
+
+
+def observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed weather observations as staged by the warehouse refresh."""
+    return warehouse(spark, source_dir).observations(spark)
+
+
 def _fact_variant(spark: SparkSession, source_dir: str, road_match: str, weather_match: str) -> DataFrame:
     """A fact with one correction, built from stored dimensions without being stored itself."""
     t = tables(spark, source_dir)
     weather = t.weather if weather_match == "end_hour" else tables(spark, source_dir, "corrected").weather
-    counts = type_counts(sources(spark, source_dir).counts)
+    counts = typed_counts(spark, source_dir)
     return build_fact(counts, t.regions, t.road, weather, t.directions, t.time, road_match, weather_match)
 
 
@@ -296,7 +306,7 @@ def parameterised_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _typed_and_regions(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    return type_counts(sources(spark, source_dir).counts), tables(spark, source_dir).regions
+    return typed_counts(spark, source_dir), tables(spark, source_dir).regions
 
 
 def counts_coverage_by_authority_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -317,7 +327,7 @@ def counts_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weather_lines_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.weather_lines_rejected(weather_observations(spark, source_dir), tables(spark, source_dir).regions)
+    return Q.weather_lines_rejected(observations(spark, source_dir), tables(spark, source_dir).regions)
 
 
 def weather_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -325,11 +335,11 @@ def weather_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def road_category_type_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.road_category_type_conflicts(tables(spark, source_dir).road, counts_typed(spark, source_dir))
+    return Q.road_category_type_conflicts(tables(spark, source_dir).road, typed_counts(spark, source_dir))
 
 
 def direction_case_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.direction_case_collisions(tables(spark, source_dir).directions, counts_typed(spark, source_dir))
+    return Q.direction_case_collisions(tables(spark, source_dir).directions, typed_counts(spark, source_dir))
 
 
 def lookup_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -347,7 +357,7 @@ def weather_match_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def motor_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.motor_total_mismatches(counts_typed(spark, source_dir))
+    return Q.motor_total_mismatches(typed_counts(spark, source_dir))
 
 
 def hourly_profile_by_road_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -355,9 +365,7 @@ def hourly_profile_by_road_category(spark: SparkSession, source_dir: str) -> Dat
 
 
 def observations_by_condition_region_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.observations_by_condition_region_month(
-        weather_observations(spark, source_dir), tables(spark, source_dir).regions
-    )
+    return Q.observations_by_condition_region_month(observations(spark, source_dir), tables(spark, source_dir).regions)
 
 
 def fact_totals_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,80 +1,119 @@
-"""Nearest-in-time match within a group (a two-sided as-of join), distributed.
+"""Nearest-in-time match within a group (a two-sided as-of join), in one pass.
 
-For every (group, time) key on the left, find the right-hand time of the
-same group closest to it, at any distance, the earlier one on a tie.
+Every left row gets the right-hand row of the same group whose time is
+closest to its own, at any distance, the earlier one on a tie.
 
-Both sides are bucketed by calendar day.  Candidates on the same day come
-from an equi-join on (group, day).  Candidates on other days come from a
-per-(group, day) summary (first and last right-hand time of each day),
-carried forward and backward with ``last``/``first`` ignoring NULLs over a
-window per group.  That window holds one row per day of the group, so its
-size is bounded by the calendar span, not by the number of rows.
+The left rows and the right-hand times are unioned and sorted per (group,
+day): ``last``/``first`` ignoring NULLs over that window give the nearest
+right-hand time before and after each left row on the same day.  Other days
+come from a calendar of the group's right-hand days, one row per day from
+its first to its last right-hand day (carrying the last time of the
+previous right-hand day and the first time of the next).  Windows and the
+calendar are sized by the calendar span of a group, never by its number of
+rows, so a group holding a third of all rows still spreads over its days.
+The left side is read once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _seconds_between(start: str, end: str):
-    return F.expr(f"timestampdiff(SECOND, {start}, {end})")
+def _seconds_between(start: Column, end: Column) -> Column:
+    return F.timestamp_diff("SECOND", start, end)
 
 
-def nearest_time(
+def _calendar(times: DataFrame, group: list[str]) -> DataFrame:
+    """Per (group, day): last right-hand time before the day and first after it."""
+    days = times.groupBy(*group, "_day").agg(F.min("_hit").alias("_first"), F.max("_hit").alias("_last"))
+    w = Window.partitionBy(*group).orderBy("_day")
+    days = days.select(
+        *group,
+        "_day",
+        "_last",
+        F.lag("_last").over(w).alias("_prev_last"),
+        F.lead("_first").over(w).alias("_next_first"),
+        F.lead("_day").over(w).alias("_next_day"),
+    )
+    own = days.select(*group, "_day", F.col("_prev_last").alias("_before_day"), F.col("_next_first").alias("_after_day"))
+    gap_days = F.when(
+        F.datediff("_next_day", "_day") > 1,
+        F.sequence(F.date_add("_day", 1), F.date_sub("_next_day", 1)),
+    )
+    gaps = days.select(
+        *group,
+        F.explode(gap_days).alias("_day"),
+        F.col("_last").alias("_before_day"),
+        F.col("_next_first").alias("_after_day"),
+    )
+    return own.unionByName(gaps)
+
+
+def attach_nearest(
     left: DataFrame,
     right: DataFrame,
     group: Sequence[str],
     left_time: str,
     right_time: str,
-    out: str = "nearest_time",
+    right_value: str,
+    out: str,
 ) -> DataFrame:
-    """Distinct (group, left_time) keys of ``left`` with ``out``: the nearest ``right_time``.
+    """``left`` with ``out``: the ``right_value`` of the same group nearest in time.
 
-    Keys whose time is NULL, or whose group has no right-hand time, get NULL.
+    Right-hand rows sharing a group and time count once, with their
+    smallest ``right_value``.  Left rows with a NULL time, or whose group
+    has no right-hand time, get NULL.
     """
     group = list(group)
-    keys = left.select(*group, left_time).distinct()
-    timed = keys.where(F.col(left_time).isNotNull()).withColumn("_day", F.to_date(left_time))
+    # One struct per right-hand time: (time, value); structs compare by time first.
     times = (
-        right.select(*group, F.col(right_time).alias("_rt"))
-        .where(F.col("_rt").isNotNull())
-        .distinct()
-        .withColumn("_day", F.to_date("_rt"))
+        right.where(F.col(right_time).isNotNull())
+        .groupBy(*group, F.col(right_time).alias("_rt"))
+        .agg(F.min(right_value).alias("_rv"))
+        .select(*group, F.struct("_rt", "_rv").alias("_hit"), F.to_date("_rt").alias("_day"))
     )
+    bounds = times.groupBy(*group).agg(F.min("_hit").alias("_group_first"), F.max("_hit").alias("_group_last"))
+    left_cols = left.columns
 
-    lt, rt = F.col(left_time), F.col("_rt")
-    same_day = (
-        timed.join(times, [*group, "_day"], "left")
-        .groupBy(*group, left_time, "_day")
-        .agg(F.max(F.when(rt <= lt, rt)).alias("_before"), F.min(F.when(rt > lt, rt)).alias("_after"))
+    tagged_left = left.select(
+        *[F.col(c) for c in left_cols],
+        F.lit(1).alias("_side"),
+        F.col(left_time).alias("_t"),
+        F.lit(None).cast(times.schema["_hit"].dataType).alias("_hit"),
     )
-
-    days = times.groupBy(*group, "_day").agg(F.min("_rt").alias("_first"), F.max("_rt").alias("_last"))
-    wanted = timed.select(*group, "_day").distinct()
-    calendar = wanted.join(days, [*group, "_day"], "full")
-    by_day = Window.partitionBy(*group).orderBy("_day")
-    calendar = calendar.select(
+    tagged_right = times.select(
+        *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left_cols if c not in group],
         *group,
-        "_day",
-        F.last("_last", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"),
-        F.first("_first", ignorenulls=True).over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("_next"),
+        F.lit(0).alias("_side"),
+        F.col("_hit._rt").alias("_t"),
+        "_hit",
+    ).select(*left_cols, "_side", "_t", "_hit")
+    both = tagged_left.unionByName(tagged_right).withColumn("_day", F.to_date("_t"))
+
+    # Same-day neighbours.  A right-hand time equal to the left time sorts first, so it counts as "before".
+    w = Window.partitionBy(*group, "_day").orderBy("_t", "_side")
+    near = (
+        both.withColumn("_before", F.last("_hit", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_after", F.first("_hit", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing)))
+        .where(F.col("_side") == 1)
     )
 
-    resolved = (
-        same_day.join(calendar, [*group, "_day"])
-        .withColumn("_b", F.coalesce("_before", "_prev"))
-        .withColumn("_a", F.coalesce("_after", "_next"))
-        .withColumn(
-            out,
-            F.when(F.col("_a").isNull(), F.col("_b"))
-            .when(F.col("_b").isNull(), F.col("_a"))
-            .when(_seconds_between("_b", left_time) <= _seconds_between(left_time, "_a"), F.col("_b"))
-            .otherwise(F.col("_a")),
-        )
-        .select(*group, left_time, out)
+    joined = near.join(_calendar(times, group), [*group, "_day"], "left").join(bounds, group, "left")
+    before = F.coalesce(
+        "_before", "_before_day", F.when(F.col("_day") > F.to_date(F.col("_group_last._rt")), F.col("_group_last"))
+    )
+    after = F.coalesce(
+        "_after", "_after_day", F.when(F.col("_day") < F.to_date(F.col("_group_first._rt")), F.col("_group_first"))
+    )
+    t = F.col(left_time)
+    chosen = (
+        F.when(t.isNull(), F.lit(None))
+        .when(after.isNull(), before)
+        .when(before.isNull(), after)
+        .when(_seconds_between(before["_rt"], t) <= _seconds_between(t, after["_rt"]), before)
+        .otherwise(after)
     )
-    untimed = keys.where(F.col(left_time).isNull()).withColumn(out, F.lit(None).cast("timestamp_ntz"))
-    return resolved.unionByName(untimed)
+    return joined.select(*left_cols, chosen["_rv"].alias(out))

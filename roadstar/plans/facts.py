@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstar import schemas
-from roadstar.operators.asof import nearest_time
+from roadstar.operators.asof import attach_nearest
 
 ROAD_MATCHES = ("category", "category_type")
 WEATHER_MATCHES = ("end_hour", "nearest")
@@ -69,13 +69,10 @@ def _weather_end_hour(groups: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def _weather_nearest(groups: DataFrame, nearest: DataFrame) -> DataFrame:
-    """The nearest observation of the count's own authority; ties go to the earlier one."""
-    timed = nearest.where(F.col("obs_time").isNotNull())
-    chosen = nearest_time(groups, timed, ["region_auth_id"], "event_time", "obs_time", out="_near")
-    # A time maps back to one weather id per authority; the smallest id wins if several share it.
-    ids = timed.groupBy("region_auth_id", F.col("obs_time").alias("_near")).agg(F.min("weather_id").alias("weather_id"))
-    matched = chosen.join(ids, ["region_auth_id", "_near"], "left").drop("_near")
-    return groups.join(matched, ["region_auth_id", "event_time"], "left").withColumn("_m", F.lit(1))
+    """The nearest observation of the count's own authority; ties go to the earlier one,
+    and of several ids observed at that very time, the smallest."""
+    matched = attach_nearest(groups, nearest, ["region_auth_id"], "event_time", "obs_time", "weather_id", "weather_id")
+    return matched.withColumn("_m", F.lit(1))
 
 
 def fact_traffic(

@@ -1,6 +1,7 @@
 """Warehouse storage and the full refresh.
 
-The warehouse is six tables under one root folder, one sub-folder each,
+The warehouse is six tables under one root folder, one sub-folder each
+(plus typed copies of the raw inputs under ``staging/``),
 written with ``mode("overwrite")`` in a table format (Parquet by default;
 any format name Spark knows, such as ``delta`` when its package is on the
 classpath).  A refresh rebuilds every table from the raw inputs in
@@ -12,32 +13,65 @@ overwrites every table again, so the result is complete and consistent.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from roadstar import schemas
 
 from roadstar.plans import dimensions as D
 from roadstar.plans.facts import fact_traffic, with_year_month
 from roadstar.sources.readers import Sources, counts_typed, weather_observations
 
 TABLES = ("dim_regions", "dim_weather", "dim_road", "dim_directions", "dim_time", "fact")
+# Typed copies of the raw inputs, written first: every later table and check
+# reads these columnar tables instead of parsing the raw text again.
+STAGED_COUNTS = "staging/counts_typed"
+STAGED_OBSERVATIONS = "staging/weather_observations"
+
+
+# Formats whose readers accept a declared schema (which spares a footer-reading job per table).
+SCHEMA_ON_READ = ("parquet", "orc")
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Table folders under one root."""
+    """Table folders under one root.
+
+    ``nearest_weather`` marks a warehouse whose weather dimension is the
+    reduced one (one row per weather id and authority).
+    """
 
     root: str
     fmt: str = "parquet"
+    nearest_weather: bool = False
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    def schema(self, table: str) -> StructType | None:
+        declared = {
+            "dim_regions": schemas.DIM_REGIONS,
+            "dim_weather": schemas.DIM_WEATHER_NEAREST if self.nearest_weather else schemas.DIM_WEATHER,
+            "dim_road": schemas.DIM_ROAD,
+            "dim_directions": schemas.DIM_DIRECTIONS,
+            "dim_time": schemas.DIM_TIME,
+            "fact": schemas.FACT,
+            STAGED_COUNTS: schemas.COUNTS_TYPED,
+            STAGED_OBSERVATIONS: schemas.WEATHER_OBSERVATIONS,
+        }
+        return declared.get(table)
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.format(self.fmt).load(self.path(table))
+        reader = spark.read.format(self.fmt)
+        declared = self.schema(table)
+        if declared is not None and self.fmt in SCHEMA_ON_READ:
+            reader = reader.schema(declared)
+        return reader.load(self.path(table))
 
     def write(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> None:
         writer = df.write.format(self.fmt).mode("overwrite")
@@ -48,6 +82,14 @@ class Warehouse:
     def tables(self, spark: SparkSession) -> Tables:
         return Tables(*(self.read(spark, t) for t in TABLES))
 
+    def typed_counts(self, spark: SparkSession) -> DataFrame:
+        """The typed counts the warehouse was built from."""
+        return self.read(spark, STAGED_COUNTS)
+
+    def observations(self, spark: SparkSession) -> DataFrame:
+        """The parsed weather observations the warehouse was built from."""
+        return self.read(spark, STAGED_OBSERVATIONS)
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -71,41 +113,48 @@ def build_warehouse(
 ) -> DataFrame:
     """Rewrite all six tables from the raw inputs; return (table_name, rows) as stored.
 
+    The raw inputs are typed once into a staging area under the same root;
+    dimensions and fact read the typed copies, which cuts the lineage back
+    to the raw text (a lost executor recomputes from the staged files).
+
     With ``weather_match="nearest"`` the stored weather dimension is the
     reduced one (one row per weather id and authority), so reports joined
     on the id never multiply a count.  With ``partition_fact`` the fact is
     stored in ``year_month`` folders, so month slices read only their month.
     """
-    typed = counts_typed(sources.counts).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        warehouse.write(D.dim_regions(sources.authorities, sources.regions).orderBy("region_auth_id"), "dim_regions")
-        regions = warehouse.read(spark, "dim_regions")
-        observations = weather_observations(sources.weather)
-        if weather_match == "nearest":
-            weather = D.dim_weather_nearest(observations, regions)
-        else:
-            weather = D.dim_weather(observations, regions)
-        warehouse.write(weather, "dim_weather")
-        warehouse.write(D.dim_road(typed), "dim_road")
-        warehouse.write(D.dim_directions(typed), "dim_directions")
-        warehouse.write(D.dim_time(typed), "dim_time")
-        t = {name: warehouse.read(spark, name) for name in TABLES[:-1]}
-        fact = fact_traffic(
-            typed,
-            t["dim_regions"],
-            t["dim_road"],
-            t["dim_weather"],
-            t["dim_directions"],
-            t["dim_time"],
-            road_match=road_match,
-            weather_match=weather_match,
-        )
-        if partition_fact:
-            warehouse.write(with_year_month(fact, t["dim_time"]), "fact", partition_by=("year_month",))
-        else:
-            warehouse.write(fact, "fact")
-    finally:
-        typed.unpersist()
+    if (weather_match == "nearest") != warehouse.nearest_weather:
+        raise ValueError("nearest weather matching stores the reduced weather dimension: set nearest_weather")
+    warehouse.write(counts_typed(sources.counts), STAGED_COUNTS)
+    warehouse.write(weather_observations(sources.weather), STAGED_OBSERVATIONS)
+    typed = warehouse.typed_counts(spark)
+    observations = warehouse.observations(spark)
+    warehouse.write(D.dim_regions(sources.authorities, sources.regions).orderBy("region_auth_id"), "dim_regions")
+    regions = warehouse.read(spark, "dim_regions")
+    if weather_match == "nearest":
+        weather = D.dim_weather_nearest(observations, regions)
+    else:
+        weather = D.dim_weather(observations, regions)
+    # The four remaining dimensions are independent: submit their jobs together.
+    pending = {"dim_weather": weather, "dim_road": D.dim_road(typed), "dim_directions": D.dim_directions(typed),
+               "dim_time": D.dim_time(typed)}
+    with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+        for done in [pool.submit(warehouse.write, df, name) for name, df in pending.items()]:
+            done.result()
+    t = {name: warehouse.read(spark, name) for name in TABLES[:-1]}
+    fact = fact_traffic(
+        typed,
+        t["dim_regions"],
+        t["dim_road"],
+        t["dim_weather"],
+        t["dim_directions"],
+        t["dim_time"],
+        road_match=road_match,
+        weather_match=weather_match,
+    )
+    if partition_fact:
+        warehouse.write(with_year_month(fact, t["dim_time"]), "fact", partition_by=("year_month",))
+    else:
+        warehouse.write(fact, "fact")
     return stored_row_counts(spark, warehouse)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import normalise
-from roadstar.operators.asof import nearest_time
+from roadstar.operators.asof import attach_nearest
 from roadstar.operators.crosstab import case_suffixed_names, crosstab, snake_name
 from roadstar.operators.neighbours import collapse_copies, expand_copies, neighbours_in_group
 from roadstar.operators.numbering import number_in_order
@@ -55,26 +55,28 @@ def test_neighbours_match_single_window(spark):
     assert normalise(got.select(cols).collect()) == normalise(plain.select(cols).collect())
 
 
-def test_nearest_time_matches_brute_force(spark):
+def test_nearest_matches_brute_force(spark):
     rnd = random.Random(3)
     base = dt.datetime(2006, 1, 1)
-    obs = [(rnd.choice([1, 2]), base + dt.timedelta(minutes=rnd.randrange(60 * 24 * 40))) for _ in range(60)]
-    obs.append((1, base + dt.timedelta(hours=5)))
-    keys = [(rnd.choice([1, 2, 3]), base + dt.timedelta(hours=rnd.randrange(24 * 45))) for _ in range(300)]
-    keys += [(1, base + dt.timedelta(hours=4, minutes=30)), (1, None)]
-    left = spark.createDataFrame(keys, "g int, t timestamp_ntz")
-    right = spark.createDataFrame(obs, "g int, rt timestamp_ntz")
-    got = {(r["g"], r["t"]): r["nearest_time"] for r in nearest_time(left, right, ["g"], "t", "rt").collect()}
+    obs = [(rnd.choice([1, 2]), base + dt.timedelta(minutes=rnd.randrange(60 * 24 * 40)), f"w{i}") for i in range(60)]
+    # Two ids at one time (the smaller wins) and a tie in distance (the earlier wins).
+    obs += [(1, base + dt.timedelta(hours=5), "b"), (1, base + dt.timedelta(hours=5), "a"), (1, base + dt.timedelta(hours=6), "c")]
+    keys = [(rnd.choice([1, 2, 3]), base + dt.timedelta(hours=rnd.randrange(24 * 45)), i) for i in range(300)]
+    keys += [(1, base + dt.timedelta(hours=5, minutes=30), 1000), (1, None, 1001), (2, base - dt.timedelta(days=9), 1002)]
+    left = spark.createDataFrame(keys, "g int, t timestamp_ntz, n int")
+    right = spark.createDataFrame(obs, "g int, rt timestamp_ntz, id string")
+    got = {r["n"]: r["near"] for r in attach_nearest(left, right, ["g"], "t", "rt", "id", "near").collect()}
 
     def brute(g, t):
-        cands = [o for gg, o in obs if gg == g]
+        cands = [(o, i) for gg, o, i in obs if gg == g]
         if t is None or not cands:
             return None
-        return min(cands, key=lambda o: (abs((o - t).total_seconds()), o))
+        return min(cands, key=lambda c: (abs((c[0] - t).total_seconds()), c[0], c[1]))[1]
 
-    assert len(got) == len(set(keys))
-    for g, t in set(keys):
-        assert got[(g, t)] == brute(g, t), (g, t)
+    assert len(got) == len(keys)
+    for g, t, n in keys:
+        assert got[n] == brute(g, t), (g, t, n)
+    assert got[1000] == "a"
 
 
 def test_crosstab_names_and_zero_fill(spark):
