@@ -105,6 +105,11 @@ def month_label(year: str | Column, month: str | Column) -> Column:
     return F.concat(_col(year).cast("string"), F.lit("-"), _col(month).cast("string"))
 
 
+def year_month_label(year: str | Column, month: str | Column) -> Column:
+    """Zero-padded ``yyyy-MM`` label of a fact month folder, e.g. ``2006-04``."""
+    return F.format_string("%04d-%02d", _col(year), _col(month))
+
+
 def midnight_plus_days(ts: str | Column, days: str | Column) -> Column:
     """Midnight of the timestamp's date plus a whole number of days, as timestamp_ntz."""
     return F.date_add(F.to_date(_col(ts)), _col(days)).cast("timestamp_ntz")

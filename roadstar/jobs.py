@@ -16,7 +16,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from roadstar import schemas
 from roadstar.plans import diagnostics as Q
@@ -39,16 +38,16 @@ SLICE_HOUR = "17"
 TREND_REGION = "Lowmere"
 PREVIEW_ROWS = 100
 
-# Warehouse variants: (road match, weather match, partitioned fact).
+# Warehouse variants: (road match, weather match, fact stored in year_month folders).
+# Month folders let month slices prune the fact at run time.
 VARIANTS = {
-    "reference": ("category", "end_hour", False),
-    "corrected": ("category_type", "nearest", False),
-    "partitioned": ("category", "end_hour", True),
+    "reference": ("category", "end_hour", True),
+    "corrected": ("category_type", "nearest", True),
 }
 
 _RUN = uuid.uuid4().hex[:12]
 _BUILT: dict[tuple[str, str, str], Warehouse] = {}
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -65,7 +64,10 @@ def sources(spark: SparkSession, source_dir: str) -> Sources:
 
 def _warehouse_path(spark: SparkSession, source_dir: str, variant: str) -> Warehouse:
     tag = uuid.uuid5(uuid.NAMESPACE_URL, source_dir).hex[:12]
-    return Warehouse(f"{scratch_root(spark)}/{tag}/{variant}", nearest_weather=VARIANTS[variant][1] == "nearest")
+    _, weather_match, by_month = VARIANTS[variant]
+    return Warehouse(
+        f"{scratch_root(spark)}/{tag}/{variant}", nearest_weather=weather_match == "nearest", fact_by_month=by_month
+    )
 
 
 def refresh(spark: SparkSession, source_dir: str, variant: str = "reference") -> DataFrame:
@@ -90,9 +92,10 @@ def refresh(spark: SparkSession, source_dir: str, variant: str = "reference") ->
 def warehouse(spark: SparkSession, source_dir: str, variant: str = "reference") -> Warehouse:
     """The stored warehouse of ``variant`` for ``source_dir``, built on first use."""
     key = (spark.sparkContext.applicationId, source_dir, variant)
-    if key not in _BUILT:
-        refresh(spark, source_dir, variant)
-    return _BUILT[key]
+    with _LOCK:
+        if key not in _BUILT:
+            refresh(spark, source_dir, variant)
+        return _BUILT[key]
 
 
 def tables(spark: SparkSession, source_dir: str, variant: str = "reference") -> Tables:
@@ -142,7 +145,7 @@ def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tables(spark, source_dir).fact
+    return tables(spark, source_dir).fact.select(*schemas.FACT.names)
 
 
 def dim_weather_nearest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,13 +153,11 @@ def dim_weather_nearest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_traffic_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tables(spark, source_dir, "corrected").fact
+    return tables(spark, source_dir, "corrected").fact.select(*schemas.FACT.names)
 
 
 def fact_traffic_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = warehouse(spark, source_dir, "partitioned")
-    schema = StructType([*schemas.FACT.fields, StructField("year_month", StringType())])
-    return spark.read.schema(schema).format(w.fmt).load(w.path("fact"))
+    return tables(spark, source_dir).fact
 
 
 def typed_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstar import schemas
+from roadstar.functions.parsing import year_month_label
 from roadstar.operators.asof import attach_nearest
 
 ROAD_MATCHES = ("category", "category_type")
@@ -128,7 +129,17 @@ def fact_traffic(
 
 def with_year_month(fact: DataFrame, hours: DataFrame) -> DataFrame:
     """Add ``year_month`` (``yyyy-MM``) from each row's ``dim_time`` entry, for a month folder layout."""
-    label = F.format_string("%04d-%02d", F.col("year"), F.col("month"))
+    label = year_month_label("year", "month")
     return fact.join(hours.select("timestamp_id", label.alias("year_month")), "timestamp_id").select(
         *fact.columns, "year_month"
     )
+
+
+def clustered_by_month(fact_by_month: DataFrame) -> DataFrame:
+    """Range-partition on (year_month, timestamp_id, region_auth_id) before a month-folder write.
+
+    Each task then holds a contiguous key range, so a month is written by a
+    few tasks (few files per folder) while a large month still splits
+    across many tasks.
+    """
+    return fact_by_month.repartitionByRange("year_month", "timestamp_id", "region_auth_id")

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstar.functions.parsing import month_label
+from roadstar.functions.parsing import month_label, year_month_label
 from roadstar.operators import crosstab as X
 from roadstar.plans.warehouse import Tables
 from roadstar.schemas import FACT_MEASURES
@@ -56,8 +56,16 @@ MONTH_KEYS = ("particular_month", "region_name")
 HOUR_KEYS = ("hour", "region_name")
 
 
+def _time_keys(t: Tables) -> list[str]:
+    """Join keys of fact and dim_time; with a month-partitioned fact also ``year_month``,
+    so a filter on the time dimension prunes fact folders at run time."""
+    return ["timestamp_id", "year_month"] if "year_month" in t.fact.columns else ["timestamp_id"]
+
+
 def _times(t: Tables, month: str | None = None, hour: int | None = None) -> DataFrame:
     hours = t.time.withColumn("particular_month", month_label("year", "month"))
+    if "year_month" in t.fact.columns:
+        hours = hours.withColumn("year_month", year_month_label("year", "month"))
     if month is not None:
         hours = hours.where(F.col("particular_month") == F.lit(month))
     if hour is not None:
@@ -85,8 +93,8 @@ def weather_star(
     ``nearest`` joins a reduced weather dimension on (weather_id,
     region_auth_id), one row per id, instead of every row of the id.
     """
-    hours = _times(t, month).select("timestamp_id", *grain)
-    facts = t.fact.where(F.col("weather_id").isNotNull()).join(hours, "timestamp_id")
+    hours = _times(t, month).select(*_time_keys(t), *grain)
+    facts = t.fact.where(F.col("weather_id").isNotNull()).join(hours, _time_keys(t))
     facts = facts.join(_regions(t, region), "region_auth_id")
     per_id = facts.groupBy("weather_id", "region_auth_id", "region_name", *grain).agg(
         *[F.sum(m).alias(m) for m in measures]
@@ -108,19 +116,19 @@ def weather_star(
 def road_star(
     t: Tables, grain: Sequence[str] = ("particular_month",), month: str | None = None, region: str | None = None
 ) -> DataFrame:
-    hours = _times(t, month).select("timestamp_id", *grain)
+    hours = _times(t, month).select(*_time_keys(t), *grain)
     return (
-        t.fact.join(hours, "timestamp_id")
+        t.fact.join(hours, _time_keys(t))
         .join(t.road.select("road_id", "road_category", "road_type"), "road_id")
         .join(_regions(t, region), "region_auth_id")
     )
 
 
 def direction_star(t: Tables, hour: int | None = None) -> DataFrame:
-    hours = _times(t, hour=hour).select("timestamp_id", "hour")
+    hours = _times(t, hour=hour).select(*_time_keys(t), "hour")
     return (
         t.fact.join(_regions(t), "region_auth_id")
-        .join(hours, "timestamp_id")
+        .join(hours, _time_keys(t))
         .join(t.directions.select("direction_id", "direction_of_travel"), "direction_id")
     )
 
@@ -191,7 +199,8 @@ def truck_trend_by_road_type(t: Tables, region: str, period: str = "month") -> D
 
 def vehicle_mix_by_region_month(t: Tables) -> DataFrame:
     """All eight fact measures per region and month, fan-out included as stored."""
-    star = t.fact.join(t.time.select("timestamp_id", "year", "month"), "timestamp_id").join(_regions(t), "region_auth_id")
+    hours = _times(t).select(*_time_keys(t), "year", "month")
+    star = t.fact.join(hours, _time_keys(t)).join(_regions(t), "region_auth_id")
     return star.groupBy("year", "month", "region_name").agg(*[F.sum(m).cast("bigint").alias(m) for m in FACT_MEASURES])
 
 
@@ -209,7 +218,7 @@ def star(t: Tables, with_weather: bool = False, nearest: bool = False) -> DataFr
     """The fact joined to every dimension; with weather, facts without weather drop and
     measures are multiplied by the number of weather rows of their id."""
     joined = (
-        t.fact.join(t.time.withColumn("particular_month", month_label("year", "month")), "timestamp_id")
+        t.fact.join(_times(t), _time_keys(t))
         .join(t.regions, "region_auth_id")
         .join(t.road, "road_id")
         .join(t.directions, "direction_id")

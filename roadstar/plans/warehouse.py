@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from roadstar import schemas
 
 from roadstar.plans import dimensions as D
-from roadstar.plans.facts import fact_traffic, with_year_month
+from roadstar.plans.facts import clustered_by_month, fact_traffic, with_year_month
 from roadstar.sources.readers import Sources, counts_typed, weather_observations
 
 TABLES = ("dim_regions", "dim_weather", "dim_road", "dim_directions", "dim_time", "fact")
@@ -43,12 +43,14 @@ class Warehouse:
     """Table folders under one root.
 
     ``nearest_weather`` marks a warehouse whose weather dimension is the
-    reduced one (one row per weather id and authority).
+    reduced one (one row per weather id and authority); ``fact_by_month`` one
+    whose fact is stored in ``year_month`` folders.
     """
 
     root: str
     fmt: str = "parquet"
     nearest_weather: bool = False
+    fact_by_month: bool = False
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -60,7 +62,7 @@ class Warehouse:
             "dim_road": schemas.DIM_ROAD,
             "dim_directions": schemas.DIM_DIRECTIONS,
             "dim_time": schemas.DIM_TIME,
-            "fact": schemas.FACT,
+            "fact": schemas.FACT_BY_MONTH if self.fact_by_month else schemas.FACT,
             STAGED_COUNTS: schemas.COUNTS_TYPED,
             STAGED_OBSERVATIONS: schemas.WEATHER_OBSERVATIONS,
         }
@@ -122,8 +124,8 @@ def build_warehouse(
     on the id never multiply a count.  With ``partition_fact`` the fact is
     stored in ``year_month`` folders, so month slices read only their month.
     """
-    if (weather_match == "nearest") != warehouse.nearest_weather:
-        raise ValueError("nearest weather matching stores the reduced weather dimension: set nearest_weather")
+    if (weather_match == "nearest") != warehouse.nearest_weather or partition_fact != warehouse.fact_by_month:
+        raise ValueError("the warehouse's nearest_weather and fact_by_month must match the build options")
     warehouse.write(counts_typed(sources.counts), STAGED_COUNTS)
     warehouse.write(weather_observations(sources.weather), STAGED_OBSERVATIONS)
     typed = warehouse.typed_counts(spark)
@@ -152,7 +154,8 @@ def build_warehouse(
         weather_match=weather_match,
     )
     if partition_fact:
-        warehouse.write(with_year_month(fact, t["dim_time"]), "fact", partition_by=("year_month",))
+        by_month = clustered_by_month(with_year_month(fact, t["dim_time"]))
+        warehouse.write(by_month, "fact", partition_by=("year_month",))
     else:
         warehouse.write(fact, "fact")
     return stored_row_counts(spark, warehouse)

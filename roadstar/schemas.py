@@ -192,6 +192,9 @@ FACT = StructType(
     + [StructField(m, LongType()) for m in FACT_MEASURES]
 )
 
+# The fact as stored in year_month folders.
+FACT_BY_MONTH = StructType([*FACT.fields, StructField("year_month", StringType())])
+
 REFRESH_RESULT = StructType([StructField("table_name", StringType()), StructField("rows", LongType())])
 
 __all__ = [
@@ -207,6 +210,7 @@ __all__ = [
     "DIM_WEATHER",
     "DIM_WEATHER_NEAREST",
     "FACT",
+    "FACT_BY_MONTH",
     "FACT_KEYS",
     "FACT_MEASURES",
     "FACT_MEASURE_OF",

@@ -30,8 +30,17 @@ def select_declared(df: DataFrame, schema: StructType) -> DataFrame:
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> DataFrame:
     """Read a header CSV extract (every field text) or a Parquet copy, then select by name."""
     if fmt == "csv":
-        # No inference: every field stays text until typed explicitly.
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        # No inference: every field stays text until typed explicitly.  Every
+        # file's header is checked against the first one, so a file with its
+        # columns in another order fails instead of being read by position.
+        df = (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("enforceSchema", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     else:
         df = spark.read.format(fmt).load(path)
     return select_declared(df, schema)

@@ -39,3 +39,9 @@ def test_month_slice_of_partitioned_fact_reads_one_month(spark, data_dir):
     fact = jobs.fact_traffic_partitioned(spark, os.path.join(data_dir, "sf0.001"))
     plan = fact.where(F.col("year_month") == "1997-04")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year_month" in plan
+
+
+def test_month_slice_prunes_fact_folders_at_run_time(spark, data_dir):
+    df = jobs.trucks_by_road_category_month(spark, os.path.join(data_dir, "sf0.001"))
+    df.collect()
+    assert "dynamicpruningexpression(year_month" in df._jdf.queryExecution().executedPlan().toString()
