@@ -51,8 +51,16 @@ def counts_coverage_by_authority_year(counts: DataFrame, regions: DataFrame) ->
 
 
 def counts_duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows delivered more than once (all columns equal, NULL equal to NULL)."""
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    """Raw rows delivered more than once (all columns equal, NULL equal to NULL).
+
+    Only a 64-bit hash of each row is shuffled to find hashes seen more than
+    once; the few candidate rows are then grouped on every column, so hash
+    collisions cannot produce a wrong answer.
+    """
+    hashed = raw.withColumn("_h", F.xxhash64(*[F.col(c) for c in raw.columns]))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    return candidates.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def counts_measure_quality(raw: DataFrame) -> DataFrame:
