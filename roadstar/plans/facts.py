@@ -136,10 +136,11 @@ def with_year_month(fact: DataFrame, hours: DataFrame) -> DataFrame:
 
 
 def clustered_by_month(fact_by_month: DataFrame) -> DataFrame:
-    """Range-partition on (year_month, timestamp_id, region_auth_id) before a month-folder write.
+    """Group rows of a month into few tasks before a month-folder write.
 
-    Each task then holds a contiguous key range, so a month is written by a
-    few tasks (few files per folder) while a large month still splits
-    across many tasks.
+    The rebalance hint hash-partitions on ``year_month``; adaptive execution
+    then splits a large month into tasks of the advisory size and merges
+    small months, so folders get few, well-sized files whatever the month's
+    volume.
     """
-    return fact_by_month.repartitionByRange("year_month", "timestamp_id", "region_auth_id")
+    return fact_by_month.hint("rebalance", "year_month")
