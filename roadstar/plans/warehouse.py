@@ -126,22 +126,31 @@ def build_warehouse(
     """
     if (weather_match == "nearest") != warehouse.nearest_weather or partition_fact != warehouse.fact_by_month:
         raise ValueError("the warehouse's nearest_weather and fact_by_month must match the build options")
-    warehouse.write(counts_typed(sources.counts), STAGED_COUNTS)
-    warehouse.write(weather_observations(sources.weather), STAGED_OBSERVATIONS)
+    # Independent tables of one step are written by concurrent jobs.
+    _write_together(
+        warehouse,
+        {
+            STAGED_COUNTS: counts_typed(sources.counts),
+            STAGED_OBSERVATIONS: weather_observations(sources.weather),
+            "dim_regions": D.dim_regions(sources.authorities, sources.regions).orderBy("region_auth_id"),
+        },
+    )
     typed = warehouse.typed_counts(spark)
     observations = warehouse.observations(spark)
-    warehouse.write(D.dim_regions(sources.authorities, sources.regions).orderBy("region_auth_id"), "dim_regions")
     regions = warehouse.read(spark, "dim_regions")
     if weather_match == "nearest":
         weather = D.dim_weather_nearest(observations, regions)
     else:
         weather = D.dim_weather(observations, regions)
-    # The four remaining dimensions are independent: submit their jobs together.
-    pending = {"dim_weather": weather, "dim_road": D.dim_road(typed), "dim_directions": D.dim_directions(typed),
-               "dim_time": D.dim_time(typed)}
-    with ThreadPoolExecutor(max_workers=len(pending)) as pool:
-        for done in [pool.submit(warehouse.write, df, name) for name, df in pending.items()]:
-            done.result()
+    _write_together(
+        warehouse,
+        {
+            "dim_weather": weather,
+            "dim_road": D.dim_road(typed),
+            "dim_directions": D.dim_directions(typed),
+            "dim_time": D.dim_time(typed),
+        },
+    )
     t = {name: warehouse.read(spark, name) for name in TABLES[:-1]}
     fact = fact_traffic(
         typed,
@@ -161,6 +170,13 @@ def build_warehouse(
     return stored_row_counts(spark, warehouse)
 
 
+def _write_together(warehouse: Warehouse, tables: dict[str, DataFrame]) -> None:
+    """Write independent tables with one Spark job each, submitted at once."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for done in [pool.submit(warehouse.write, df, name) for name, df in tables.items()]:
+            done.result()
+
+
 def stored_row_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """(table_name, rows) for every table as now stored."""
     parts = [
