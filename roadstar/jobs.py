@@ -52,7 +52,7 @@ _LOCK = threading.RLock()
 
 def scratch_root(spark: SparkSession) -> str:
     """A folder of this process under the cluster's shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for warehouse tables")
     return f"{base.rstrip('/')}/roadstar-{_RUN}"
