@@ -41,7 +41,7 @@ PREVIEW_ROWS = 100
 # Warehouse variants: (road match, weather match, fact stored in year_month folders).
 # Month folders let month slices prune the fact at run time.
 VARIANTS = {
-    "reference": ("category", "end_hour", True),
+    "standard": ("category", "end_hour", True),
     "corrected": ("category_type", "nearest", True),
 }
 
@@ -70,7 +70,7 @@ def _warehouse_path(spark: SparkSession, source_dir: str, variant: str) -> Wareh
     )
 
 
-def refresh(spark: SparkSession, source_dir: str, variant: str = "reference") -> DataFrame:
+def refresh(spark: SparkSession, source_dir: str, variant: str = "standard") -> DataFrame:
     """Rebuild the warehouse of ``variant`` from ``source_dir``; (table_name, rows) as stored."""
     road_match, weather_match, partitioned = VARIANTS[variant]
     warehouse = _warehouse_path(spark, source_dir, variant)
@@ -89,7 +89,7 @@ def refresh(spark: SparkSession, source_dir: str, variant: str = "reference") ->
     return result
 
 
-def warehouse(spark: SparkSession, source_dir: str, variant: str = "reference") -> Warehouse:
+def warehouse(spark: SparkSession, source_dir: str, variant: str = "standard") -> Warehouse:
     """The stored warehouse of ``variant`` for ``source_dir``, built on first use."""
     key = (spark.sparkContext.applicationId, source_dir, variant)
     with _LOCK:
@@ -98,7 +98,7 @@ def warehouse(spark: SparkSession, source_dir: str, variant: str = "reference")
         return _BUILT[key]
 
 
-def tables(spark: SparkSession, source_dir: str, variant: str = "reference") -> Tables:
+def tables(spark: SparkSession, source_dir: str, variant: str = "standard") -> Tables:
     return warehouse(spark, source_dir, variant).tables(spark)
 
 
@@ -117,7 +117,7 @@ def weather_observations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh(spark, source_dir, "reference")
+    return refresh(spark, source_dir, "standard")
 
 
 def warehouse_refresh_corrected(spark: SparkSession, source_dir: str) -> DataFrame:

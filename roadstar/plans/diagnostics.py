@@ -281,29 +281,29 @@ def _measure_totals(df: DataFrame, columns: dict[str, str], out: str) -> DataFra
 
 
 def fact_totals_reconciliation(
-    counts: DataFrame, regions: DataFrame, reference_fact: DataFrame, corrected_fact: DataFrame
+    counts: DataFrame, regions: DataFrame, standard_fact: DataFrame, corrected_fact: DataFrame
 ) -> DataFrame:
-    """Measure totals of accepted counts against the reference and the corrected fact."""
+    """Measure totals of accepted counts against the standard and the corrected fact."""
     accepted = _measure_totals(accepted_counts(counts, regions), {m: m for m in schemas.MEASURES}, "accepted_total")
     in_fact = dict(schemas.FACT_MEASURE_OF)
-    reference = _measure_totals(reference_fact, in_fact, "reference_total")
+    standard = _measure_totals(standard_fact, in_fact, "reference_total")
     corrected = _measure_totals(corrected_fact, in_fact, "corrected_total")
-    return accepted.join(reference, "measure").join(corrected, "measure")
+    return accepted.join(standard, "measure").join(corrected, "measure")
 
 
 def fact_inflation_by_month(counts: DataFrame, regions: DataFrame, fact: DataFrame, hours: DataFrame) -> DataFrame:
-    """Per month, trucks and motor vehicles in accepted counts against the reference fact."""
+    """Per month, trucks and motor vehicles in accepted counts against the standard fact."""
     accepted = (
         accepted_counts(counts, regions)
         .groupBy(F.year("count_date").alias("year"), F.month("count_date").alias("month"))
         .agg(F.sum("all_hgvs").alias("accepted_hgvs"), F.sum("all_motor_vehicles").alias("accepted_motor_vehicles"))
     )
-    reference = (
+    standard = (
         fact.join(hours.select("timestamp_id", "year", "month"), "timestamp_id")
         .groupBy("year", "month")
         .agg(F.sum("sum_hgvs").alias("reference_hgvs"), F.sum("sum_all_motor_vehicles").alias("reference_motor_vehicles"))
     )
     cols = ["accepted_hgvs", "reference_hgvs", "accepted_motor_vehicles", "reference_motor_vehicles"]
-    return accepted.join(reference, ["year", "month"], "left").select(
+    return accepted.join(standard, ["year", "month"], "left").select(
         "year", "month", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols]
     )

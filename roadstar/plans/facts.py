@@ -1,6 +1,6 @@
 """The fact table: five dimension keys and eight measures per key combination.
 
-The default matching reproduces the original warehouse exactly:
+The standard matching is deliberately loose, and reports depend on it:
 
 * roads match on ``road_category`` only, so a category seen with two road
   types copies each of its counts once per type;
