@@ -380,3 +380,7 @@ def fact_inflation_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     counts, regions = _typed_and_regions(spark, source_dir)
     t = tables(spark, source_dir)
     return Q.fact_inflation_by_month(counts, regions, t.fact, t.time)
+
+
+def weather_coverage_by_authority_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.weather_coverage_by_authority_month(observations(spark, source_dir), tables(spark, source_dir).regions)

@@ -307,3 +307,33 @@ def fact_inflation_by_month(counts: DataFrame, regions: DataFrame, fact: DataFra
     return accepted.join(standard, ["year", "month"], "left").select(
         "year", "month", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols]
     )
+
+
+def weather_coverage_by_authority_month(observations: DataFrame, regions: DataFrame) -> DataFrame:
+    """Reports per known authority and month, with zero rows for silent months.
+
+    Every month from an authority's first to its last dated report appears,
+    so months without any report (where no weather can match a count) show
+    as zeros.  The month calendar has one row per authority and month.
+    """
+    dated = (
+        observations.where(F.col("obs_date").isNotNull())
+        .join(regions.select("local_authority_ons_code", "region_auth_id"), "local_authority_ons_code")
+        .withColumn("_month", F.trunc("obs_date", "month"))
+    )
+    per_month = dated.groupBy("region_auth_id", "_month").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count("obs_time").alias("timed_reports"),
+        F.countDistinct("condition").alias("conditions"),
+    )
+    spans = per_month.groupBy("region_auth_id").agg(F.min("_month").alias("_lo"), F.max("_month").alias("_hi"))
+    calendar = spans.select(
+        "region_auth_id", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("_month")
+    )
+    counts = ["reports", "timed_reports", "conditions"]
+    return calendar.join(per_month, ["region_auth_id", "_month"], "left").select(
+        "region_auth_id",
+        F.year("_month").alias("year"),
+        F.month("_month").alias("month"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+    )

@@ -508,6 +508,20 @@ WHERE two_wheeled_motor_vehicles IS NOT NULL AND cars_and_taxis IS NOT NULL AND
         """SELECT road_category, road_type, hour, count(*) AS rows,
   CAST(sum(all_motor_vehicles) AS BIGINT) AS motor_vehicles, CAST(sum(all_hgvs) AS BIGINT) AS hgvs
 FROM accepted GROUP BY ALL"""
+    ),
+    "weather_coverage_by_authority_month": _q(
+        """, dated AS (
+  SELECT region_auth_id, CAST(date_trunc('month', obs_date) AS DATE) AS m, obs_time, condition
+  FROM weather_known WHERE obs_date IS NOT NULL
+), spans AS (
+  SELECT region_auth_id, min(m) AS lo, max(m) AS hi FROM dated GROUP BY region_auth_id
+), months AS (
+  SELECT region_auth_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS m FROM spans
+)
+SELECT c.region_auth_id, CAST(year(c.m) AS INTEGER) AS year, CAST(month(c.m) AS INTEGER) AS month,
+  count(d.m) AS reports, count(d.obs_time) AS timed_reports, count(DISTINCT d.condition) AS conditions
+FROM months c LEFT JOIN dated d ON d.region_auth_id = c.region_auth_id AND d.m = c.m
+GROUP BY c.region_auth_id, c.m"""
     ),
     "observations_by_condition_region_month": _q(
         """SELECT CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month, region_name, condition,
