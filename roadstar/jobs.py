@@ -106,10 +106,12 @@ def tables(spark: SparkSession, source_dir: str, variant: str = "standard") -> T
 
 
 def counts_typed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw counts typed: authority code, date, hour, hour key, event time and seven integer measures, one row per raw row."""
     return type_counts(sources(spark, source_dir).counts)
 
 
 def weather_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather lines parsed into authority code, date, time text, condition, hour key and observation time, one row per line."""
     return parse_weather(sources(spark, source_dir).weather)
 
 
@@ -117,46 +119,57 @@ def weather_observations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the standard warehouse; one row per stored table with its row count."""
     return refresh(spark, source_dir, "standard")
 
 
 def warehouse_refresh_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the corrected warehouse (reduced weather dimension, corrected fact); rows per stored table."""
     return refresh(spark, source_dir, "corrected")
 
 
 def dim_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Region dimension as stored: one row per authority whose region code names a region."""
     return tables(spark, source_dir).regions
 
 
 def dim_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather dimension as stored: one row per observation of a known authority, with its validity span."""
     return tables(spark, source_dir).weather
 
 
 def dim_road(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Road dimension as stored: distinct (category, type) pairs numbered from 0."""
     return tables(spark, source_dir).road
 
 
 def dim_directions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Direction dimension as stored: distinct direction codes, case kept, numbered from 1."""
     return tables(spark, source_dir).directions
 
 
 def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time dimension as stored: one row per hour key that has counts."""
     return tables(spark, source_dir).time
 
 
 def fact_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The standard fact as stored (roads by category, weather by end hour), without its folder column."""
     return tables(spark, source_dir).fact.select(*schemas.FACT.names)
 
 
 def dim_weather_nearest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reduced weather dimension as stored by the corrected warehouse: one row per weather id and authority."""
     return tables(spark, source_dir, "corrected").weather
 
 
 def fact_traffic_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The corrected fact as stored: each accepted count once per authority row, with its nearest weather."""
     return tables(spark, source_dir, "corrected").fact.select(*schemas.FACT.names)
 
 
 def fact_traffic_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The standard fact as stored in year_month folders, with its year_month column."""
     return tables(spark, source_dir).fact
 
 
@@ -179,14 +192,17 @@ def _fact_variant(spark: SparkSession, source_dir: str, road_match: str, weather
 
 
 def fact_traffic_road_matched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact with roads matched on category and type; weather still by end hour."""
     return _fact_variant(spark, source_dir, "category_type", "end_hour")
 
 
 def fact_traffic_nearest_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact with each count's nearest observation of its own authority; roads still by category."""
     return _fact_variant(spark, source_dir, "category", "nearest")
 
 
 def dominant_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most reported condition of each weather id, with the id's number of dimension rows."""
     return D.dominant_weather(tables(spark, source_dir).weather)
 
 
@@ -194,101 +210,125 @@ def dominant_weather(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vehicles_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All vehicles per month and region, one column per weather condition."""
     return R.vehicles_by_weather(tables(spark, source_dir))
 
 
 def trucks_by_road_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trucks per month and region, one column per road category."""
     return R.trucks_by_road_category(tables(spark, source_dir))
 
 
 def vehicles_by_direction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All vehicles per hour of day and region, one column per direction code (case kept)."""
     return R.vehicles_by_direction(tables(spark, source_dir))
 
 
 def vehicles_by_weather_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles by weather in long form: one row per month, region and condition present."""
     return R.vehicles_by_weather_long(tables(spark, source_dir))
 
 
 def trucks_by_road_category_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trucks by road category in long form: one row per month, region and category present."""
     return R.trucks_by_road_category_long(tables(spark, source_dir))
 
 
 def vehicles_by_direction_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles by direction in long form: one row per hour, region and direction code present."""
     return R.vehicles_by_direction_long(tables(spark, source_dir))
 
 
 def vehicles_by_weather_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The vehicles-by-weather rows of one month, published as a SQL view."""
     report = R.vehicles_by_weather(tables(spark, source_dir), month=SLICE_WEATHER_MONTH)
     return R.month_slice(spark, report, SLICE_WEATHER_MONTH, "vehicles_by_weather_month")
 
 
 def trucks_by_road_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trucks-by-road-category rows of one month, published as a SQL view."""
     report = R.trucks_by_road_category(tables(spark, source_dir), month=SLICE_TRUCK_MONTH)
     return R.month_slice(spark, report, SLICE_TRUCK_MONTH, "trucks_by_road_category_month")
 
 
 def vehicles_by_direction_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The vehicles-by-direction rows of one hour of day, published as a SQL view."""
     report = R.vehicles_by_direction(tables(spark, source_dir), hour=int(SLICE_HOUR))
     return R.hour_slice(spark, report, SLICE_HOUR, "vehicles_by_direction_hour")
 
 
 def weather_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chart data of the weather month slice: each condition's total per region."""
     return R.X.series_totals(vehicles_by_weather_month(spark, source_dir), "region_name", R.CONDITION_COLUMNS)
 
 
 def road_category_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chart data of the truck month slice: each road category's total per region."""
     return R.X.series_totals(trucks_by_road_category_month(spark, source_dir), "region_name", R.ROAD_CATEGORIES)
 
 
 def direction_chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chart data of the direction hour slice: each direction column's total per region."""
     return R.X.series_totals(vehicles_by_direction_hour(spark, source_dir), "region_name", R.DIRECTION_COLUMNS)
 
 
 def vehicles_by_weather_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first rows of vehicles by weather, by month label and region."""
     return R.X.preview(vehicles_by_weather(spark, source_dir), R.MONTH_KEYS, PREVIEW_ROWS)
 
 
 def trucks_by_road_category_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first rows of trucks by road category, by month label and region."""
     return R.X.preview(trucks_by_road_category(spark, source_dir), R.MONTH_KEYS, PREVIEW_ROWS)
 
 
 def vehicles_by_direction_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first rows of vehicles by direction, by hour and region."""
     return R.X.preview(vehicles_by_direction(spark, source_dir), R.HOUR_KEYS, PREVIEW_ROWS)
 
 
 def motor_trend_by_weather_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Motor vehicles per month and weather condition for one region."""
     return R.motor_trend_by_weather(tables(spark, source_dir), TREND_REGION, "month")
 
 
 def motor_trend_by_weather_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Motor vehicles per day and weather condition for one region."""
     return R.motor_trend_by_weather(tables(spark, source_dir), TREND_REGION, "day")
 
 
 def truck_trend_by_road_type_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trucks per month and road type for one region (category-only road matching)."""
     return R.truck_trend_by_road_type(tables(spark, source_dir), TREND_REGION, "month")
 
 
 def truck_trend_by_road_type_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trucks per day and road type for one region (category-only road matching)."""
     return R.truck_trend_by_road_type(tables(spark, source_dir), TREND_REGION, "day")
 
 
 def vehicle_mix_by_region_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All eight fact measures per region and month."""
     return R.vehicle_mix_by_region_month(tables(spark, source_dir))
 
 
 def vehicles_by_weather_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles by weather over the corrected fact: one weather condition per count."""
     return R.vehicles_by_weather(tables(spark, source_dir, "corrected"), nearest=True)
 
 
 def trucks_by_road_category_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trucks by road category over the corrected fact."""
     return R.trucks_by_road_category(tables(spark, source_dir, "corrected"))
 
 
 def vehicles_by_direction_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles by direction over the corrected fact."""
     return R.vehicles_by_direction(tables(spark, source_dir, "corrected"))
 
 
 def truck_trend_by_road_type_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trucks per month and road type for one region, each count under its own road type."""
     return R.truck_trend_by_road_type(tables(spark, source_dir, "corrected"), TREND_REGION, "month")
 
 
@@ -311,65 +351,80 @@ def _typed_and_regions(spark: SparkSession, source_dir: str) -> tuple[DataFrame,
 
 
 def counts_coverage_by_authority_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sites, days and hourly rows counted per authority and year."""
     return Q.counts_coverage_by_authority_year(*_typed_and_regions(spark, source_dir))
 
 
 def counts_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw count rows delivered more than once, with their number of copies."""
     paths = SourcePaths.in_folder(source_dir, "parquet")
     return Q.counts_duplicate_rows(read_table(spark, paths.counts, schemas.COUNTS_FILE, paths.table_format))
 
 
 def counts_measure_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, junk, padded, negative and oversized values per raw measure column."""
     return Q.counts_measure_quality(sources(spark, source_dir).counts)
 
 
 def counts_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts the fact drops, by first failing test."""
     return Q.counts_rejected(*_typed_and_regions(spark, source_dir))
 
 
 def weather_lines_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather lines that give no usable observation, by first failing test."""
     return Q.weather_lines_rejected(observations(spark, source_dir), tables(spark, source_dir).regions)
 
 
 def weather_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather ids shared by several dimension rows."""
     return Q.weather_id_collisions(tables(spark, source_dir).weather)
 
 
 def road_category_type_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Road categories seen with several road types, and their counts."""
     return Q.road_category_type_conflicts(tables(spark, source_dir).road, typed_counts(spark, source_dir))
 
 
 def direction_case_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Direction codes differing only by letter case, and their counts."""
     return Q.direction_case_collisions(tables(spark, source_dir).directions, typed_counts(spark, source_dir))
 
 
 def lookup_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Authorities without a known region, regions without authorities, and shared authority codes."""
     s = sources(spark, source_dir)
     return Q.lookup_orphans(s.authorities, s.regions)
 
 
 def weather_span_inversions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather spans that end before they start."""
     return Q.weather_span_inversions(tables(spark, source_dir).weather)
 
 
 def weather_match_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many weather rows each accepted count matches by end hour, midnight apart."""
     counts, regions = _typed_and_regions(spark, source_dir)
     return Q.weather_match_fanout(counts, regions, tables(spark, source_dir).weather)
 
 
 def motor_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts whose motor total differs from the sum of the five motor classes."""
     return Q.motor_total_mismatches(typed_counts(spark, source_dir))
 
 
 def hourly_profile_by_road_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hour-of-day counts, motor vehicles and trucks per road category and type."""
     return Q.hourly_profile_by_road_category(*_typed_and_regions(spark, source_dir))
 
 
 def observations_by_condition_region_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather reports per condition, region and month among known authorities."""
     return Q.observations_by_condition_region_month(observations(spark, source_dir), tables(spark, source_dir).regions)
 
 
 def fact_totals_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure totals of accepted counts against the standard and the corrected fact."""
     counts, regions = _typed_and_regions(spark, source_dir)
     return Q.fact_totals_reconciliation(
         counts, regions, tables(spark, source_dir).fact, tables(spark, source_dir, "corrected").fact
@@ -377,10 +432,12 @@ def fact_totals_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def fact_inflation_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, trucks and motor vehicles in accepted counts against the standard fact."""
     counts, regions = _typed_and_regions(spark, source_dir)
     t = tables(spark, source_dir)
     return Q.fact_inflation_by_month(counts, regions, t.fact, t.time)
 
 
 def weather_coverage_by_authority_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reports per known authority and month, zero for silent months inside its span."""
     return Q.weather_coverage_by_authority_month(observations(spark, source_dir), tables(spark, source_dir).regions)
