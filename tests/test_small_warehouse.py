@@ -139,3 +139,44 @@ def test_refresh_twice_gives_same_tables(spark, built):
     build_warehouse(spark, sources, wh).collect()
     after = {name: sorted(map(str, wh.read(spark, name).collect())) for name in ("dim_weather", "fact")}
     assert after == before
+
+
+def test_month_label_is_unpadded_and_slices_keep_zero_columns(spark, built):
+    wh = built[0]
+    t = wh.tables(spark)
+    report = R.vehicles_by_weather(t)
+    assert R.month_slice(spark, report, "2006-04", "padded_month").count() == 0
+    sliced = R.month_slice(spark, report, "2006-4", "unpadded_month")
+    assert sliced.columns == ["particular_month", "region_name", *R.CONDITION_COLUMNS]
+    assert sliced.count() == 2
+    assert all(r["snowing_with_high_winds"] == 0 for r in sliced.collect())
+
+
+def test_two_reports_in_one_hour_share_an_id_and_multiply_report_rows(spark, tmp_path):
+    lines = [
+        # Made-up reports: two in the same authority and hour, then a later one.
+        "Region of W01 on 01/04/2006 at 08:15 the weather was reported: Fine without high winds",
+        "Region of W01 on 01/04/2006 at 08:40 the weather was reported: Other",
+        "Region of W01 on 03/04/2006 at 10:00 the weather was reported: Unknown",
+    ]
+    counts_cols = ("local_authoirty_ons_code", "count_date", "hour", "direction_of_travel", "road_category",
+                   "road_type", "pedal_cycles", "all_motor_vehicles")
+    counts = [dict(zip(counts_cols, ("W01", "2006-04-02", "0", "N", "PA", "Major", "1", "10")), count_point_id="1")]
+    sources = Sources(
+        counts=spark.createDataFrame(counts, schemas.COUNTS_RAW),
+        authorities=spark.createDataFrame(AUTHORITIES, schemas.AUTHORITIES_RAW),
+        regions=spark.createDataFrame(REGIONS, schemas.REGIONS_RAW),
+        weather=spark.createDataFrame([(v,) for v in lines], schemas.WEATHER_RAW),
+    )
+    wh = Warehouse(str(tmp_path))
+    build_warehouse(spark, sources, wh).collect()
+    t = wh.tables(spark)
+    d = dt.datetime
+    assert sorted(tuple(r) for r in t.weather.collect()) == [
+        ("20060401081", "Fine without high winds", d(2006, 4, 1, 8, 15), d(2006, 4, 1)),
+        ("20060401081", "Other", d(2006, 4, 1), d(2006, 4, 2)),
+        ("20060403101", "Unknown", d(2006, 4, 2), d(2006, 4, 3, 10, 0)),
+    ]
+    assert [(r["weather_id"], r["sum_all_vehicles"]) for r in t.fact.collect()] == [("20060401081", 11)]
+    row = R.vehicles_by_weather(t).collect()[0].asDict()
+    assert row["fine_without_high_winds"] == 11 and row["other"] == 11 and row["unknown"] == 0
