@@ -106,12 +106,12 @@ def tables(spark: SparkSession, source_dir: str, variant: str = "standard") -> T
 
 
 def counts_typed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw counts typed: authority code, date, hour, hour key, event time and seven integer measures, one row per raw row."""
+    """Raw counts typed (authority code, date, hour, hour key, event time, seven measures), one row per raw row."""
     return type_counts(sources(spark, source_dir).counts)
 
 
 def weather_observations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Weather lines parsed into authority code, date, time text, condition, hour key and observation time, one row per line."""
+    """Weather lines parsed into code, date, time text, condition, hour key and time, one row per line."""
     return parse_weather(sources(spark, source_dir).weather)
 
 

@@ -38,7 +38,9 @@ def _calendar(times: DataFrame, group: list[str]) -> DataFrame:
         F.lead("_first").over(w).alias("_next_first"),
         F.lead("_day").over(w).alias("_next_day"),
     )
-    own = days.select(*group, "_day", F.col("_prev_last").alias("_before_day"), F.col("_next_first").alias("_after_day"))
+    own = days.select(
+        *group, "_day", F.col("_prev_last").alias("_before_day"), F.col("_next_first").alias("_after_day")
+    )
     gap_days = F.when(
         F.datediff("_next_day", "_day") > 1,
         F.sequence(F.date_add("_day", 1), F.date_sub("_next_day", 1)),

@@ -76,7 +76,9 @@ def neighbours_in_group(
     )
 
 
-def expand_copies(df: DataFrame, value: str, copies: str = "copies", prev: str = "prev", next_: str = "next") -> DataFrame:
+def expand_copies(
+    df: DataFrame, value: str, copies: str = "copies", prev: str = "prev", next_: str = "next"
+) -> DataFrame:
     """Expand collapsed rows back to one row per copy, with per-copy neighbours.
 
     Among ``n`` identical copies the first keeps the previous value, the

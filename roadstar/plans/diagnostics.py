@@ -241,7 +241,8 @@ def weather_match_fanout(counts: DataFrame, regions: DataFrame, weather: DataFra
 def motor_total_mismatches(counts: DataFrame) -> DataFrame:
     """Counts whose delivered motor total differs from the sum of its five classes."""
     class_sum = reduce(lambda a, b: a + b, [F.col(c) for c in schemas.MOTOR_CLASSES])
-    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in (*schemas.MOTOR_CLASSES, "all_motor_vehicles")])
+    needed = (*schemas.MOTOR_CLASSES, "all_motor_vehicles")
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in needed])
     return counts.where(complete).select(
         "count_point_id",
         "count_date",
@@ -301,7 +302,10 @@ def fact_inflation_by_month(counts: DataFrame, regions: DataFrame, fact: DataFra
     standard = (
         fact.join(hours.select("timestamp_id", "year", "month"), "timestamp_id")
         .groupBy("year", "month")
-        .agg(F.sum("sum_hgvs").alias("reference_hgvs"), F.sum("sum_all_motor_vehicles").alias("reference_motor_vehicles"))
+        .agg(
+            F.sum("sum_hgvs").alias("reference_hgvs"),
+            F.sum("sum_all_motor_vehicles").alias("reference_motor_vehicles"),
+        )
     )
     cols = ["accepted_hgvs", "reference_hgvs", "accepted_motor_vehicles", "reference_motor_vehicles"]
     return accepted.join(standard, ["year", "month"], "left").select(
