@@ -16,6 +16,7 @@ Modules:
                      the warehouse refresh
     streaming        incremental ingestion and a streaming fact
     jobs             one function of (spark, source_dir) per named query
+    cli              ``python -m roadstar refresh|report``
 """
 
 __all__ = ["schemas", "functions", "sources", "operators", "plans", "streaming", "jobs"]
