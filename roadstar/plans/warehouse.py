@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +82,7 @@ class Warehouse:
         writer.save(self.path(table))
 
     def tables(self, spark: SparkSession) -> Tables:
-        return Tables(*(self.read(spark, t) for t in TABLES))
+        return Tables(spark, self)
 
     def typed_counts(self, spark: SparkSession) -> DataFrame:
         """The typed counts the warehouse was built from."""
@@ -93,16 +93,43 @@ class Warehouse:
         return self.read(spark, STAGED_OBSERVATIONS)
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The six warehouse tables as DataFrames."""
-
-    regions: DataFrame
-    weather: DataFrame
-    road: DataFrame
-    directions: DataFrame
-    time: DataFrame
-    fact: DataFrame
+    """The six warehouse tables as DataFrames, each opened on first use.
+
+    Opening a table lists its files (for a fact in month folders, every
+    folder), so a job opens only the tables it reads.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: Warehouse) -> None:
+        self._spark = spark
+        self._warehouse = warehouse
+
+    def _open(self, table: str) -> DataFrame:
+        return self._warehouse.read(self._spark, table)
+
+    @cached_property
+    def regions(self) -> DataFrame:
+        return self._open("dim_regions")
+
+    @cached_property
+    def weather(self) -> DataFrame:
+        return self._open("dim_weather")
+
+    @cached_property
+    def road(self) -> DataFrame:
+        return self._open("dim_road")
+
+    @cached_property
+    def directions(self) -> DataFrame:
+        return self._open("dim_directions")
+
+    @cached_property
+    def time(self) -> DataFrame:
+        return self._open("dim_time")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self._open("fact")
 
 
 def build_warehouse(
