@@ -65,9 +65,11 @@ def counts_duplicate_rows(raw: DataFrame) -> DataFrame:
 
 def counts_measure_quality(raw: DataFrame) -> DataFrame:
     """Per measure column: missing, junk, blank-padded, negative and oversized values."""
+    # Parse each measure once; the flags below read the parsed column.
+    parsed = raw.select(*schemas.MEASURES, *[P.parse_measure(m).alias(f"{m}__value") for m in schemas.MEASURES])
     aggs = []
     for m in schemas.MEASURES:
-        text, value = F.col(m), P.parse_measure(m)
+        text, value = F.col(m), F.col(f"{m}__value")
         flags = {
             "missing": text.isNull(),
             "junk": text.isNotNull() & value.isNull(),
@@ -76,7 +78,7 @@ def counts_measure_quality(raw: DataFrame) -> DataFrame:
             "above_int": value > INT_MAX,
         }
         aggs += [F.count(F.when(c, True)).alias(f"{m}__{k}") for k, c in flags.items()]
-    wide = raw.agg(*aggs)
+    wide = parsed.agg(*aggs)
     kinds = ("missing", "junk", "padded", "negative", "above_int")
     rows = F.array(
         *[
