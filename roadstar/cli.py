@@ -3,6 +3,7 @@
     python -m roadstar refresh --counts 'in/mainData*.csv' --authorities in/authorities.csv \\
         --regions in/regions.csv --weather in/weather.txt --warehouse /warehouse [--corrected]
     python -m roadstar report vehicles_by_weather --warehouse /warehouse --out /reports/weather
+    python -m roadstar ingest-counts --landing /landing/counts --table /typed/counts --checkpoint /ckpt/counts
 
 Run it with ``spark-submit`` on a cluster; the session comes from the
 submitting environment.
@@ -17,6 +18,8 @@ from pyspark.sql import SparkSession
 from roadstar.plans import reports as R
 from roadstar.plans.warehouse import Warehouse, build_warehouse
 from roadstar.sources.readers import SourcePaths, Sources
+from roadstar.streaming.fact_stream import start_fact_stream
+from roadstar.streaming.ingest import start_counts_ingest, start_weather_ingest
 
 # Reports that need only the stored warehouse.
 REPORTS = {
@@ -40,6 +43,19 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--warehouse", required=True, help="warehouse root folder")
     refresh.add_argument("--format", default="parquet", help="table format of the warehouse")
     refresh.add_argument("--corrected", action="store_true", help="match roads by type and weather by nearest time")
+    for name, what in (("ingest-counts", "count files"), ("ingest-weather", "weather text files")):
+        ingest = commands.add_parser(name, help=f"append new {what} from a landing folder to a table")
+        ingest.add_argument("--landing", required=True)
+        ingest.add_argument("--table", required=True)
+        ingest.add_argument("--checkpoint", required=True)
+        ingest.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    stream = commands.add_parser("stream-fact", help="keep a fact current as count files arrive")
+    stream.add_argument("--landing", required=True)
+    stream.add_argument("--fact", required=True)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--warehouse", required=True, help="warehouse whose dimensions the counts join")
+    stream.add_argument("--folder", default="year_month", choices=["year_month", "count_day"])
+    stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     report = commands.add_parser("report", help="write one report of a stored warehouse")
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--warehouse", required=True)
@@ -52,6 +68,17 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"roadstar-{args.command}").getOrCreate()
+    if args.command in ("ingest-counts", "ingest-weather"):
+        start = start_counts_ingest if args.command == "ingest-counts" else start_weather_ingest
+        start(spark, args.landing, args.table, args.checkpoint, available_now=args.once).awaitTermination()
+        return
+    if args.command == "stream-fact":
+        dims = Warehouse(args.warehouse, fact_by_month=True).tables(spark)
+        query = start_fact_stream(
+            spark, args.landing, args.fact, args.checkpoint, dims, available_now=args.once, folder=args.folder
+        )
+        query.awaitTermination()
+        return
     warehouse = Warehouse(args.warehouse, args.format, nearest_weather=args.corrected, fact_by_month=True)
     if args.command == "refresh":
         fmt = args.input_format
