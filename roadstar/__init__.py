@@ -19,4 +19,4 @@ Modules:
     cli              ``python -m roadstar refresh|report``
 """
 
-__all__ = ["schemas", "functions", "sources", "operators", "plans", "streaming", "jobs"]
+__all__ = ["schemas", "functions", "sources", "operators", "plans", "streaming", "jobs", "cli"]
