@@ -80,18 +80,19 @@ def _score(most: int):
         candidates, ids, rows = np.stack(right["vector"].to_numpy()).astype(float), right["rep"].to_numpy(), []
         for at in range(0, len(left), BLOCK):
             part = left.iloc[at : at + BLOCK]
-            scores = np.stack(part["vector"].to_numpy()).astype(float) @ candidates.T
-            for query, row in zip(part["rep"], scores, strict=True):
+            asked = np.stack(part["vector"].to_numpy()).astype(float)
+            for query, vector, row in zip(part["rep"], asked, asked @ candidates.T, strict=True):
                 best = np.flatnonzero(row >= np.partition(row, -most)[-most]) if len(row) > most else np.arange(len(row))
                 best = best[np.argsort(-row[best], kind="stable")][:most]
-                rows.append((query, [{"score": float(row[n]), "rep": int(ids[n])} for n in best]))
+                scores = (candidates[best] * vector).sum(axis=1)  # added up alike in every bucket, unlike the matrix product
+                rows.append((query, [{"score": x, "rep": n} for x, n in zip(scores.tolist(), ids[best].tolist(), strict=True)]))
         return pd.DataFrame(rows, columns=["query", "found"])
 
     return work
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, neighbours: int = 20, tables: int = 8, probes: int = 20, share: int = 20_000
+    vectors: DataFrame, queries: DataFrame, neighbours: int = 20, tables: int = 4, probes: int = 40, share: int = 20_000
 ) -> DataFrame:
     """The ``neighbours`` rows of ``vectors`` (vec_id, embedding) with the largest inner products with each of ``queries`` (vec_id).
 
