@@ -119,7 +119,8 @@ def least_p_values(tokens: DataFrame, false_share: float) -> dict[str, float]:
     Random tokens have evenly spread p-values, others lie near zero.  Those over
     one half tell how many random ones there are, and so how many of the tokens
     from a bound on are false finds; the least bound with at most ``false_share``
-    of them is taken.  A class with no such bound is left out.  Short tokens,
+    of them is taken, but never one under 1 / ``STEPS``, where the tests rule
+    randomness out.  A class with no such bound is left out.  Short tokens,
     which the tests tell apart less well, thus get stricter bounds.
     """
     step = F.least(F.floor(F.col("p") * STEPS), F.lit(STEPS - 1))
@@ -128,7 +129,7 @@ def least_p_values(tokens: DataFrame, false_share: float) -> dict[str, float]:
     random = 2 * F.coalesce(F.sum(F.when(F.col("step") >= STEPS // 2, F.col("n"))).over(Window.partitionBy("class")), F.lit(0))
     counts = counts.select("class", "step", above.alias("found"), random.alias("random"))
     false = F.col("found") - F.col("random") * (1 - F.col("step") / STEPS)
-    rows = counts.where(false <= false_share * F.col("found")).groupBy("class").agg(F.min("step").alias("step"))
+    rows = counts.where((F.col("step") > 0) & (false <= false_share * F.col("found"))).groupBy("class").agg(F.min("step").alias("step"))
     return {row["class"]: row["step"] / STEPS for row in rows.collect()}  # a row for each encoding and power of two
 
 
