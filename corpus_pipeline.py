@@ -14,14 +14,11 @@ from roadstar.llm import decontamination, language_id, packing, similar_lines, s
 from roadstar.llm.queries import END_OF_DOCUMENT, word_tokenizer
 from roadstar.llm.storage import stored
 
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those whose language is unclear."""
+    """Drop documents that are in no language: those without text or without a letter."""
     judged = language_id.identify(docs.select("doc_id", "text", "lang", F.struct(*docs.columns).alias("row")))
-    known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return judged.where(known).select("row.*")
+    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select("row.*")
 
 
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,19 +86,29 @@ def candidate_alignments(postings: DataFrame, rarest: DataFrame, slop: int = 0)
     return met.where("roles = 3").select("doc_id", "item", "at").distinct()
 
 
-def _same_words(words: Column, match: Column) -> Column:
-    """For each word of the item, 1 if the document has it in its place, else 0."""
-    return F.transform(match["words"], lambda word, n: F.when(F.get(words, match["at"] + n) == word, "1").otherwise("0"))
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` or its loops refer to it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _hits(words: Column, match: Column, window: int) -> Column:
-    """The positions of the document's words in windows of the item that occur in full at this alignment."""
-    size = F.least(F.size(match["words"]), F.lit(window))
-    same = F.array_join(_same_words(words, match), "")
-    starts = F.filter(
-        F.sequence(F.lit(0), F.size(match["words"]) - size), lambda n: F.substr(same, n + 1, size) == F.repeat(F.lit("1"), size)
-    )
-    return F.flatten(F.transform(starts, lambda n: F.sequence(match["at"] + n, match["at"] + n + size - 1)))
+def _verified(words: Column, window: int) -> Column:
+    """(places, item_ids) of each of the row's matches: the positions of ``words`` in windows that occur in full."""
+
+    def compared(match: Column) -> Column:
+        """The match with a 1 for each word of the item that the document has in its place, and a 0 for any other."""
+        same = F.transform(match["words"], lambda word, n: F.when(F.get(words, match["at"] + n) == word, "1").otherwise("0"))
+        size = F.least(F.size(match["words"]), F.lit(window))
+        return F.struct(match["at"].alias("at"), match["item_ids"].alias("item_ids"), size.alias("size"), F.array_join(same, "").alias("same"))
+
+    def covered(match: Column) -> Column:
+        size = match["size"]
+        starts = F.filter(
+            F.sequence(F.lit(0), F.length(match["same"]) - size), lambda n: F.substr(match["same"], n + 1, size) == F.repeat(F.lit("1"), size)
+        )
+        places = F.flatten(F.transform(starts, lambda n: F.sequence(match["at"] + n, match["at"] + n + size - 1)))
+        return F.struct(places.alias("places"), match["item_ids"].alias("item_ids"))
+
+    return F.filter(F.transform(F.transform("matches", compared), covered), lambda hit: F.size(hit["places"]) > 0)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -123,12 +134,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     found = stored(found, "alignments").withColumnRenamed("doc_id", "found_in")
 
     rows = documents.select("doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
-    raw = split_words(F.col("text"))
-    n_words = F.size(raw) - (raw[0] == "").cast("int") - ((F.size(raw) > 1) & (F.element_at(raw, -1) == "")).cast("int")
-    lowered = split_words(ascii_lower(F.col("text")))
-    hits = F.transform("matches", lambda match: F.struct(_hits(F.col("lowered"), match, window).alias("places"), match["item_ids"].alias("item_ids")))
-    rows = rows.select("doc_id", F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words"), "matches", F.when(F.col("matches").isNotNull(), lowered).alias("lowered"))
-    rows = rows.select("doc_id", "n_words", F.filter(hits, lambda hit: F.size(hit["places"]) > 0).alias("hits"))
+    edges = lambda raw: (raw[0] == "").cast("int") + ((F.size(raw) > 1) & (F.element_at(raw, -1) == "")).cast("int")
+    n_words = once(split_words(F.col("text")), lambda raw: F.size(raw) - edges(raw))
+    hits = F.when(F.col("matches").isNotNull(), once(split_words(ascii_lower(F.col("text"))), lambda words: _verified(words, window)))
+    rows = rows.select("doc_id", F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words"), hits.alias("hits"))
     places = F.array_distinct(F.flatten(F.col("hits.places")))
     ids = F.array_sort(F.array_distinct(F.flatten(F.col("hits.item_ids"))))
     rows = rows.select(
