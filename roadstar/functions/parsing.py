@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 # A calendar date as delivered in the counts: yyyy-MM-dd, optionally
 # followed by a space and a time of day.
-COUNT_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+COUNT_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 # An integer measure after trimming: optional sign, digits only.
-INTEGER_PATTERN = r"^[+-]?\d+$"
-DIGITS_PATTERN = r"^\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
+DIGITS_PATTERN = r"^\d+\z"
 # Weather dates and times.
-WEATHER_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
-WEATHER_TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d$"
+WEATHER_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}\z"
+WEATHER_TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d\z"
 
 # Delimiters of a weather sentence.  Each field is the text between the
 # first opening delimiter and the last closing one after it (greedy), so a

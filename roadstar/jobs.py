@@ -38,6 +38,8 @@ SLICE_HOUR = "17"
 TREND_REGION = "Lowmere"
 PREVIEW_ROWS = 100
 
+RAW_TABLES = ("traffic_counts", "traffic_authorities", "traffic_regions", "weather_reports")
+
 # Warehouse variants: (road match, weather match, fact stored in year_month folders).
 # Month folders let month slices prune the fact at run time.
 VARIANTS = {
@@ -45,36 +47,43 @@ VARIANTS = {
     "corrected": ("category_type", "nearest", True),
 }
 
-_RUN = uuid.uuid4().hex[:12]
 _BUILT: dict[tuple[str, str, str], Warehouse] = {}
 _LOCK = threading.RLock()
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """A folder of this process under the cluster's shared checkpoint folder."""
+    """The folder for warehouse tables under the cluster's shared checkpoint folder."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for warehouse tables")
-    return f"{base.rstrip('/')}/roadstar-{_RUN}"
+    return f"{base.rstrip('/')}/roadstar"
 
 
 def sources(spark: SparkSession, source_dir: str) -> Sources:
     return Sources.read(spark, SourcePaths.in_folder(source_dir, "parquet"))
 
 
-def _warehouse_path(spark: SparkSession, source_dir: str, variant: str) -> Warehouse:
-    tag = uuid.uuid5(uuid.NAMESPACE_URL, source_dir).hex[:12]
+def _inputs_version(spark: SparkSession, source_dir: str) -> str:
+    """Changes whenever a raw input's files do: a digest of their paths, sizes and times of change."""
+    folder = source_dir.rstrip("/")
+    paths = [f"{folder}/{name}.parquet" for name in RAW_TABLES]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", F.col("modificationTime").cast("string"))
+    return uuid.uuid5(uuid.NAMESPACE_URL, str(sorted(map(tuple, files.collect())))).hex[:12]
+
+
+def _warehouse_path(spark: SparkSession, version: str, variant: str) -> Warehouse:
     _, weather_match, by_month = VARIANTS[variant]
     return Warehouse(
-        f"{scratch_root(spark)}/{tag}/{variant}", nearest_weather=weather_match == "nearest", fact_by_month=by_month
+        f"{scratch_root(spark)}/{version}/{variant}", nearest_weather=weather_match == "nearest", fact_by_month=by_month
     )
 
 
 def refresh(spark: SparkSession, source_dir: str, variant: str = "standard") -> DataFrame:
     """Rebuild the warehouse of ``variant`` from ``source_dir``; (table_name, rows) as stored."""
     road_match, weather_match, partitioned = VARIANTS[variant]
-    warehouse = _warehouse_path(spark, source_dir, variant)
-    key = (spark.sparkContext.applicationId, source_dir, variant)
+    version = _inputs_version(spark, source_dir)
+    warehouse = _warehouse_path(spark, version, variant)
+    key = (spark.sparkContext.applicationId, version, variant)
     with _LOCK:
         _BUILT.pop(key, None)
         result = build_warehouse(
@@ -90,8 +99,8 @@ def refresh(spark: SparkSession, source_dir: str, variant: str = "standard") ->
 
 
 def warehouse(spark: SparkSession, source_dir: str, variant: str = "standard") -> Warehouse:
-    """The stored warehouse of ``variant`` for ``source_dir``, built on first use."""
-    key = (spark.sparkContext.applicationId, source_dir, variant)
+    """The stored warehouse of ``variant`` for ``source_dir``, built on first use and whenever the inputs changed."""
+    key = (spark.sparkContext.applicationId, _inputs_version(spark, source_dir), variant)
     with _LOCK:
         if key not in _BUILT:
             refresh(spark, source_dir, variant)

@@ -59,15 +59,14 @@ def crosstab(
     return df.groupBy(*rows).agg(*cells)
 
 
-def discover_values(df: DataFrame, column: str, limit: int = 1000) -> list[object]:
-    """Sorted distinct values of a pivot column (NULLs first), checked to be few.
+def discover_values(df: DataFrame, column: str) -> list[object]:
+    """Sorted distinct values of a pivot column, NULLs first.
 
-    A pivot needs its columns before it runs; a dimension attribute has few
-    values, and more than ``limit`` is refused rather than collected.
+    A pivot needs its columns before it runs.  As in Spark's own pivot,
+    ``spark.sql.pivotMaxValues`` bounds how many there may be.
     """
-    found = (
-        df.select(column).distinct().orderBy(F.col(column).asc_nulls_first()).limit(limit + 1).collect()
-    )
+    limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    found = df.select(column).distinct().orderBy(F.col(column).asc_nulls_first()).limit(limit + 1).collect()
     if len(found) > limit:
         raise ValueError(f"{column} has more than {limit} distinct values; pass the pivot values explicitly")
     return [r[0] for r in found]

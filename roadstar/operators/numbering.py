@@ -1,10 +1,4 @@
-"""Consecutive numbering of rows in a sort order, without a one-task window.
-
-``row_number()`` over a window with no partition moves every row into one
-task.  Here rows are range-partitioned on the sort key, numbered within
-their range, and each range is shifted by the sizes of the ranges before
-it.  Only one small row per range (its size) is combined across ranges.
-"""
+"""Consecutive numbers for the few distinct codes of a dimension."""
 
 from __future__ import annotations
 
@@ -14,39 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_in_order(
-    df: DataFrame,
-    order: Sequence[str],
-    name: str,
-    start: int = 1,
-    partitions: int | None = None,
-) -> DataFrame:
+def number_in_order(df: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add ``name``: start, start+1, ... in ascending ``order``, NULLs first.
 
+    One task numbers all rows, so this is for distinct codes, not for facts.
     Rows that tie on every ``order`` column get distinct consecutive numbers
     in an unspecified order, so callers number distinct keys.
     """
-    keys = [F.col(c).asc_nulls_first() for c in order]
-    ranged = (df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)).withColumn(
-        "_range", F.spark_partition_id()
-    )
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*keys)))
-    # One row per range: how many rows precede it.  There are only as many
-    # rows here as ranges, so the unpartitioned window is cheap.
-    offsets = (
-        local.groupBy("_range")
-        .agg(F.count(F.lit(1)).alias("_size"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select("_range", "_offset")
-    )
-    return (
-        local.join(F.broadcast(offsets), "_range")
-        .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("int"))
-        .drop("_range", "_local", "_offset")
-    )
+    in_order = Window.orderBy(*(F.col(c).asc_nulls_first() for c in order))
+    return df.withColumn(name, (F.row_number().over(in_order) + F.lit(start - 1)).cast("int"))

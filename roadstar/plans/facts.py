@@ -18,8 +18,7 @@ authorities and repeated rows.  The lookups (regions, roads, directions,
 hours) are joined on those few keys.  The weather side is reduced to one
 row per (end date, end hour, weather id) with its number of rows, and the
 measures are multiplied by that number, which gives exactly the sums of
-the row-by-row join without materialising the duplicate rows; only
-midnight counts are shuffled to meet it (see ``_weather_end_hour``).  Each joined
+the row-by-row join without materialising the duplicate rows.  Each joined
 row is already unique on the five fact keys, so no final aggregation (and
 no shuffle of the fact-sized output) is needed.
 """
@@ -51,19 +50,11 @@ def accepted_count_groups(counts: DataFrame, by_road_type: bool) -> DataFrame:
     return placeable.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in schemas.MEASURES])
 
 
-# Largest number of weather ends outside midnight that is broadcast to every task.
-LATE_ENDS_BROADCAST_ROWS = 1_000_000
-
-
 def _weather_end_hour(groups: DataFrame, weather: DataFrame) -> DataFrame:
     """Every weather row whose span ends in the count's date and hour; multiplicity in ``_m``.
 
-    Spans end at midnight unless a report keeps its own time (the last of an
-    authority, or one followed by a report without a valid time), so nearly
-    all ends fall at hour 0.  Midnight counts meet midnight ends in a
-    shuffle join; all other counts meet the few other ends in a broadcast
-    join when a row count shows they are few, so most counts are not
-    shuffled again.  Beyond the limit both parts use a shuffle join.
+    The spans are first reduced to one row per end hour and weather id, so
+    Spark can broadcast them as long as they are small.
     """
     ends = (
         weather.where(F.col("to_date").isNotNull())
@@ -76,13 +67,7 @@ def _weather_end_hour(groups: DataFrame, weather: DataFrame) -> DataFrame:
     )
     keyed = groups.withColumn("_end_day", F.to_date("event_time")).withColumn("_end_hour", F.hour("event_time"))
     keys = ["_end_day", "_end_hour"]
-    at_midnight = F.col("_end_hour") == 0
-    late_ends = ends.where(~at_midnight)
-    if late_ends.limit(LATE_ENDS_BROADCAST_ROWS + 1).count() <= LATE_ENDS_BROADCAST_ROWS:
-        late_ends = F.broadcast(late_ends)
-    matched = keyed.where(at_midnight).join(ends.where(at_midnight), keys, "left").unionByName(
-        keyed.where(~at_midnight | F.col("_end_hour").isNull()).join(late_ends, keys, "left")
-    )
+    matched = keyed.join(ends, keys, "left")
     return matched.withColumn("_m", F.coalesce("_m", F.lit(1))).drop(*keys)
 
 

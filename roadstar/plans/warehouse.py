@@ -76,7 +76,8 @@ class Warehouse:
         return reader.load(self.path(table))
 
     def write(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> None:
-        writer = df.write.format(self.fmt).mode("overwrite")
+        # Static: the whole table is replaced, whatever the session's overwrite mode.
+        writer = df.write.format(self.fmt).mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(table))

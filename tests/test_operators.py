@@ -18,7 +18,7 @@ from roadstar.operators.numbering import number_in_order
 def test_number_in_order_is_dense_and_sorted(spark):
     values = [None, "b", "a", "B", "é", "aa", "A"]
     df = spark.createDataFrame([(v,) for v in values], "code string").repartition(5)
-    got = [tuple(r) for r in number_in_order(df, ["code"], "n", start=1, partitions=3).orderBy("n").collect()]
+    got = [tuple(r) for r in number_in_order(df, ["code"], "n", start=1).orderBy("n").collect()]
     expected = sorted(values, key=lambda v: (v is not None, (v or "").encode()))
     assert [g[0] for g in got] == expected
     assert [g[1] for g in got] == list(range(1, len(values) + 1))
