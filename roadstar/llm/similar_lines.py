@@ -17,6 +17,8 @@ from roadstar.llm.wordhash import hashed_words, mix
 COUNT_BITS = 18
 WANTED_BITS = 24
 CHUNK = 1 << 18
+#: Buckets of more lines than this are worked through one by one.
+LARGE_BUCKET = 1024
 
 
 def line_id(line: bytes) -> int:
@@ -122,53 +124,75 @@ def least_overlap(a: np.ndarray | int, b: np.ndarray | int, similarity: float) -
     return np.ceil(similarity / (1 + similarity) * (a + b) - 1e-9)
 
 
-def _earliest_matches(bucket: dict[str, np.ndarray], similarity: float) -> Iterator[tuple[np.ndarray, int]]:
-    """(lines, earlier): for each line of a bucket, ordered by place, the first earlier one that passes all filters."""
-    left = np.arange(1, len(bucket["id"]))
-    size, place = bucket["size"], bucket["place"]
-    for one in range(len(bucket["id"]) - 1):
-        left = left[np.searchsorted(left, one, side="right") :] if len(left) and left[0] <= one else left
+def _passing(lines: dict[str, np.ndarray], one: np.ndarray, other: np.ndarray | int, similarity: float) -> np.ndarray:
+    """Which of the lines ``one`` may be similar to ``other``, by their sizes, the common word's places and the signatures."""
+    size, place = lines["size"], lines["place"]
+    need = least_overlap(size[one], size[other], similarity)
+    possible = np.minimum(place[one], place[other]) + np.minimum(size[one] - place[one], size[other] - place[other])
+    differing = sum(np.bitwise_count(lines[half][one] ^ lines[half][other]).astype(np.int64) for half in ("low", "high"))
+    return (np.minimum(size[one], size[other]) >= need) & (possible >= need) & (size[one] + size[other] - differing >= 2 * need)
+
+
+def _earliest_in_large(lines: dict[str, np.ndarray], begin: int, end: int, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """As ``_earliest_matches`` for one large bucket: each line in turn takes out all later ones that match it."""
+    left = np.arange(begin + 1, end)
+    for one in range(begin, end - 1):
+        left = left[np.searchsorted(left, one, side="right") :]
         if not len(left):
             return
-        need = least_overlap(size[left], size[one], similarity)
-        possible = np.minimum(place[left], place[one]) + np.minimum(size[left] - place[left], size[one] - place[one])
-        differing = sum(np.bitwise_count(bucket[half][left] ^ bucket[half][one]).astype(np.int64) for half in ("low", "high"))
-        fits = (np.minimum(size[left], size[one]) >= need) & (possible >= need) & (size[left] + size[one] - differing >= 2 * need)
+        fits = _passing(lines, left, one, similarity)
         if fits.any():
-            yield left[fits], one
+            yield left[fits], np.full(fits.sum(), one)
             left = left[~fits]
 
 
+def _earliest_matches(lines: dict[str, np.ndarray], similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(lines, earlier): for each line, the first earlier one in its word's bucket that passes all filters.
+
+    ``lines`` are ordered by word and place.  All small buckets are worked
+    through at once, each line against the one before it, then against the one
+    before that, and so on.
+    """
+    edges = np.flatnonzero(np.diff(lines["token"])) + 1
+    begins, ends = np.append(0, edges), np.append(edges, len(lines["token"]))
+    sizes = ends - begins
+    for n in np.flatnonzero(sizes > LARGE_BUCKET).tolist():
+        yield from _earliest_in_large(lines, int(begins[n]), int(ends[n]), similarity)
+    before = np.arange(len(lines["token"])) - np.repeat(begins, sizes)
+    before[np.repeat(sizes > LARGE_BUCKET, sizes)] = 0
+    earliest, back = np.full(len(before), -1), 1
+    left = np.flatnonzero(before >= back)
+    while len(left):
+        found = left[_passing(lines, left, left - back, similarity)]
+        earliest[found] = found - back
+        back += 1
+        left = left[before[left] >= back]
+    found = np.flatnonzero(earliest >= 0)
+    yield found, earliest[found]
+
+
 def _candidates(entries: DataFrame, similarity: float) -> DataFrame:
     """(id, earlier): for each prefix token of a line, the first earlier line that has it too and passes the filters."""
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-
-        def matches(table: pa.Table) -> pa.RecordBatch:
-            columns = {name: table.column(name).to_numpy() for name in ("token", "id", "size", "place", "low", "high")}
-            columns |= {half: columns[half].view(np.uint64) for half in ("low", "high")}
-            edges = np.flatnonzero(np.diff(columns["token"])) + 1
-            begins, ends = np.append(0, edges), np.append(edges, table.num_rows)
-            ids, earlier = [], []
-            for begin, end in zip(begins[ends - begins > 1].tolist(), ends[ends - begins > 1].tolist(), strict=True):
-                bucket = {name: values[begin:end] for name, values in columns.items()}
-                for found, one in _earliest_matches(bucket, similarity):
-                    ids.append(bucket["id"][found])
-                    earlier.append(np.full(len(found), bucket["id"][one]))
-            pairs = [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (ids, earlier)]
-            return pa.RecordBatch.from_arrays(pairs, ["id", "earlier"])
+    def matches(table: pa.Table) -> pa.RecordBatch:
+        lines = {name: table.column(name).to_numpy() for name in ("token", "id", "size", "place", "low", "high")}
+        lines |= {half: lines[half].view(np.uint64) for half in ("low", "high")}
+        later, earlier = (np.concatenate(x) for x in zip(*_earliest_matches(lines, similarity), strict=True))
+        return pa.RecordBatch.from_arrays([pa.array(lines["id"][later]), pa.array(lines["id"][earlier])], ["id", "earlier"])
 
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([rest, table]) if rest is not None else table
-            token = table.column("token").to_numpy()
-            cut = int(np.searchsorted(token, token[-1])) if len(token) else 0
-            if cut:
-                yield matches(table.slice(0, cut))
-            rest = table.slice(cut)
-        if rest is not None and rest.num_rows:
-            yield matches(rest)
+            waiting.append(batch)
+            rows += batch.num_rows
+            if rows < CHUNK or not batch.num_rows or batch.column("token")[0] == batch.column("token")[-1]:
+                continue
+            cut = int(np.searchsorted(batch.column("token").to_numpy(), batch.column("token")[-1].as_py()))
+            yield matches(pa.Table.from_batches([*waiting[:-1], batch.slice(0, cut)]))
+            waiting = [batch.slice(cut)]
+            rows = waiting[0].num_rows
+        if rows:
+            yield matches(pa.Table.from_batches(waiting))
 
     dealt = entries.repartition("token").sortWithinPartitions("token", "doc_id", "line")
     return dealt.select("token", "id", "size", "place", "low", "high").mapInArrow(work, "id long, earlier long").distinct()
