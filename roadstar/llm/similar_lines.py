@@ -79,7 +79,7 @@ def signatures(tokens: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
 
 
 def _distinct_lines(documents: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
-    """(id, doc_id, line, size, low, high, prefix) of each line with words, once per task and text."""
+    """(id, doc_id, line, size, low, high, prefix) of each line with words; a line that a task meets several times has two rows or more."""
     names = ["id", "doc_id", "line", "size", "low", "high", "prefix"]
 
     def rows(lines: list[bytes], owners: list[tuple], key: pa.DataType) -> pa.RecordBatch:
@@ -96,14 +96,16 @@ def _distinct_lines(documents: DataFrame, rarity: np.ndarray, similarity: float)
         )
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first: dict[int, object] = {}
+        first, again = {}, set()
         for batch in batches:
             key = batch.column("doc_id").type
             lines, owners, size = [], [], 0
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 for place, line in enumerate(lines_of(text.as_py())):
-                    if line and ((number := line_id(line)) not in first or (doc_id, place) < first[number]):
-                        first[number] = (doc_id, place)
+                    if line and ((number := line_id(line)) not in first or number not in again or (doc_id, place) < first[number]):
+                        if number in first:
+                            again.add(number)
+                        first[number] = min(first.get(number, (doc_id, place)), (doc_id, place))
                         lines.append(line)
                         owners.append((number, doc_id, place))
                         size += len(line)
@@ -125,12 +127,15 @@ def least_overlap(a: np.ndarray | int, b: np.ndarray | int, similarity: float) -
 
 
 def _passing(lines: dict[str, np.ndarray], one: np.ndarray, other: np.ndarray | int, similarity: float) -> np.ndarray:
-    """Which of the lines ``one`` may be similar to ``other``, by their sizes, the common word's places and the signatures."""
+    """Which of the lines ``one`` may be similar to ``other``, by their sizes, the common word's places and the signatures.
+
+    Similar lines pass at the first word that they share: all others come after it in both.
+    """
     size, place = lines["size"], lines["place"]
     need = least_overlap(size[one], size[other], similarity)
-    possible = np.minimum(place[one], place[other]) + np.minimum(size[one] - place[one], size[other] - place[other])
+    possible = np.minimum(size[one] - place[one], size[other] - place[other])
     differing = sum(np.bitwise_count(lines[half][one] ^ lines[half][other]).astype(np.int64) for half in ("low", "high"))
-    return (np.minimum(size[one], size[other]) >= need) & (possible >= need) & (size[one] + size[other] - differing >= 2 * need)
+    return (possible >= need) & (size[one] + size[other] - differing >= 2 * need)
 
 
 def _earliest_in_large(lines: dict[str, np.ndarray], begin: int, end: int, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -231,7 +236,7 @@ def _similar(pairs: DataFrame, documents: DataFrame, rarity: np.ndarray, similar
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """(id, doc_id, line): each distinct line's first place, or a null place if an earlier line is similar to it.
+    """(id, doc_id, line): the first place of each line that occurs several times, and a null place for each that is similar to an earlier one.
 
     Lines are sets of words ordered from rare to common.  Similar ones share a
     word of their prefixes; the sizes, the word's positions and a bit signature
@@ -243,18 +248,19 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     rarity = word_rarity(documents)
     rows = _distinct_lines(documents, rarity, similarity)
     first = F.min(F.struct("doc_id", "line", "size", "low", "high", "prefix")).alias("own")
-    lines = stored(rows.groupBy("id").agg(first).select("id", "own.*"), "distinct-lines")
+    lines = stored(rows.groupBy("id").agg(first, F.count("*").alias("n")).select("id", "n", "own.*"), "distinct-lines")
     entries = lines.where("size > 0").select("id", "doc_id", "line", "size", "low", "high", F.posexplode("prefix").alias("place", "token"))
     pairs = stored(_candidates(entries, similarity), "line-candidates")
     similar = stored(_similar(pairs, documents, rarity, similarity).select("id").distinct(), "similar-lines")
 
     failed = pairs.select("id").distinct().join(similar, "id", "left_anti")
     failed = stored(entries.join(failed, "id", "left_semi"), "undecided-lines")
-    one, other = failed.alias("one"), entries.alias("other")
+    words = stored(failed.select("token").distinct(), "undecided-words")
+    one, other = failed.alias("one"), entries.join(words, "token", "left_semi").alias("other")
     need = f"ceil({similarity / (1 + similarity)!r} * (one.size + other.size) - 1e-9)"
     later = F.expr(
         "(other.doc_id < one.doc_id or other.doc_id = one.doc_id and other.line < one.line)"
-        f" and least(one.size, other.size) >= {need}"
+        f" and least(one.size - one.place, other.size - other.place) >= {need}"
         f" and one.size + other.size - bit_count(one.low ^ other.low) - bit_count(one.high ^ other.high) >= 2 * {need}"
     )
     more = one.join(other, (F.col("one.token") == F.col("other.token")) & later).select("one.id", F.col("other.id").alias("earlier")).distinct()
@@ -263,7 +269,8 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
         similar = similar.unionByName(_similar(more, documents, rarity, similarity).select("id").distinct())
     similar = similar.withColumn("similar", F.lit(True))
     place = [F.when(F.col("similar").isNull(), F.col(name)).alias(name) for name in ("doc_id", "line")]
-    return stored(lines.select("id", "doc_id", "line").join(similar, "id", "left").select("id", *place), "lines-to-keep")
+    found = lines.select("id", "n", "doc_id", "line").join(similar, "id", "left").where("n > 1 or similar")
+    return stored(found.select("id", *place), "lines-to-keep")
 
 
 def remove_similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
