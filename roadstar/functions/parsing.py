@@ -110,6 +110,13 @@ def year_month_label(year: str | Column, month: str | Column) -> Column:
     return F.format_string("%04d-%02d", _col(year), _col(month))
 
 
+def hour_key_period(key: str | Column, with_day: bool = False) -> Column:
+    """The zero-padded month (``2006-04``) or day (``2006-04-03``) of an hour key."""
+    digits = _col(key).cast("string")
+    parts = [F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2)]
+    return F.concat_ws("-", *parts[: 3 if with_day else 2])
+
+
 def midnight_plus_days(ts: str | Column, days: str | Column) -> Column:
     """Midnight of the timestamp's date plus a whole number of days, as timestamp_ntz."""
     return F.date_add(F.to_date(_col(ts)), _col(days)).cast("timestamp_ntz")

@@ -197,7 +197,7 @@ def _fact_variant(spark: SparkSession, source_dir: str, road_match: str, weather
     t = tables(spark, source_dir)
     weather = t.weather if weather_match == "end_hour" else tables(spark, source_dir, "corrected").weather
     counts = typed_counts(spark, source_dir)
-    return build_fact(counts, t.regions, t.road, weather, t.directions, t.time, road_match, weather_match)
+    return build_fact(counts, t.regions, t.road, weather, t.directions, road_match, weather_match)
 
 
 def fact_traffic_road_matched(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ gives each count the one observation of its own authority nearest in time.
 
 Plan shape.  Counts are summed per (authority code, road, direction, hour
 key) before any join, so map-side partial aggregation absorbs hot
-authorities and repeated rows.  The lookups (regions, roads, directions,
-hours) are joined on those few keys.  The weather side is reduced to one
+authorities and repeated rows.  The lookups (regions, roads, directions)
+are joined on those few keys.  The weather side is reduced to one
 row per (end date, end hour, weather id) with its number of rows, and the
 measures are multiplied by that number, which gives exactly the sums of
 the row-by-row join without materialising the duplicate rows.  Each joined
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstar import schemas
-from roadstar.functions.parsing import year_month_label
+from roadstar.functions.parsing import hour_key_period
 from roadstar.operators.asof import attach_nearest
 
 ROAD_MATCHES = ("category", "category_type")
@@ -84,12 +84,13 @@ def fact_traffic(
     roads: DataFrame,
     weather: DataFrame,
     directions: DataFrame,
-    hours: DataFrame,
     road_match: str = "category",
     weather_match: str = "end_hour",
 ) -> DataFrame:
-    """Build the fact from typed counts and the five dimensions.
+    """Build the fact from typed counts and the dimensions.
 
+    A count brings its own hour key, so it needs no look into the time
+    dimension and is kept even if that doesn't hold its hour yet.
     ``weather`` is ``dim_weather`` for ``weather_match="end_hour"`` and
     ``dim_weather_nearest`` for ``"nearest"``.
     """
@@ -109,7 +110,6 @@ def fact_traffic(
     else:
         groups = groups.join(roads.select("road_category", "road_id"), "road_category")
     groups = groups.join(directions.select("direction_of_travel", "direction_id"), "direction_of_travel")
-    groups = groups.join(hours.select("timestamp_id"), "timestamp_id", "left_semi")
 
     if weather_match == "end_hour":
         matched = _weather_end_hour(groups, weather)
@@ -129,12 +129,9 @@ def fact_traffic(
     )
 
 
-def with_year_month(fact: DataFrame, hours: DataFrame) -> DataFrame:
-    """Add ``year_month`` (``yyyy-MM``) from each row's ``dim_time`` entry, for a month folder layout."""
-    label = year_month_label("year", "month")
-    return fact.join(hours.select("timestamp_id", label.alias("year_month")), "timestamp_id").select(
-        *fact.columns, "year_month"
-    )
+def with_year_month(fact: DataFrame) -> DataFrame:
+    """Add ``year_month`` (``yyyy-MM``) from each row's hour key, for a month folder layout."""
+    return fact.withColumn("year_month", hour_key_period("timestamp_id"))
 
 
 def clustered_by_month(fact_by_month: DataFrame) -> DataFrame:

@@ -179,19 +179,18 @@ def build_warehouse(
             "dim_time": D.dim_time(typed),
         },
     )
-    t = {name: warehouse.read(spark, name) for name in TABLES[:-1]}
+    t = {name: warehouse.read(spark, name) for name in ("dim_regions", "dim_road", "dim_weather", "dim_directions")}
     fact = fact_traffic(
         typed,
         t["dim_regions"],
         t["dim_road"],
         t["dim_weather"],
         t["dim_directions"],
-        t["dim_time"],
         road_match=road_match,
         weather_match=weather_match,
     )
     if partition_fact:
-        by_month = clustered_by_month(with_year_month(fact, t["dim_time"]))
+        by_month = clustered_by_month(with_year_month(fact))
         warehouse.write(by_month, "fact", partition_by=("year_month",))
     else:
         warehouse.write(fact, "fact")
