@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadstar.llm.storage import stored
 
 BLOCK = 512
+SIDE = 1000
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -40,29 +41,20 @@ def nearest_axes(rows: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argsort(-both, axis=1, kind="stable")[:, :probes]
 
 
-def on_sphere(rows: np.ndarray, longest: float, extend: bool, query: bool) -> np.ndarray:
-    """Unit vectors whose angles order the inner products, padded to a power of two.
-
-    If lengths vary, candidates get another component that brings them to the
-    length of the longest; queries get zero there.
-    """
-    norms = np.linalg.norm(rows, axis=1, keepdims=True)
-    unit = rows / (norms if query or not extend else longest)
-    width = 1 << (rows.shape[1] + extend - 1).bit_length()
-    unit = np.pad(unit, ((0, 0), (0, width - rows.shape[1])))
-    if extend and not query:
-        unit[:, rows.shape[1]] = np.sqrt(np.maximum(0, 1 - (norms[:, 0] / longest) ** 2))
-    return unit
+def directions(rows: np.ndarray) -> np.ndarray:
+    """Each row at length 1, padded with zeros to a power of two."""
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    return np.pad(unit, ((0, 0), (0, (1 << (rows.shape[1] - 1).bit_length()) - rows.shape[1])))
 
 
-def _bucketed(vectors: DataFrame, tables: int, probes: int, longest: float, extend: bool, query: bool) -> DataFrame:
+def _bucketed(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
     """(rep, vector, bucket) for each bucket of each vector."""
 
     def work(frames):
         for frame in frames:
             for at in range(0, len(frame), 4096):
                 part = frame.iloc[at : at + 4096]
-                rows = on_sphere(np.stack(part["vector"].to_numpy()).astype(float), longest, extend, query)
+                rows = directions(np.stack(part["vector"].to_numpy()).astype(float))
                 axes = np.concatenate([nearest_axes(rows, t, probes) + t * 2 * rows.shape[1] for t in range(tables)], axis=1)
                 yield pd.DataFrame({"rep": part["rep"], "vector": part["vector"], "buckets": list(axes)})
 
@@ -91,8 +83,31 @@ def _score(most: int):
     return work
 
 
+def _compared(looking: DataFrame, candidates: DataFrame, most: int) -> DataFrame:
+    """(query, found): each query's ``most`` best candidates in each (bucket, part) that it looks into."""
+    return looking.groupBy("bucket", "part").cogroup(candidates.groupBy("bucket", "part")).applyInPandas(
+        _score(most), "query long, found array<struct<score:double,rep:long>>"
+    )
+
+
+def _all_compared(looking: DataFrame, candidates: DataFrame, most: int) -> DataFrame:
+    """Like ``_compared``, of every query with every candidate, in blocks of about ``SIDE`` by ``SIDE``."""
+    across, down = (F.lit(math.ceil(max(1, side.count()) / SIDE)) for side in (looking, candidates))
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    block = lambda n: F.pmod(F.xxhash64("rep"), n).cast("int")
+    looking = looking.select("rep", "vector", block(across).alias("bucket"), every(down).alias("part"))
+    candidates = candidates.select("rep", "vector", block(down).alias("part"), every(across).alias("bucket"))
+    return _compared(looking, candidates, most)
+
+
+def _best(found: DataFrame, most: int) -> DataFrame:
+    """(query, found): the ``most`` best of each query's lists together."""
+    found = found.groupBy("query").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
+    return found.select("query", F.slice(F.reverse(F.array_sort("found")), 1, most).alias("found"))
+
+
 def nearest(
-    vectors: DataFrame, queries: DataFrame, neighbours: int = 20, tables: int = 4, probes: int = 40, share: int = 20_000
+    vectors: DataFrame, queries: DataFrame, neighbours: int = 20, tables: int = 4, probes: int = 40, share: int = 20_000, longest: int = 500
 ) -> DataFrame:
     """The ``neighbours`` rows of ``vectors`` (vec_id, embedding) with the largest inner products with each of ``queries`` (vec_id).
 
@@ -103,42 +118,49 @@ def nearest(
     Repeated rows count once.  Other columns are ignored.
 
     A candidate lies in one bucket per table, that of the signed axis nearest to
-    its rotated vector; a query looks into its ``probes`` nearest.  What it finds
-    there is ranked by exact inner products.  Equal vectors are searched once, and
-    buckets of more than ``share`` vectors are split, so no common vector or
-    bucket meets in one task.
+    its rotated direction; a query looks into its ``probes`` nearest.  Long
+    vectors can have large inner products at wide angles, which hashing misses,
+    so every query is compared with the longest fiftieth of the vectors, or the
+    ``longest`` longest if that is more.  A query whose buckets hold too few vectors
+    is compared with all others too.  What is found is ranked by exact inner
+    products.  Equal vectors are searched once, and buckets of more than
+    ``share`` vectors are split, so no common vector or bucket meets in one task.
     """
     good = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     rows = vectors.where("vec_id is not null").where(good).select("vec_id", F.col("embedding").cast("array<float>").alias("vector"))
     rows = rows.withColumn("vector", F.transform("vector", lambda x: x + F.lit(0.0).cast("float")))  # no negative zeros
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
     distinct = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("rep")).withColumn("norm", norm), "distinct-vectors")
-    bounds = distinct.agg(F.min("norm"), F.max("norm"), F.count("*")).first()
-    shortest, longest = (bounds[0] or 1.0), (bounds[1] or 1.0)
-    extend = shortest < 0.999 * longest
+    size, bound = distinct.count(), 0.0
+    if size > longest:
+        bound = distinct.agg(F.percentile_approx("norm", 1 - max(longest / size, 0.02), 10_000)).first()[0]
 
     members = stored(rows.join(distinct.select("vector", "rep"), "vector").select("vec_id", "rep").distinct(), "vector-members")
     turn = F.row_number().over(Window.partitionBy("rep").orderBy("vec_id"))
     firsts = members.select("rep", "vec_id", turn.alias("turn")).where(F.col("turn") <= neighbours + 1).groupBy("rep").agg(F.collect_list("vec_id").alias("ids"))
     asked = stored(members.join(queries.select("vec_id").distinct(), "vec_id", "left_semi"), "query-members")
+    asking = stored(distinct.join(asked.select("rep").distinct(), "rep", "left_semi"), "query-vectors")
 
-    candidates = stored(_bucketed(distinct, tables, 1, longest, extend, query=False), "candidate-buckets")
+    candidates = stored(_bucketed(distinct.where(F.col("norm") <= bound), tables, 1), "candidate-buckets")
     sizes = candidates.groupBy("bucket").agg(F.ceil(F.count("*") / share).cast("int").alias("shares"))
     sizes = stored(sizes, "bucket-sizes")
     candidates = candidates.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("rep"), F.col("shares")).cast("int"))
-    looking = _bucketed(distinct.join(asked.select("rep").distinct(), "rep", "left_semi"), tables, probes, longest, extend, query=True)
     shares = sizes.select(F.col("bucket").alias("bucket"), F.col("shares").alias("parts"))
-    looking = looking.join(shares, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    found = looking.groupBy("bucket", "part").cogroup(candidates.groupBy("bucket", "part")).applyInPandas(
-        _score(neighbours + 1), "query long, found array<struct<score:double,rep:long>>"
-    )
+    looking = _bucketed(asking, tables, probes).join(shares, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     # a query has at most tables * probes * shares lists of neighbours + 1
-    best = found.groupBy("query").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
+    near = stored(_best(_compared(looking, candidates, neighbours + 1), 2 * neighbours + 2), "near-vectors")
+    enough = near.where(F.size("found") > neighbours).select(F.col("query").alias("rep"))
+    short = stored(asking.join(enough, "rep", "left_anti"), "short-queries")
+    found = near.unionByName(_all_compared(asking, distinct.where(F.col("norm") > bound), neighbours + 1))
+    if not short.isEmpty():
+        found = found.unionByName(_all_compared(short, distinct.where(F.col("norm") <= bound), neighbours + 1))
+
     ahead = lambda a, b: F.when(a["score"] > b["score"], -1).when(a["score"] < b["score"], 1).when(a["id"] < b["id"], -1).otherwise(1)
-    best = best.select("query", F.explode(F.slice(F.reverse(F.array_sort("found")), 1, 2 * neighbours + 2)).alias("x")).select("query", "x.*")
+    best = _best(found, 2 * neighbours + 2).select("query", F.explode("found").alias("x")).select("query", "x.*")
     best = best.join(firsts, "rep").select("query", F.transform("ids", lambda i: F.struct("score", i.alias("id"))).alias("found"))
     best = best.groupBy("query").agg(F.slice(F.array_sort(F.flatten(F.collect_list("found")), ahead), 1, neighbours + 1).alias("found"))
-    best = asked.join(stored(best, "neighbours"), F.col("rep") == F.col("query"))
+    best = stored(best, "neighbours")
+    best = asked.join(best, F.col("rep") == F.col("query"))
     own = F.slice(F.filter("found", lambda x: x["id"] != F.col("vec_id")), 1, neighbours)
     return best.select(F.col("vec_id").alias("query_id"), F.posexplode(own).alias("at", "x")).select(
         "query_id", (F.col("at") + 1).alias("rank"), F.col("x.id").alias("vec_id"), "x.score"
