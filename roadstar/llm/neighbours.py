@@ -63,21 +63,26 @@ def _bucketed(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
 
 
 def _score(most: int):
-    """Within one share of a bucket: each query's ``most`` best candidates."""
+    """Within one share of a bucket: each query's ``most`` best candidates.
+
+    They come with their negated scores, so that the natural order puts the
+    best first and, among equals, the smallest id.
+    """
 
     def work(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame([], columns=["query", "found"], dtype=object)
-        right = right.sort_values("rep")
         candidates, ids, rows = np.stack(right["vector"].to_numpy()).astype(float), right["rep"].to_numpy(), []
+        longest = np.linalg.norm(candidates, axis=1).max()
         for at in range(0, len(left), BLOCK):
             part = left.iloc[at : at + BLOCK]
             asked = np.stack(part["vector"].to_numpy()).astype(float)
             for query, vector, row in zip(part["rep"], asked, asked @ candidates.T, strict=True):
-                best = np.flatnonzero(row >= np.partition(row, -most)[-most]) if len(row) > most else np.arange(len(row))
-                best = best[np.argsort(-row[best], kind="stable")][:most]
-                scores = (candidates[best] * vector).sum(axis=1)  # added up alike in every bucket, unlike the matrix product
-                rows.append((query, [{"score": x, "rep": n} for x, n in zip(scores.tolist(), ids[best].tolist(), strict=True)]))
+                slack = 1e-12 * longest * np.linalg.norm(vector)  # the matrix product rounds equal scores differently
+                best = np.flatnonzero(row >= np.partition(row, -most)[-most] - slack) if len(row) > most else np.arange(len(row))
+                scores = (candidates[best] * vector).sum(axis=1)  # added up alike in every bucket
+                first = np.lexsort((ids[best], -scores))[:most]
+                rows.append((query, [{"less": -x, "rep": n} for x, n in zip(scores[first].tolist(), ids[best][first].tolist(), strict=True)]))
         return pd.DataFrame(rows, columns=["query", "found"])
 
     return work
@@ -86,7 +91,7 @@ def _score(most: int):
 def _compared(looking: DataFrame, candidates: DataFrame, most: int) -> DataFrame:
     """(query, found): each query's ``most`` best candidates in each (bucket, part) that it looks into."""
     return looking.groupBy("bucket", "part").cogroup(candidates.groupBy("bucket", "part")).applyInPandas(
-        _score(most), "query long, found array<struct<score:double,rep:long>>"
+        _score(most), "query long, found array<struct<less:double,rep:long>>"
     )
 
 
@@ -103,7 +108,7 @@ def _all_compared(looking: DataFrame, candidates: DataFrame, most: int) -> DataF
 def _best(found: DataFrame, most: int) -> DataFrame:
     """(query, found): the ``most`` best of each query's lists together."""
     found = found.groupBy("query").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
-    return found.select("query", F.slice(F.reverse(F.array_sort("found")), 1, most).alias("found"))
+    return found.select("query", F.slice(F.array_sort("found"), 1, most).alias("found"))
 
 
 def nearest(
@@ -148,20 +153,19 @@ def nearest(
     shares = sizes.select(F.col("bucket").alias("bucket"), F.col("shares").alias("parts"))
     looking = _bucketed(asking, tables, probes).join(shares, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     # a query has at most tables * probes * shares lists of neighbours + 1
-    near = stored(_best(_compared(looking, candidates, neighbours + 1), 2 * neighbours + 2), "near-vectors")
+    near = stored(_best(_compared(looking, candidates, neighbours + 1), neighbours + 1), "near-vectors")
     enough = near.where(F.size("found") > neighbours).select(F.col("query").alias("rep"))
     short = stored(asking.join(enough, "rep", "left_anti"), "short-queries")
     found = near.unionByName(_all_compared(asking, distinct.where(F.col("norm") > bound), neighbours + 1))
     if not short.isEmpty():
         found = found.unionByName(_all_compared(short, distinct.where(F.col("norm") <= bound), neighbours + 1))
 
-    ahead = lambda a, b: F.when(a["score"] > b["score"], -1).when(a["score"] < b["score"], 1).when(a["id"] < b["id"], -1).otherwise(1)
-    best = _best(found, 2 * neighbours + 2).select("query", F.explode("found").alias("x")).select("query", "x.*")
-    best = best.join(firsts, "rep").select("query", F.transform("ids", lambda i: F.struct("score", i.alias("id"))).alias("found"))
-    best = best.groupBy("query").agg(F.slice(F.array_sort(F.flatten(F.collect_list("found")), ahead), 1, neighbours + 1).alias("found"))
+    best = _best(found, neighbours + 1).select("query", F.explode("found").alias("x")).select("query", "x.*")
+    best = best.join(firsts, "rep").select("query", F.transform("ids", lambda i: F.struct("less", i.alias("id"))).alias("found"))
+    best = best.groupBy("query").agg(F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, neighbours + 1).alias("found"))
     best = stored(best, "neighbours")
     best = asked.join(best, F.col("rep") == F.col("query"))
     own = F.slice(F.filter("found", lambda x: x["id"] != F.col("vec_id")), 1, neighbours)
     return best.select(F.col("vec_id").alias("query_id"), F.posexplode(own).alias("at", "x")).select(
-        "query_id", (F.col("at") + 1).alias("rank"), F.col("x.id").alias("vec_id"), "x.score"
+        "query_id", (F.col("at") + 1).alias("rank"), F.col("x.id").alias("vec_id"), (0 - F.col("x.less")).alias("score")
     )
