@@ -29,17 +29,25 @@ def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return kept.select(*(changed.get(x, F.col("row")[x]).alias(x) for x in docs.columns))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, row): ids that tell texts apart even if their own ids are null or shared; those with an id sort first."""
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    return docs.select(key.alias("doc_id"), "text", F.struct(*docs.columns).alias("row"))
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs)
+    """Of each group of near-duplicates, keep the document with the smallest doc_id; one without an id only if none has any."""
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(keyed)
     first = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "first-of-group")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return keyed.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter item."""
-    hits = decontamination.find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(stored(hits.where("contaminated").select("doc_id"), "contaminated"), "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    hits = decontamination.find_contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(stored(hits.where("contaminated").select("doc_id"), "contaminated"), "doc_id", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
