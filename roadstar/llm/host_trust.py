@@ -58,14 +58,17 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def propagate(links: DataFrame, seeds: DataFrame, steps: int = 8, damping: float = 0.85) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-6, damping: float = 0.85) -> DataFrame:
     """(host, trust, distrust) of all hosts that any seed reaches.
 
     ``links`` has (src, dst, weight), ``seeds`` (host, trusted, blocked) with
     the weight of a host as either seed.  Trust follows the links from trusted
     seeds; distrust follows them backwards from blocked ones, to the hosts that
     link there.  Both are personalised PageRanks with restarts at their seeds,
-    in one table that each of ``steps`` joins with the links and sums up.
+    in one table that each step joins with the links and sums up, until all
+    scores together change by ``tolerance`` at most.  The scores of a kind add up
+    to 1 or less, and each step shrinks the change to ``damping`` times the last
+    or less, so the default takes at most about 90 steps.
     """
     kinds = (("trust", "src", "dst", "trusted"), ("distrust", "dst", "src", "blocked"))
     moves, starts = [], []
@@ -80,16 +83,20 @@ def propagate(links: DataFrame, seeds: DataFrame, steps: int = 8, damping: float
     start = starts[0].unionByName(starts[1])
     sums = start.groupBy("kind").agg(F.sum("score").alias("sum"))
     start = stored(start.join(F.broadcast(sums), "kind").select("kind", "host", (F.col("score") / F.col("sum")).alias("score")), "seeds")
-    rank = start
-    for _ in range(steps):
-        moved = rank.join(step, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
-        again = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
-        rank = stored(moved.unionByName(again).groupBy("kind", "host").agg(F.sum("score").alias("score")), "ranks")
+    rank, change = start, 1.0
+    while change > tolerance:
+        none = F.lit(0.0)
+        moved = rank.join(step, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"), none.alias("last"))
+        again = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"), none.alias("last"))
+        last = rank.select("kind", "host", none.alias("score"), F.col("score").alias("last"))
+        rank = moved.unionByName(again).unionByName(last).groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("last").alias("last"))
+        rank = stored(rank, "ranks")
+        change = rank.agg(F.sum(F.abs(F.col("score") - F.col("last")))).first()[0] or 0.0
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return rank.groupBy("host").agg(of("trust"), of("distrust"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], steps: int = 8, most_distrust: float = 1.0) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], tolerance: float = 1e-6, most_distrust: float = 1.0) -> DataFrame:
     """page_id, host, path, rule, verdict, trust and distrust of each row of ``pages`` (page_id, url, html).
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block``; the longest that
@@ -105,7 +112,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], steps: int = 8, most_dis
     good = F.col("rule").isin(allowed)
     seeds = urls.where("rule is not null").groupBy("host").agg(F.count_if(good).alias("trusted"), F.count_if(~good).alias("blocked"))
     links = stored(host_links(pages.select(host_of(F.col("url")).alias("host"), "html")), "host-links")
-    scores = stored(propagate(links, seeds, steps), "host-scores")
+    scores = stored(propagate(links, seeds, tolerance), "host-scores")
     by_host = F.when(F.col("distrust") > most_distrust * F.col("trust"), "block").otherwise("allow")
     verdict = F.when(F.col("rule").isNull(), by_host).when(good, "allow").otherwise("block")
     none = {"trust": 0.0, "distrust": 0.0}
