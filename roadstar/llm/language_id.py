@@ -17,7 +17,6 @@ from roadstar.llm.storage import stored
 UNDETERMINED = "und"
 FEATURES = 1 << 16
 SEGMENT = 1 << 19
-EXCERPT = 12
 #: Odd factors that spread the code points of an n-gram over its hash.
 FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
@@ -93,8 +92,9 @@ def fit(
     """Train with follow-the-regularised-leader; a fifth of the texts only sets the temperature.
 
     A feature's value is its share of the text's n-grams times its idf.  The
-    temperature is the one that gives short excerpts the likeliest labels: on
-    whole texts the model hardly errs, which would make any score near 1.
+    temperature is the one that gives those whole texts the likeliest labels.  Each
+    label is taken as wrong with the chance of one in their number plus two, so
+    that scores stay below 1 even if the model errs on none of them.
     """
     languages = sorted(set(labels))
     classes, beta = np.array([languages.index(x) for x in labels]), 1e-3
@@ -125,10 +125,13 @@ def fit(
     final = weights(slice(None))
     bias = final[FEATURES] * 0.1
     held = calibrate if len(calibrate) else train
-    excerpts = [valued(texts[r][len(texts[r]) // 2 :][:EXCERPT] or texts[r]) for r in held]
-    scores = np.array([(final[features] * values).sum(axis=0) + bias for features, values in excerpts])
-    grid = np.geomspace(0.05, 20, 61)
-    loss = [-np.log(softmax(scores / t)[np.arange(len(held)), classes[held]] + 1e-12).mean() for t in grid]
+    scores = np.array([(final[features] * values).sum(axis=0) + bias for features, values in (rows[r] for r in held)])
+    scores -= scores.max(axis=1, keepdims=True)
+    doubt = 1 / (len(held) + 2)
+    wanted = np.full(scores.shape, doubt / max(1, len(languages) - 1))
+    wanted[np.arange(len(held)), classes[held]] = 1 - doubt
+    grid = np.geomspace(0.001, 20, 121)
+    loss = [(wanted * (np.log(np.exp(scores / t).sum(axis=1, keepdims=True)) - scores / t)).sum() for t in grid]
     return Model(languages, (final[:FEATURES] * idf[:FEATURES, None]).astype(np.float32), bias, float(grid[int(np.argmin(loss))]))
 
 
