@@ -10,7 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstar.llm import decontamination, host_trust, language_id, neighbours, packing, repeated_passages, secrets, similar_lines, simhash, warc
+from roadstar.llm import (
+    decontamination,
+    filter_audit,
+    fingerprints,
+    host_trust,
+    language_id,
+    neighbours,
+    packing,
+    repeated_passages,
+    secrets,
+    similar_lines,
+    simhash,
+    source_divergence,
+    warc,
+)
 from roadstar.llm.storage import shared_folder
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -78,3 +92,18 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document tokenised and packed into sequences of 4096 tokens."""
     return packing.pack(_table(spark, source_dir, "documents"), word_tokenizer(), END_OF_DOCUMENT)
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from each language in each of their 120 orders, and what they lose of good and toxic documents."""
+    return filter_audit.audit_filters(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def source_divergence_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the vocabularies of the sources of each language lie apart, and the terms that set each source off."""
+    return source_divergence.compare_sources(_table(spark, source_dir, "documents"))
+
+
+def text_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fingerprint of every document, and how much of it an edited text and the next document share."""
+    return fingerprints.compare_with_edits(_table(spark, source_dir, "documents"))
