@@ -2,11 +2,11 @@
 
 ``source_dir`` holds the four raw inputs as ``traffic_counts``,
 ``traffic_authorities``, ``traffic_regions`` and ``weather_reports``
-Parquet files.  Jobs that report on the warehouse first make sure a
-warehouse built from exactly those inputs exists: it is built once per
-Spark application and input folder, under the session's shared
-``spark.checkpoint.dir``, and later jobs read the stored tables.  Each
-function returns a lazy DataFrame; nothing is collected on the driver.
+Parquet files.  Jobs that need warehouse tables build them from exactly
+those inputs: each table once per Spark application and state of the
+inputs, together with the tables it is made from and no others, under the
+session's shared ``spark.checkpoint.dir``.  Later jobs read the stored
+tables.  Each function returns a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from roadstar.plans import diagnostics as Q
 from roadstar.plans import dimensions as D
 from roadstar.plans import reports as R
 from roadstar.plans.facts import fact_traffic as build_fact
-from roadstar.plans.warehouse import Tables, Warehouse, build_warehouse
+from roadstar.plans.warehouse import Refresh, Tables, Warehouse
 from roadstar.sources.readers import (
     SourcePaths,
     Sources,
@@ -47,7 +47,7 @@ VARIANTS = {
     "corrected": ("category_type", "nearest", True),
 }
 
-_BUILT: dict[tuple[str, str, str], Warehouse] = {}
+_REFRESHES: dict[tuple[str, str, str], Refresh] = {}
 _LOCK = threading.RLock()
 
 
@@ -64,51 +64,44 @@ def sources(spark: SparkSession, source_dir: str) -> Sources:
 
 
 def _inputs_version(spark: SparkSession, source_dir: str) -> str:
-    """Changes whenever a raw input's files do: a digest of their paths, sizes and times of change."""
+    """Changes whenever a raw input's files do: a digest of their paths, sizes and times of change, made in executors."""
     folder = source_dir.rstrip("/")
     paths = [f"{folder}/{name}.parquet" for name in RAW_TABLES]
-    files = spark.read.format("binaryFile").load(paths).select("path", "length", F.col("modificationTime").cast("string"))
-    return uuid.uuid5(uuid.NAMESPACE_URL, str(sorted(map(tuple, files.collect())))).hex[:12]
+    files = spark.read.format("binaryFile").load(paths)
+    digests = [F.xxhash64(F.lit(n), "path", "length", "modificationTime").cast("decimal(38, 0)") for n in range(2)]
+    return "-".join(map(str, files.agg(*map(F.sum, digests), F.count(F.lit(1))).first()))
 
 
-def _warehouse_path(spark: SparkSession, version: str, variant: str) -> Warehouse:
-    _, weather_match, by_month = VARIANTS[variant]
-    return Warehouse(
-        f"{scratch_root(spark)}/{version}/{variant}", nearest_weather=weather_match == "nearest", fact_by_month=by_month
-    )
+def _new_refresh(spark: SparkSession, source_dir: str, version: str, variant: str, shared: Refresh | None = None) -> Refresh:
+    road_match, weather_match, by_month = VARIANTS[variant]
+    root = f"{scratch_root(spark)}/{uuid.uuid5(uuid.NAMESPACE_URL, version).hex[:12]}/{variant}"
+    stored = Warehouse(root, nearest_weather=weather_match == "nearest", fact_by_month=by_month)
+    return Refresh(spark, sources(spark, source_dir), stored, road_match, shared)
 
 
 def refresh(spark: SparkSession, source_dir: str, variant: str = "standard") -> DataFrame:
-    """Rebuild the warehouse of ``variant`` from ``source_dir``; (table_name, rows) as stored."""
-    road_match, weather_match, partitioned = VARIANTS[variant]
+    """Rebuild the whole warehouse of ``variant`` from ``source_dir``; (table_name, rows) as stored."""
     version = _inputs_version(spark, source_dir)
-    warehouse = _warehouse_path(spark, version, variant)
-    key = (spark.sparkContext.applicationId, version, variant)
+    new = _new_refresh(spark, source_dir, version, variant)
+    result = new.publish()
     with _LOCK:
-        _BUILT.pop(key, None)
-        result = build_warehouse(
-            spark,
-            sources(spark, source_dir),
-            warehouse,
-            road_match=road_match,
-            weather_match=weather_match,
-            partition_fact=partitioned,
-        )
-        _BUILT[key] = warehouse
+        _REFRESHES[spark.sparkContext.applicationId, version, variant] = new
     return result
 
 
-def warehouse(spark: SparkSession, source_dir: str, variant: str = "standard") -> Warehouse:
-    """The stored warehouse of ``variant`` for ``source_dir``, built on first use and whenever the inputs changed."""
-    key = (spark.sparkContext.applicationId, _inputs_version(spark, source_dir), variant)
-    with _LOCK:
-        if key not in _BUILT:
-            refresh(spark, source_dir, variant)
-        return _BUILT[key]
-
-
 def tables(spark: SparkSession, source_dir: str, variant: str = "standard") -> Tables:
-    return warehouse(spark, source_dir, variant).tables(spark)
+    """The warehouse tables of ``variant`` for ``source_dir``.
+
+    Each is built on first use, and anew whenever the inputs changed.
+    """
+    version = _inputs_version(spark, source_dir)
+    application = spark.sparkContext.applicationId
+    with _LOCK:
+        for name in ("standard", variant):
+            if (application, version, name) not in _REFRESHES:
+                shared = None if name == "standard" else _REFRESHES[application, version, "standard"]
+                _REFRESHES[application, version, name] = _new_refresh(spark, source_dir, version, name, shared)
+        return Tables(_REFRESHES[application, version, variant].table)
 
 
 # Raw inputs, typed -------------------------------------------------------
@@ -182,22 +175,11 @@ def fact_traffic_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables(spark, source_dir).fact
 
 
-def typed_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed counts as staged by the warehouse refresh."""
-    return warehouse(spark, source_dir).typed_counts(spark)
-
-
-def observations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parsed weather observations as staged by the warehouse refresh."""
-    return warehouse(spark, source_dir).observations(spark)
-
-
 def _fact_variant(spark: SparkSession, source_dir: str, road_match: str, weather_match: str) -> DataFrame:
     """A fact with one correction, built from stored dimensions without being stored itself."""
     t = tables(spark, source_dir)
     weather = t.weather if weather_match == "end_hour" else tables(spark, source_dir, "corrected").weather
-    counts = typed_counts(spark, source_dir)
-    return build_fact(counts, t.regions, t.road, weather, t.directions, road_match, weather_match)
+    return build_fact(t.typed_counts, t.regions, t.road, weather, t.directions, road_match, weather_match)
 
 
 def fact_traffic_road_matched(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -356,7 +338,13 @@ def parameterised_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _typed_and_regions(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    return typed_counts(spark, source_dir), tables(spark, source_dir).regions
+    t = tables(spark, source_dir)
+    return t.typed_counts, t.regions
+
+
+def _observations_and_regions(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    t = tables(spark, source_dir)
+    return t.observations, t.regions
 
 
 def counts_coverage_by_authority_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,7 +370,7 @@ def counts_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weather_lines_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weather lines that give no usable observation, by first failing test."""
-    return Q.weather_lines_rejected(observations(spark, source_dir), tables(spark, source_dir).regions)
+    return Q.weather_lines_rejected(*_observations_and_regions(spark, source_dir))
 
 
 def weather_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,12 +380,14 @@ def weather_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def road_category_type_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Road categories seen with several road types, and their counts."""
-    return Q.road_category_type_conflicts(tables(spark, source_dir).road, typed_counts(spark, source_dir))
+    t = tables(spark, source_dir)
+    return Q.road_category_type_conflicts(t.road, t.typed_counts)
 
 
 def direction_case_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Direction codes differing only by letter case, and their counts."""
-    return Q.direction_case_collisions(tables(spark, source_dir).directions, typed_counts(spark, source_dir))
+    t = tables(spark, source_dir)
+    return Q.direction_case_collisions(t.directions, t.typed_counts)
 
 
 def lookup_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -413,13 +403,13 @@ def weather_span_inversions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weather_match_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many weather rows each accepted count matches by end hour, midnight apart."""
-    counts, regions = _typed_and_regions(spark, source_dir)
-    return Q.weather_match_fanout(counts, regions, tables(spark, source_dir).weather)
+    t = tables(spark, source_dir)
+    return Q.weather_match_fanout(t.typed_counts, t.regions, t.weather)
 
 
 def motor_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts whose motor total differs from the sum of the five motor classes."""
-    return Q.motor_total_mismatches(typed_counts(spark, source_dir))
+    return Q.motor_total_mismatches(tables(spark, source_dir).typed_counts)
 
 
 def hourly_profile_by_road_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -429,24 +419,21 @@ def hourly_profile_by_road_category(spark: SparkSession, source_dir: str) -> Dat
 
 def observations_by_condition_region_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weather reports per condition, region and month among known authorities."""
-    return Q.observations_by_condition_region_month(observations(spark, source_dir), tables(spark, source_dir).regions)
+    return Q.observations_by_condition_region_month(*_observations_and_regions(spark, source_dir))
 
 
 def fact_totals_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure totals of accepted counts against the standard and the corrected fact."""
-    counts, regions = _typed_and_regions(spark, source_dir)
-    return Q.fact_totals_reconciliation(
-        counts, regions, tables(spark, source_dir).fact, tables(spark, source_dir, "corrected").fact
-    )
+    t = tables(spark, source_dir)
+    return Q.fact_totals_reconciliation(t.typed_counts, t.regions, t.fact, tables(spark, source_dir, "corrected").fact)
 
 
 def fact_inflation_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month, trucks and motor vehicles in accepted counts against the standard fact."""
-    counts, regions = _typed_and_regions(spark, source_dir)
     t = tables(spark, source_dir)
-    return Q.fact_inflation_by_month(counts, regions, t.fact, t.time)
+    return Q.fact_inflation_by_month(t.typed_counts, t.regions, t.fact, t.time)
 
 
 def weather_coverage_by_authority_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reports per known authority and month, zero for silent months inside its span."""
-    return Q.weather_coverage_by_authority_month(observations(spark, source_dir), tables(spark, source_dir).regions)
+    return Q.weather_coverage_by_authority_month(*_observations_and_regions(spark, source_dir))

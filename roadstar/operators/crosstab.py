@@ -14,6 +14,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadstar.functions.sums import total
+
 
 def snake_name(value: str) -> str:
     """Column name of a text value: lower-cased, blanks as underscores."""
@@ -53,7 +55,7 @@ def crosstab(
     m = F.col(measure) if isinstance(measure, str) else measure
     pivot = F.col(column)
     cells = [
-        F.coalesce(F.sum(F.when(pivot.eqNullSafe(F.lit(v)), m)), F.lit(0)).cast("bigint").alias(n)
+        F.coalesce(total(F.when(pivot.eqNullSafe(F.lit(v)), m)), F.lit(0)).alias(n)
         for v, n in zip(values, names)
     ]
     return df.groupBy(*rows).agg(*cells)
@@ -75,7 +77,7 @@ def discover_values(df: DataFrame, column: str) -> list[object]:
 def long_form(df: DataFrame, rows: Sequence[str | Column], column: str, measure: str | Column, out: str) -> DataFrame:
     """One row per (rows, pivot value) present with the plain sum (NULL when all are NULL)."""
     m = F.col(measure) if isinstance(measure, str) else measure
-    return df.groupBy(*rows, column).agg(F.sum(m).cast("bigint").alias(out))
+    return df.groupBy(*rows, column).agg(total(m).alias(out))
 
 
 def series_totals(report: DataFrame, by: str, value_columns: Iterable[str]) -> DataFrame:
@@ -84,7 +86,7 @@ def series_totals(report: DataFrame, by: str, value_columns: Iterable[str]) -> D
     return (
         report.unpivot([by], cols, "series", "value")
         .groupBy(by, "series")
-        .agg(F.coalesce(F.sum("value"), F.lit(0)).cast("bigint").alias("value"))
+        .agg(F.coalesce(total("value"), F.lit(0)).alias("value"))
     )
 
 

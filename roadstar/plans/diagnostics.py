@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roadstar import schemas
 from roadstar.functions import parsing as P
+from roadstar.functions.sums import plus, total
 
 INT_MAX = 2147483647
 
@@ -242,7 +243,7 @@ def weather_match_fanout(counts: DataFrame, regions: DataFrame, weather: DataFra
 
 def motor_total_mismatches(counts: DataFrame) -> DataFrame:
     """Counts whose delivered motor total differs from the sum of its five classes."""
-    class_sum = reduce(lambda a, b: a + b, [F.col(c) for c in schemas.MOTOR_CLASSES])
+    class_sum = reduce(plus, schemas.MOTOR_CLASSES)
     needed = (*schemas.MOTOR_CLASSES, "all_motor_vehicles")
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in needed])
     return counts.where(complete).select(
@@ -259,8 +260,8 @@ def hourly_profile_by_road_category(counts: DataFrame, regions: DataFrame) -> Da
     """Hour-of-day profile per road category and type, from accepted counts, no fan-out."""
     return accepted_counts(counts, regions).groupBy("road_category", "road_type", "hour").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum("all_motor_vehicles").alias("motor_vehicles"),
-        F.sum("all_hgvs").alias("hgvs"),
+        total("all_motor_vehicles").alias("motor_vehicles"),
+        total("all_hgvs").alias("hgvs"),
     )
 
 
@@ -276,7 +277,7 @@ def observations_by_condition_region_month(observations: DataFrame, regions: Dat
 
 def _measure_totals(df: DataFrame, columns: dict[str, str], out: str) -> DataFrame:
     """One row per measure name with the zero-filled total of its column."""
-    wide = df.agg(*[F.sum(col).alias(name) for name, col in columns.items()])
+    wide = df.agg(*[total(col).alias(name) for name, col in columns.items()])
     rows = F.array(
         *[F.struct(F.lit(name).alias("measure"), F.col(name).cast("bigint").alias(out)) for name in columns]
     )
@@ -299,14 +300,14 @@ def fact_inflation_by_month(counts: DataFrame, regions: DataFrame, fact: DataFra
     accepted = (
         accepted_counts(counts, regions)
         .groupBy(F.year("count_date").alias("year"), F.month("count_date").alias("month"))
-        .agg(F.sum("all_hgvs").alias("accepted_hgvs"), F.sum("all_motor_vehicles").alias("accepted_motor_vehicles"))
+        .agg(total("all_hgvs").alias("accepted_hgvs"), total("all_motor_vehicles").alias("accepted_motor_vehicles"))
     )
     standard = (
         fact.join(hours.select("timestamp_id", "year", "month"), "timestamp_id")
         .groupBy("year", "month")
         .agg(
-            F.sum("sum_hgvs").alias("reference_hgvs"),
-            F.sum("sum_all_motor_vehicles").alias("reference_motor_vehicles"),
+            total("sum_hgvs").alias("reference_hgvs"),
+            total("sum_all_motor_vehicles").alias("reference_motor_vehicles"),
         )
     )
     cols = ["accepted_hgvs", "reference_hgvs", "accepted_motor_vehicles", "reference_motor_vehicles"]

@@ -30,10 +30,13 @@ from pyspark.sql import functions as F
 
 from roadstar import schemas
 from roadstar.functions.parsing import hour_key_period
+from roadstar.functions.sums import plus, times, total
 from roadstar.operators.asof import attach_nearest
 
 ROAD_MATCHES = ("category", "category_type")
 WEATHER_MATCHES = ("end_hour", "nearest")
+# Rows of one hour that stay together when counts meet the weather spans ending in it.
+BLOCK_ROWS = 20_000
 
 
 def accepted_count_groups(counts: DataFrame, by_road_type: bool) -> DataFrame:
@@ -47,28 +50,42 @@ def accepted_count_groups(counts: DataFrame, by_road_type: bool) -> DataFrame:
         & F.col("road_category").isNotNull()
         & F.col("direction_of_travel").isNotNull()
     )
-    return placeable.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in schemas.MEASURES])
+    return placeable.groupBy(*keys).agg(*[total(m).alias(m) for m in schemas.MEASURES])
 
 
-def _weather_end_hour(groups: DataFrame, weather: DataFrame) -> DataFrame:
+def _weather_end_hour(groups: DataFrame, weather: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every weather row whose span ends in the count's date and hour; multiplicity in ``_m``.
 
-    The spans are first reduced to one row per end hour and weather id, so
-    Spark can broadcast them as long as they are small.
+    Nearly all spans end at midnight, so a midnight can hold a large share of both
+    sides.  Each hour is cut into blocks of about ``block_rows`` on either side, and
+    each block of counts meets each block of spans under a key of its own: no task
+    gets a whole hour, and an hour of few rows stays one key.  The table of blocks
+    is broadcast; it has a row per hour of the calendar, however many counts there are.
     """
+    hour = ["_end_day", "_end_hour"]
     ends = (
         weather.where(F.col("to_date").isNotNull())
-        .groupBy(
-            F.to_date("to_date").alias("_end_day"),
-            F.hour("to_date").alias("_end_hour"),
-            "weather_id",
-        )
+        .groupBy(F.to_date("to_date").alias("_end_day"), F.hour("to_date").alias("_end_hour"), "weather_id")
         .agg(F.count(F.lit(1)).alias("_m"))
     )
     keyed = groups.withColumn("_end_day", F.to_date("event_time")).withColumn("_end_hour", F.hour("event_time"))
-    keys = ["_end_day", "_end_hour"]
-    matched = keyed.join(ends, keys, "left")
-    return matched.withColumn("_m", F.coalesce("_m", F.lit(1))).drop(*keys)
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*hour).agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
+
+    def dealt(rows: DataFrame, own: str, other: str, *key: str) -> DataFrame:
+        """Rows with the block that they fall into, once for each block of the other side."""
+        block = F.pmod(F.xxhash64(*key), F.coalesce(own, F.lit(1))).cast("int").alias(f"{own}_block")
+        others = F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)
+        return rows.select("*", block, F.explode(others).alias(f"{other}_block"))
+
+    sizes = F.broadcast(blocks(keyed, "_counts").join(blocks(ends, "_spans"), hour, "left"))
+    counts = dealt(keyed.join(sizes, hour, "left"), "_counts", "_spans", "region_auth_id", "road_id", "direction_id")
+    spans = dealt(ends.join(sizes, hour), "_spans", "_counts", "weather_id").drop("_counts", "_spans")
+    matched = counts.join(spans, [*hour, "_counts_block", "_spans_block"], "left")
+    # Only in an hour without any spans does a count stay unmatched; a block of spans may happen to be empty.
+    kept = matched.where(F.col("_m").isNotNull() | F.col("_spans").isNull())
+    return kept.withColumn("_m", F.coalesce("_m", F.lit(1))).drop(*hour, "_counts", "_spans", "_counts_block", "_spans_block")
 
 
 def _weather_nearest(groups: DataFrame, nearest: DataFrame) -> DataFrame:
@@ -116,8 +133,7 @@ def fact_traffic(
     else:
         matched = _weather_nearest(groups, weather)
 
-    m = F.col("_m")
-    sums = {schemas.FACT_MEASURE_OF[c]: (F.col(c) * m).alias(schemas.FACT_MEASURE_OF[c]) for c in schemas.MEASURES}
+    sums = {schemas.FACT_MEASURE_OF[c]: times(c, "_m").alias(schemas.FACT_MEASURE_OF[c]) for c in schemas.MEASURES}
     return matched.select(
         F.col("region_auth_id").cast("int"),
         F.col("road_id").cast("int"),
@@ -125,7 +141,7 @@ def fact_traffic(
         F.col("direction_id").cast("int"),
         "timestamp_id",
         *[sums[n] for n in schemas.FACT_MEASURES[:-1]],
-        (F.col("all_motor_vehicles") * m + F.col("pedal_cycles") * m).alias("sum_all_vehicles"),
+        plus(times("all_motor_vehicles", "_m"), times("pedal_cycles", "_m")).alias("sum_all_vehicles"),
     )
 
 

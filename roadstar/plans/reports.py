@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar.functions.parsing import month_label, year_month_label
+from roadstar.functions.sums import times, total
 from roadstar.operators import crosstab as X
 from roadstar.plans.warehouse import Tables
 from roadstar.schemas import FACT_MEASURES
@@ -97,7 +98,7 @@ def weather_star(
     facts = t.fact.where(F.col("weather_id").isNotNull()).join(hours, _time_keys(t))
     facts = facts.join(_regions(t, region), "region_auth_id")
     per_id = facts.groupBy("weather_id", "region_auth_id", "region_name", *grain).agg(
-        *[F.sum(m).alias(m) for m in measures]
+        *[total(m).alias(m) for m in measures]
     )
     if nearest:
         weather = t.weather.select("weather_id", "region_auth_id", "condition").withColumn("_k", F.lit(1))
@@ -109,7 +110,7 @@ def weather_star(
         *grain,
         F.coalesce("region_name", F.lit(NO_VALUE)).alias("region_name"),
         F.coalesce("condition", F.lit(NO_VALUE)).alias("condition"),
-        *[(F.col(m) * F.col("_k")).alias(m) for m in measures],
+        *[times(m, "_k").alias(m) for m in measures],
     )
 
 
@@ -201,7 +202,7 @@ def vehicle_mix_by_region_month(t: Tables) -> DataFrame:
     """All eight fact measures per region and month, fan-out included as stored."""
     hours = _times(t).select(*_time_keys(t), "year", "month")
     star = t.fact.join(hours, _time_keys(t)).join(_regions(t), "region_auth_id")
-    return star.groupBy("year", "month", "region_name").agg(*[F.sum(m).cast("bigint").alias(m) for m in FACT_MEASURES])
+    return star.groupBy("year", "month", "region_name").agg(*[total(m).alias(m) for m in FACT_MEASURES])
 
 
 # Attributes of the star schema that can serve as row keys, pivot or slice.
@@ -233,7 +234,7 @@ def star(t: Tables, with_weather: bool = False, nearest: bool = False) -> DataFr
         joined = joined.join(weather, "weather_id")
     return joined.select(
         *[c for c in joined.columns if c not in FACT_MEASURES and c != "_k"],
-        *[(F.col(m) * F.col("_k")).alias(m) for m in FACT_MEASURES],
+        *[times(m, "_k").alias(m) for m in FACT_MEASURES],
     )
 
 

@@ -1,46 +1,79 @@
-"""Warehouse storage and the full refresh.
-
-The warehouse is six tables under one root folder, one sub-folder each
-(plus typed copies of the raw inputs under ``staging/``),
-written with ``mode("overwrite")`` in a table format (Parquet by default;
-any format name Spark knows, such as ``delta`` when its package is on the
-classpath).  A refresh rebuilds every table from the raw inputs in
-dependency order: ``dim_regions`` first, since the weather dimension keeps
-only known authorities; the other dimensions next; the fact last, reading
-the dimensions back as stored.  Rerunning after a failed or stopped run
-overwrites every table again, so the result is complete and consistent.
+"""Warehouse storage: tables in loads, snapshots that say which loads count, and the refresh.
+
+The warehouse is six tables under one root folder (plus typed copies of the raw
+inputs), in any table format that Spark knows.  A refresh writes every table into a
+load, a folder of its own; nothing that others may be reading is touched.  When all
+tables are complete, one small file publishes the new snapshot.  So a reader keeps
+the tables that it opened, a stopped refresh leaves the old snapshot in force, and
+two applications can refresh from the same inputs at once.  Loads that no snapshot
+in use names any more can be deleted whenever their readers are done.
 """
 
 from __future__ import annotations
 
+import threading
+import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roadstar import schemas
-
 from roadstar.plans import dimensions as D
 from roadstar.plans.facts import clustered_by_month, fact_traffic, with_year_month
 from roadstar.sources.readers import Sources, counts_typed, weather_observations
 
 TABLES = ("dim_regions", "dim_weather", "dim_road", "dim_directions", "dim_time", "fact")
-# Typed copies of the raw inputs, written first: every later table and check
-# reads these columnar tables instead of parsing the raw text again.
-STAGED_COUNTS = "staging/counts_typed"
-STAGED_OBSERVATIONS = "staging/weather_observations"
-
+# Typed copies of the raw inputs: every other table and check reads these
+# columnar tables instead of parsing the raw text again.
+STAGED_COUNTS = "counts_typed"
+STAGED_OBSERVATIONS = "weather_observations"
+# What became of every delivered count, per load of deliveries.
+ACCOUNTS = "accounts"
 
 # Formats whose readers accept a declared schema (which spares a footer-reading job per table).
 SCHEMA_ON_READ = ("parquet", "orc")
 
+SNAPSHOTS = "snapshot long, name string, part string, value string"
+STREAM = "stream"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Which loads hold the current rows of each table.
+
+    ``loads`` maps (table, part) to loads whose rows add up; the part is a month of
+    a fact in month folders, else empty.  ``applied`` maps each stream that feeds
+    the warehouse to its last batch in this snapshot.
+    """
+
+    number: int = 0
+    loads: dict[tuple[str, str], tuple[str, ...]] = field(default_factory=dict)
+    applied: dict[str, int] = field(default_factory=dict)
+
+    def rows(self) -> list[tuple[int, str, str, str]]:
+        loads = [(self.number, table, part, load) for (table, part), names in self.loads.items() for load in names]
+        return loads + [(self.number, STREAM, stream, str(batch)) for stream, batch in self.applied.items()]
+
+    @classmethod
+    def of(cls, number: int, rows: Iterable[tuple[str, str, str]]) -> Snapshot:
+        loads, applied = {}, {}
+        for name, part, value in sorted(rows):
+            if name == STREAM:
+                applied[part] = int(value)
+            else:
+                loads[name, part] = (*loads.get((name, part), ()), value)
+        return cls(number, loads, applied)
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Table folders under one root.
+    """The tables under one root.
 
     ``nearest_weather`` marks a warehouse whose weather dimension is the
     reduced one (one row per weather id and authority); ``fact_by_month`` one
@@ -52,11 +85,11 @@ class Warehouse:
     nearest_weather: bool = False
     fact_by_month: bool = False
 
-    def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+    def path(self, table: str, load: str = "") -> str:
+        return f"{self.root.rstrip('/')}/{table}" + (f"/load={load}" if load else "")
 
-    def schema(self, table: str) -> StructType | None:
-        declared = {
+    def schema(self, table: str) -> StructType:
+        return {
             "dim_regions": schemas.DIM_REGIONS,
             "dim_weather": schemas.DIM_WEATHER_NEAREST if self.nearest_weather else schemas.DIM_WEATHER,
             "dim_road": schemas.DIM_ROAD,
@@ -65,48 +98,72 @@ class Warehouse:
             "fact": schemas.FACT_BY_MONTH if self.fact_by_month else schemas.FACT,
             STAGED_COUNTS: schemas.COUNTS_TYPED,
             STAGED_OBSERVATIONS: schemas.WEATHER_OBSERVATIONS,
-        }
-        return declared.get(table)
+            ACCOUNTS: schemas.ACCOUNTS,
+        }[table]
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        reader = spark.read.format(self.fmt)
-        declared = self.schema(table)
-        if declared is not None and self.fmt in SCHEMA_ON_READ:
-            reader = reader.schema(declared)
-        return reader.load(self.path(table))
-
-    def write(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> None:
-        # Static: the whole table is replaced, whatever the session's overwrite mode.
+    def write(self, df: DataFrame, table: str, load: str) -> None:
+        """Write ``df`` as one load of ``table``; a stopped attempt at the same load is replaced."""
+        # Static: the whole load is replaced, whatever the session's overwrite mode.
         writer = df.write.format(self.fmt).mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(table))
+        if table == "fact" and self.fact_by_month:
+            writer = writer.partitionBy("year_month")
+        writer.save(self.path(table, load))
+
+    def read_loads(self, spark: SparkSession, table: str, loads: Iterable[str]) -> DataFrame:
+        """The rows of some loads of ``table``, with their ``load``."""
+        declared = StructType([*self.schema(table).fields, StructField("load", StringType())])
+        reader = spark.read.format(self.fmt).option("basePath", self.path(table))
+        if self.fmt in SCHEMA_ON_READ:
+            reader = reader.schema(declared)
+        paths = [self.path(table, load) for load in sorted(set(loads))]
+        return reader.load(paths).select(declared.names) if paths else spark.createDataFrame([], declared)
+
+    def read(self, spark: SparkSession, table: str, snapshot: Snapshot | None = None) -> DataFrame:
+        """``table`` as of ``snapshot``, by default the current one."""
+        snapshot = snapshot or self.snapshot(spark)
+        parts: dict[str, list[str]] = {}
+        for (name, part), loads in snapshot.loads.items():
+            if name == table:
+                for load in loads:
+                    parts.setdefault(load, []).append(part)
+        df = self.read_loads(spark, table, parts)
+        if table == "fact" and self.fact_by_month and len(parts) > 1:
+            # A condition on folder columns alone, so months of other loads are never opened.
+            current = ((F.col("load") == load) & F.col("year_month").isin(months) for load, months in parts.items())
+            df = df.where(reduce(lambda a, b: a | b, current))
+        return df.drop("load")
+
+    def snapshot(self, spark: SparkSession) -> Snapshot:
+        """The last published snapshot; an empty one if there is none."""
+        try:
+            published = spark.read.schema(SNAPSHOTS).parquet(self.path("snapshots"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return Snapshot()
+        last = published.agg(F.max("snapshot")).first()[0]
+        rows = published.where(F.col("snapshot") == last).drop("snapshot").collect()
+        return Snapshot.of(last, map(tuple, rows)) if rows else Snapshot()
+
+    def publish(self, spark: SparkSession, snapshot: Snapshot) -> None:
+        """Make ``snapshot`` the current one: a single file, so readers see all of it or nothing."""
+        spark.createDataFrame(snapshot.rows(), SNAPSHOTS).coalesce(1).write.mode("append").parquet(self.path("snapshots"))
 
     def tables(self, spark: SparkSession) -> Tables:
-        return Tables(spark, self)
-
-    def typed_counts(self, spark: SparkSession) -> DataFrame:
-        """The typed counts the warehouse was built from."""
-        return self.read(spark, STAGED_COUNTS)
-
-    def observations(self, spark: SparkSession) -> DataFrame:
-        """The parsed weather observations the warehouse was built from."""
-        return self.read(spark, STAGED_OBSERVATIONS)
+        """The tables of the current snapshot; later refreshes don't change them."""
+        snapshot = self.snapshot(spark)
+        return Tables(lambda table: self.read(spark, table, snapshot))
 
 
 class Tables:
-    """The six warehouse tables as DataFrames, each opened on first use.
+    """The warehouse tables as DataFrames, each opened on first use.
 
     Opening a table lists its files (for a fact in month folders, every
     folder), so a job opens only the tables it reads.
     """
 
-    def __init__(self, spark: SparkSession, warehouse: Warehouse) -> None:
-        self._spark = spark
-        self._warehouse = warehouse
-
-    def _open(self, table: str) -> DataFrame:
-        return self._warehouse.read(self._spark, table)
+    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+        self._open = open_table
 
     @cached_property
     def regions(self) -> DataFrame:
@@ -132,6 +189,82 @@ class Tables:
     def fact(self) -> DataFrame:
         return self._open("fact")
 
+    @cached_property
+    def typed_counts(self) -> DataFrame:
+        """The typed counts that the warehouse was built from."""
+        return self._open(STAGED_COUNTS)
+
+    @cached_property
+    def observations(self) -> DataFrame:
+        """The parsed weather observations that the warehouse was built from."""
+        return self._open(STAGED_OBSERVATIONS)
+
+
+class Refresh:
+    """One load of all tables from the raw inputs, each written when it is first asked for.
+
+    A table brings the tables that it is made from, and no others, so a question
+    about regions reads two lookups.  The other tables read the typed copies as
+    stored, which cuts the lineage back to the raw text: a lost executor recomputes
+    from stored files.  ``shared`` is another refresh of the same inputs; tables
+    that don't depend on the matching are taken from there.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        sources: Sources,
+        warehouse: Warehouse,
+        road_match: str = "category",
+        shared: Refresh | None = None,
+    ) -> None:
+        self._spark, self._sources, self.warehouse = spark, sources, warehouse
+        self._road_match, self._shared = road_match, shared
+        self.load = uuid.uuid4().hex
+        self._locks = {table: threading.Lock() for table in (*TABLES, STAGED_COUNTS, STAGED_OBSERVATIONS)}
+        self._written: set[str] = set()
+
+    def table(self, name: str) -> DataFrame:
+        """The stored ``name``, written first if this is the first call for it."""
+        if self._shared and name not in ("dim_weather", "fact"):
+            return self._shared.table(name)
+        with self._locks[name]:
+            if name not in self._written:
+                self.warehouse.write(self._content(Tables(self.table), name), name, self.load)
+                self._written.add(name)
+        return self.warehouse.read_loads(self._spark, name, [self.load]).drop("load")
+
+    def _content(self, t: Tables, name: str) -> DataFrame:
+        nearest = self.warehouse.nearest_weather
+        if name == STAGED_COUNTS:
+            return counts_typed(self._sources.counts)
+        if name == STAGED_OBSERVATIONS:
+            return weather_observations(self._sources.weather)
+        if name == "dim_regions":
+            return D.dim_regions(self._sources.authorities, self._sources.regions).orderBy("region_auth_id")
+        if name == "dim_weather":
+            return (D.dim_weather_nearest if nearest else D.dim_weather)(t.observations, t.regions)
+        if name != "fact":
+            return {"dim_road": D.dim_road, "dim_directions": D.dim_directions, "dim_time": D.dim_time}[name](t.typed_counts)
+        weather_match = "nearest" if nearest else "end_hour"
+        fact = fact_traffic(t.typed_counts, t.regions, t.road, t.weather, t.directions, self._road_match, weather_match)
+        return clustered_by_month(with_year_month(fact)) if self.warehouse.fact_by_month else fact
+
+    def publish(self) -> DataFrame:
+        """Write what is still missing, publish it all as the new snapshot, and count the rows per table.
+
+        Tables that don't depend on each other are written by concurrent jobs.
+        """
+        with ThreadPoolExecutor(max_workers=len(self._locks)) as pool:
+            tables = dict(zip(self._locks, pool.map(self.table, self._locks), strict=True))
+        parts = dict.fromkeys(((name, "") for name in tables), (self.load,))
+        if self.warehouse.fact_by_month:
+            del parts["fact", ""]
+            parts |= {("fact", row[0]): (self.load,) for row in tables["fact"].select("year_month").distinct().collect()}
+        number = self.warehouse.snapshot(self._spark).number + 1
+        self.warehouse.publish(self._spark, Snapshot(number, parts))
+        return row_counts({name: tables[name] for name in TABLES})
+
 
 def build_warehouse(
     spark: SparkSession,
@@ -141,11 +274,7 @@ def build_warehouse(
     weather_match: str = "end_hour",
     partition_fact: bool = False,
 ) -> DataFrame:
-    """Rewrite all six tables from the raw inputs; return (table_name, rows) as stored.
-
-    The raw inputs are typed once into a staging area under the same root;
-    dimensions and fact read the typed copies, which cuts the lineage back
-    to the raw text (a lost executor recomputes from the staged files).
+    """Refresh all six tables from the raw inputs; return (table_name, rows) as stored.
 
     With ``weather_match="nearest"`` the stored weather dimension is the
     reduced one (one row per weather id and authority), so reports joined
@@ -154,62 +283,10 @@ def build_warehouse(
     """
     if (weather_match == "nearest") != warehouse.nearest_weather or partition_fact != warehouse.fact_by_month:
         raise ValueError("the warehouse's nearest_weather and fact_by_month must match the build options")
-    # Independent tables of one step are written by concurrent jobs.
-    _write_together(
-        warehouse,
-        {
-            STAGED_COUNTS: counts_typed(sources.counts),
-            STAGED_OBSERVATIONS: weather_observations(sources.weather),
-            "dim_regions": D.dim_regions(sources.authorities, sources.regions).orderBy("region_auth_id"),
-        },
-    )
-    typed = warehouse.typed_counts(spark)
-    observations = warehouse.observations(spark)
-    regions = warehouse.read(spark, "dim_regions")
-    if weather_match == "nearest":
-        weather = D.dim_weather_nearest(observations, regions)
-    else:
-        weather = D.dim_weather(observations, regions)
-    _write_together(
-        warehouse,
-        {
-            "dim_weather": weather,
-            "dim_road": D.dim_road(typed),
-            "dim_directions": D.dim_directions(typed),
-            "dim_time": D.dim_time(typed),
-        },
-    )
-    t = {name: warehouse.read(spark, name) for name in ("dim_regions", "dim_road", "dim_weather", "dim_directions")}
-    fact = fact_traffic(
-        typed,
-        t["dim_regions"],
-        t["dim_road"],
-        t["dim_weather"],
-        t["dim_directions"],
-        road_match=road_match,
-        weather_match=weather_match,
-    )
-    if partition_fact:
-        by_month = clustered_by_month(with_year_month(fact))
-        warehouse.write(by_month, "fact", partition_by=("year_month",))
-    else:
-        warehouse.write(fact, "fact")
-    return stored_row_counts(spark, warehouse)
-
-
-def _write_together(warehouse: Warehouse, tables: dict[str, DataFrame]) -> None:
-    """Write independent tables with one Spark job each, submitted at once."""
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        for done in [pool.submit(warehouse.write, df, name) for name, df in tables.items()]:
-            done.result()
-
-
-def stored_row_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """(table_name, rows) for every table as now stored."""
-    parts = [
-        warehouse.read(spark, name).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows"
-        )
-        for name in TABLES
-    ]
+    return Refresh(spark, sources, warehouse, road_match).publish()
+
+
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rows) of each table."""
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)

@@ -195,9 +195,13 @@ FACT = StructType(
 # The fact as stored in year_month folders.
 FACT_BY_MONTH = StructType([*FACT.fields, StructField("year_month", StringType())])
 
+# What became of delivered counts: rows per month and reason; the reason is NULL for rows that the fact holds.
+ACCOUNTS = StructType([StructField("year_month", StringType()), StructField("reason", StringType()), StructField("rows", LongType())])
+
 REFRESH_RESULT = StructType([StructField("table_name", StringType()), StructField("rows", LongType())])
 
 __all__ = [
+    "ACCOUNTS",
     "AUTHORITIES_RAW",
     "COUNTS_COLUMNS",
     "COUNTS_FILE",
