@@ -64,10 +64,10 @@ def sources(spark: SparkSession, source_dir: str) -> Sources:
 
 
 def _inputs_version(spark: SparkSession, source_dir: str) -> str:
-    """Changes whenever a raw input's files do: a digest of their paths, sizes and times of change, made in executors."""
+    """Changes whenever a raw input's files do: a digest of their paths, sizes and times of change."""
     folder = source_dir.rstrip("/")
     paths = [f"{folder}/{name}.parquet" for name in RAW_TABLES]
-    files = spark.read.format("binaryFile").load(paths)
+    files = spark.read.format("binaryFile").load(paths).coalesce(1)
     digests = [F.xxhash64(F.lit(n), "path", "length", "modificationTime").cast("decimal(38, 0)") for n in range(2)]
     return "-".join(map(str, files.agg(*map(F.sum, digests), F.count(F.lit(1))).first()))
 

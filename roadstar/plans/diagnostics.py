@@ -90,8 +90,8 @@ def counts_measure_quality(raw: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def counts_rejected(counts: DataFrame, regions: DataFrame) -> DataFrame:
-    """Counts the fact drops, by first failing test, with rows and distinct sites."""
+def rejection_reason(counts: DataFrame, regions: DataFrame) -> DataFrame:
+    """Typed counts with ``reason``: the first test that keeps each out of the fact, NULL if it passes all."""
     codes = regions.select("local_authority_ons_code").distinct().withColumn("_known", F.lit(True))
     flagged = counts.join(codes, "local_authority_ons_code", "left")
     reason = _first_failure(
@@ -102,8 +102,13 @@ def counts_rejected(counts: DataFrame, regions: DataFrame) -> DataFrame:
             ("no_direction", F.col("direction_of_travel").isNull()),
         ]
     )
+    return flagged.withColumn("reason", reason).drop("_known")
+
+
+def counts_rejected(counts: DataFrame, regions: DataFrame) -> DataFrame:
+    """Counts the fact drops, by first failing test, with rows and distinct sites."""
     return (
-        flagged.withColumn("reason", reason)
+        rejection_reason(counts, regions)
         .where(F.col("reason").isNotNull())
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("count_point_id").alias("points"))

@@ -134,6 +134,13 @@ def direction_star(t: Tables, hour: int | None = None) -> DataFrame:
     )
 
 
+def fact_with_codes(t: Tables) -> DataFrame:
+    """The fact with road and direction codes in place of their ids, which depend on the order of arrival."""
+    named = t.fact.join(t.road, "road_id").join(t.directions, "direction_id")
+    keys = ("region_auth_id", "road_category", "road_type", "weather_id", "direction_of_travel", "timestamp_id")
+    return named.select(*keys, *FACT_MEASURES)
+
+
 def vehicles_by_weather(t: Tables, month: str | None = None, nearest: bool = False) -> DataFrame:
     """All vehicles per month and region, one zero-filled column per weather condition."""
     star = weather_star(t, month=month, nearest=nearest)
