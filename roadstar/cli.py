@@ -3,6 +3,9 @@
     python -m roadstar refresh --counts 'in/mainData*.csv' --authorities in/authorities.csv \\
         --regions in/regions.csv --weather in/weather.txt --warehouse /warehouse [--corrected]
     python -m roadstar report vehicles_by_weather --warehouse /warehouse --out /reports/weather
+    python -m roadstar request --warehouse /warehouse --out /answers vehicles_by_weather=2013-7 \\
+        vehicles_by_direction=8 'motor_trend_by_weather_monthly=Southdown Vale' [--chart]
+    python -m roadstar load --landing /landing/counts --warehouse /warehouse --checkpoint /ckpt/load
     python -m roadstar ingest-counts --landing /landing/counts --table /typed/counts --checkpoint /ckpt/counts
 
 Run it with ``spark-submit`` on a cluster; the session comes from the
@@ -16,8 +19,10 @@ import argparse
 from pyspark.sql import SparkSession
 
 from roadstar.plans import reports as R
+from roadstar.plans import requests as Q
 from roadstar.plans.warehouse import Warehouse, build_warehouse
 from roadstar.sources.readers import SourcePaths, Sources
+from roadstar.streaming.deliveries import start_deliveries
 from roadstar.streaming.fact_stream import start_fact_stream
 from roadstar.streaming.ingest import start_counts_ingest, start_weather_ingest
 
@@ -56,6 +61,19 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--warehouse", required=True, help="warehouse whose dimensions the counts join")
     stream.add_argument("--folder", default="year_month", choices=["year_month", "count_day"])
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    stream.add_argument("--format", default="parquet", help="table format of the warehouse")
+    load = commands.add_parser("load", help="extend a stored warehouse by new count files, dimensions included")
+    load.add_argument("--landing", required=True)
+    load.add_argument("--checkpoint", required=True)
+    load.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    request = commands.add_parser("request", help="answer report requests, each for a month, an hour or a region")
+    request.add_argument("requests", nargs="+", metavar="REPORT=CHOICE", help=f"reports: {', '.join(Q.REPORTS)}")
+    request.add_argument("--chart", action="store_true", help="write chart series: totals per region and value column")
+    request.add_argument("--out", required=True, help="output folder (Parquet)")
+    for command in (load, request):
+        command.add_argument("--warehouse", required=True)
+        command.add_argument("--format", default="parquet", help="table format of the warehouse")
+        command.add_argument("--corrected", action="store_true", help="the warehouse was refreshed with --corrected")
     report = commands.add_parser("report", help="write one report of a stored warehouse")
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--warehouse", required=True)
@@ -73,14 +91,22 @@ def main(argv: list[str] | None = None) -> None:
         start(spark, args.landing, args.table, args.checkpoint, available_now=args.once).awaitTermination()
         return
     if args.command == "stream-fact":
-        dims = Warehouse(args.warehouse, fact_by_month=True).tables(spark)
+        dims = Warehouse(args.warehouse, args.format, fact_by_month=True).tables(spark)
         query = start_fact_stream(
             spark, args.landing, args.fact, args.checkpoint, dims, available_now=args.once, folder=args.folder
         )
         query.awaitTermination()
         return
     warehouse = Warehouse(args.warehouse, args.format, nearest_weather=args.corrected, fact_by_month=True)
-    if args.command == "refresh":
+    if args.command == "load":
+        start_deliveries(spark, args.landing, warehouse, args.checkpoint, available_now=args.once).awaitTermination()
+    elif args.command == "request":
+        pairs = [tuple(request.split("=", 1)) for request in args.requests]
+        if any(len(pair) < 2 for pair in pairs):
+            raise SystemExit("each request is written REPORT=CHOICE")
+        answers = Q.answer(spark, warehouse.tables(spark), pairs, nearest=args.corrected)
+        (Q.chart_series(answers) if args.chart else answers).write.mode("overwrite").parquet(args.out)
+    elif args.command == "refresh":
         fmt = args.input_format
         paths = SourcePaths(
             args.counts, args.authorities, args.regions, args.weather, fmt, "text" if fmt == "csv" else fmt

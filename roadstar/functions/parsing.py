@@ -18,6 +18,7 @@ COUNT_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 # An integer measure after trimming: optional sign, digits only.
 INTEGER_PATTERN = r"^[+-]?\d+\z"
 DIGITS_PATTERN = r"^\d+\z"
+LENGTH_PATTERN = r"^\d+(\.\d+)?\z"
 # Weather dates and times.
 WEATHER_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}\z"
 WEATHER_TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d\z"
@@ -59,6 +60,13 @@ def parse_measure(c: str | Column) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
+def parse_length(c: str | Column) -> Column:
+    """Trimmed digits with an optional decimal point to a double above 0; NULL otherwise."""
+    t = F.trim(_col(c))
+    number = F.when(t.rlike(LENGTH_PATTERN), t.try_cast("double"))
+    return F.when(number > 0, number)
+
+
 def hour_key_id(date: str | Column, hour: str | Column) -> Column:
     """Hour key of a count: ``yyyyMMdd`` followed by the unpadded hour, as a long.
 

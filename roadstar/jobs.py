@@ -21,6 +21,7 @@ from roadstar import schemas
 from roadstar.plans import diagnostics as Q
 from roadstar.plans import dimensions as D
 from roadstar.plans import reports as R
+from roadstar.plans import requests, traffic
 from roadstar.plans.facts import fact_traffic as build_fact
 from roadstar.plans.warehouse import Refresh, Tables, Warehouse
 from roadstar.sources.readers import (
@@ -37,6 +38,13 @@ SLICE_TRUCK_MONTH = "2011-10"
 SLICE_HOUR = "17"
 TREND_REGION = "Lowmere"
 PREVIEW_ROWS = 100
+REQUESTS = (
+    ("vehicles_by_weather", "2013-7"),
+    ("trucks_by_road_category", "2013-7"),
+    ("vehicles_by_direction", "8"),
+    ("motor_trend_by_weather_monthly", "Southdown Vale"),
+    ("truck_trend_by_road_type_daily", "Ynys Môrwen"),
+)
 
 RAW_TABLES = ("traffic_counts", "traffic_authorities", "traffic_regions", "weather_reports")
 
@@ -334,6 +342,35 @@ def parameterised_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def requested_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The answers to a list of report requests, each for a month, an hour or a region, one row per cell."""
+    return requests.answer(spark, tables(spark, source_dir), REQUESTS)
+
+
+# Traffic at the counted sites ---------------------------------------------
+
+
+def _distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = SourcePaths.in_folder(source_dir, "parquet")
+    return traffic.distinct_counts(read_table(spark, paths.counts, schemas.COUNTS_FILE, paths.table_format))
+
+
+def weather_effect_on_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Motor traffic under each weather condition against what the same sites usually carry at the same hour."""
+    t = tables(spark, source_dir, "corrected")
+    return traffic.weather_effect(_distinct_counts(spark, source_dir), t.regions, t.weather)
+
+
+def traffic_growth_same_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly growth of motor traffic per region, where the same sites were counted in both years."""
+    return traffic.growth_at_same_sites(_distinct_counts(spark, source_dir), tables(spark, source_dir).regions)
+
+
+def road_traffic_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily vehicle-kilometres and mean flow of each road per region and year."""
+    return traffic.road_traffic(_distinct_counts(spark, source_dir), tables(spark, source_dir).regions)
+
+
 # Data-quality checks -----------------------------------------------------
 
 

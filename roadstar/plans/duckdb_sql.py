@@ -234,7 +234,7 @@ direction_star_corrected AS (
 """
 
 
-def _cells(column: str, values, names, measure: str) -> str:
+def cells(column: str, values, names, measure: str) -> str:
     return ",\n  ".join(
         f"CAST(coalesce(sum(CASE WHEN {column} = '{v}' THEN {measure} END), 0) AS BIGINT) AS \"{n}\""
         for v, n in zip(values, names)
@@ -250,25 +250,25 @@ def _q(body: str) -> str:
 
 
 def _weather_crosstab(star: str, rows: str, measure: str = "sum_all_vehicles", where: str = "TRUE") -> str:
-    return f"SELECT {rows},\n  {_cells('condition', CONDITIONS, CONDITION_NAMES, measure)}\nFROM {star} WHERE {where} GROUP BY {rows}"
+    return f"SELECT {rows},\n  {cells('condition', CONDITIONS, CONDITION_NAMES, measure)}\nFROM {star} WHERE {where} GROUP BY {rows}"
 
 
 def _road_crosstab(star: str, where: str = "TRUE") -> str:
     return (
-        f"SELECT particular_month, region_name,\n  {_cells('road_category', ROAD_CATEGORIES, ROAD_CATEGORIES, 'sum_hgvs')}"
+        f"SELECT particular_month, region_name,\n  {cells('road_category', ROAD_CATEGORIES, ROAD_CATEGORIES, 'sum_hgvs')}"
         f"\nFROM {star} WHERE {where} GROUP BY particular_month, region_name"
     )
 
 
 def _direction_crosstab(star: str, where: str = "TRUE") -> str:
     return (
-        f"SELECT hour, region_name,\n  {_cells('direction_of_travel', DIRECTIONS, DIRECTION_NAMES, 'sum_all_vehicles')}"
+        f"SELECT hour, region_name,\n  {cells('direction_of_travel', DIRECTIONS, DIRECTION_NAMES, 'sum_all_vehicles')}"
         f"\nFROM {star} WHERE {where} GROUP BY hour, region_name"
     )
 
 
 def _type_crosstab(star: str, rows: str, where: str) -> str:
-    return f"SELECT {rows},\n  {_cells('road_type', ROAD_TYPES, ROAD_TYPES, 'sum_hgvs')}\nFROM {star} WHERE {where} GROUP BY {rows}"
+    return f"SELECT {rows},\n  {cells('road_type', ROAD_TYPES, ROAD_TYPES, 'sum_hgvs')}\nFROM {star} WHERE {where} GROUP BY {rows}"
 
 
 def _series(report: str, columns) -> str:

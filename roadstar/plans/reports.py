@@ -63,21 +63,26 @@ def _time_keys(t: Tables) -> list[str]:
     return ["timestamp_id", "year_month"] if "year_month" in t.fact.columns else ["timestamp_id"]
 
 
-def _times(t: Tables, month: str | None = None, hour: int | None = None) -> DataFrame:
+def _among(column: str, chosen: object) -> Column:
+    """Whether ``column`` is the chosen value, or one of several."""
+    return F.col(column).isin(list(chosen) if isinstance(chosen, (list, tuple)) else [chosen])
+
+
+def _times(t: Tables, month: str | Sequence[str] | None = None, hour: int | Sequence[int] | None = None) -> DataFrame:
     hours = t.time.withColumn("particular_month", month_label("year", "month"))
     if "year_month" in t.fact.columns:
         hours = hours.withColumn("year_month", year_month_label("year", "month"))
     if month is not None:
-        hours = hours.where(F.col("particular_month") == F.lit(month))
+        hours = hours.where(_among("particular_month", month))
     if hour is not None:
-        hours = hours.where(F.col("hour") == F.lit(hour))
+        hours = hours.where(_among("hour", hour))
     return hours
 
 
-def _regions(t: Tables, region: str | None = None) -> DataFrame:
+def _regions(t: Tables, region: str | Sequence[str] | None = None) -> DataFrame:
     regions = t.regions.select("region_auth_id", "region_name")
     if region is not None:
-        regions = regions.where(F.col("region_name") == F.lit(region))
+        regions = regions.where(_among("region_name", region))
     return regions
 
 
@@ -85,8 +90,8 @@ def weather_star(
     t: Tables,
     grain: Sequence[str] = ("particular_month",),
     measures: Sequence[str] = ("sum_all_vehicles",),
-    month: str | None = None,
-    region: str | None = None,
+    month: str | Sequence[str] | None = None,
+    region: str | Sequence[str] | None = None,
     nearest: bool = False,
 ) -> DataFrame:
     """Fact rows with weather, summed per (grain, region_name, condition) input rows.
@@ -115,7 +120,10 @@ def weather_star(
 
 
 def road_star(
-    t: Tables, grain: Sequence[str] = ("particular_month",), month: str | None = None, region: str | None = None
+    t: Tables,
+    grain: Sequence[str] = ("particular_month",),
+    month: str | Sequence[str] | None = None,
+    region: str | Sequence[str] | None = None,
 ) -> DataFrame:
     hours = _times(t, month).select(*_time_keys(t), *grain)
     return (
@@ -125,7 +133,7 @@ def road_star(
     )
 
 
-def direction_star(t: Tables, hour: int | None = None) -> DataFrame:
+def direction_star(t: Tables, hour: int | Sequence[int] | None = None) -> DataFrame:
     hours = _times(t, hour=hour).select(*_time_keys(t), "hour")
     return (
         t.fact.join(_regions(t), "region_auth_id")
@@ -141,7 +149,7 @@ def fact_with_codes(t: Tables) -> DataFrame:
     return named.select(*keys, *FACT_MEASURES)
 
 
-def vehicles_by_weather(t: Tables, month: str | None = None, nearest: bool = False) -> DataFrame:
+def vehicles_by_weather(t: Tables, month: str | Sequence[str] | None = None, nearest: bool = False) -> DataFrame:
     """All vehicles per month and region, one zero-filled column per weather condition."""
     star = weather_star(t, month=month, nearest=nearest)
     return X.crosstab(star, MONTH_KEYS, "condition", CONDITIONS, "sum_all_vehicles", CONDITION_COLUMNS)
@@ -152,7 +160,7 @@ def vehicles_by_weather_long(t: Tables) -> DataFrame:
     return X.long_form(star, MONTH_KEYS, "condition", "sum_all_vehicles", "vehicles")
 
 
-def trucks_by_road_category(t: Tables, month: str | None = None) -> DataFrame:
+def trucks_by_road_category(t: Tables, month: str | Sequence[str] | None = None) -> DataFrame:
     """Trucks per month and region, one zero-filled column per road category."""
     star = road_star(t, month=month)
     return X.crosstab(star, MONTH_KEYS, "road_category", ROAD_CATEGORIES, "sum_hgvs")
@@ -162,7 +170,7 @@ def trucks_by_road_category_long(t: Tables) -> DataFrame:
     return X.long_form(road_star(t), MONTH_KEYS, "road_category", "sum_hgvs", "trucks")
 
 
-def vehicles_by_direction(t: Tables, hour: int | None = None) -> DataFrame:
+def vehicles_by_direction(t: Tables, hour: int | Sequence[int] | None = None) -> DataFrame:
     """All vehicles per hour of day and region, one column per direction code, case kept."""
     star = direction_star(t, hour=hour)
     return X.crosstab(star, HOUR_KEYS, "direction_of_travel", DIRECTIONS, "sum_all_vehicles", DIRECTION_COLUMNS)
@@ -191,16 +199,25 @@ def _period(period: str) -> tuple[list[str], list[Column]]:
     raise ValueError("period is 'month' or 'day'")
 
 
-def motor_trend_by_weather(t: Tables, region: str, period: str = "month") -> DataFrame:
-    """Motor vehicles per period and weather condition for one region."""
+def _trend_rows(region: str | Sequence[str], rows: list[Column]) -> list[str | Column]:
+    """The row keys of a trend: its period, and the region if there are several."""
+    return rows if isinstance(region, str) else ["region_name", *rows]
+
+
+def motor_trend_by_weather(
+    t: Tables, region: str | Sequence[str], period: str = "month", nearest: bool = False
+) -> DataFrame:
+    """Motor vehicles per period and weather condition for one region, or for each of several."""
     grain, rows = _period(period)
-    star = weather_star(t, grain=grain, measures=("sum_all_motor_vehicles",), region=region)
+    rows = _trend_rows(region, rows)
+    star = weather_star(t, grain=grain, measures=("sum_all_motor_vehicles",), region=region, nearest=nearest)
     return X.crosstab(star, rows, "condition", CONDITIONS, "sum_all_motor_vehicles", CONDITION_COLUMNS)
 
 
-def truck_trend_by_road_type(t: Tables, region: str, period: str = "month") -> DataFrame:
-    """Trucks per period and road type for one region."""
+def truck_trend_by_road_type(t: Tables, region: str | Sequence[str], period: str = "month") -> DataFrame:
+    """Trucks per period and road type for one region, or for each of several."""
     grain, rows = _period(period)
+    rows = _trend_rows(region, rows)
     star = road_star(t, grain=grain, region=region)
     return X.crosstab(star, rows, "road_type", ROAD_TYPES, "sum_hgvs")
 

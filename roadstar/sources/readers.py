@@ -9,6 +9,7 @@ different column order are tolerated, while a missing column fails fast.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,13 +112,14 @@ class Sources:
         )
 
 
-def counts_typed(raw: DataFrame) -> DataFrame:
+def counts_typed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type raw counts: authority code, date, hour, hour key, event time, measures.
 
     One output row per input row, repeats kept.  ``timestamp_id`` is the
     unpadded hour key (see :func:`roadstar.functions.parsing.hour_key_id`);
     ``event_time`` is the wall-clock hour, NULL past hour 23.  The delivered
-    ``all_motor_vehicles`` is kept as given.
+    ``all_motor_vehicles`` is kept as given.  Columns of ``raw`` named in
+    ``keep`` follow unchanged.
     """
     date = P.parse_count_date("count_date")
     hour = P.parse_hour("hour")
@@ -130,6 +132,7 @@ def counts_typed(raw: DataFrame) -> DataFrame:
         "road_category",
         "road_type",
         *[P.parse_measure(m).alias(m) for m in schemas.MEASURES],
+        *keep,
     )
     return staged.select(
         "count_point_id",
@@ -142,6 +145,7 @@ def counts_typed(raw: DataFrame) -> DataFrame:
         "road_category",
         "road_type",
         *schemas.MEASURES,
+        *keep,
     )
 
 

@@ -12,7 +12,9 @@ import pytest
 
 from compare import duckdb_rows, first_difference, spark_rows
 from roadstar import jobs
-from roadstar.plans.duckdb_sql import QUERIES
+from roadstar.plans import duckdb_sql, traffic_sql
+
+QUERIES = duckdb_sql.QUERIES | traffic_sql.QUERIES
 
 TABLES = ("traffic_counts", "traffic_authorities", "traffic_regions", "weather_reports")
 
