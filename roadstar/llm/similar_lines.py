@@ -19,6 +19,8 @@ WANTED_BITS = 24
 CHUNK = 1 << 18
 #: Buckets of more lines than this are worked through one by one.
 LARGE_BUCKET = 1024
+#: Earlier lines that a line keeps per bucket; a line that none of them decides meets all others too.
+KEPT = 4
 
 
 def line_id(line: bytes) -> int:
@@ -138,25 +140,29 @@ def _passing(lines: dict[str, np.ndarray], one: np.ndarray, other: np.ndarray |
     return (possible >= need) & (size[one] + size[other] - differing >= 2 * need)
 
 
-def _earliest_in_large(lines: dict[str, np.ndarray], begin: int, end: int, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """As ``_earliest_matches`` for one large bucket: each line in turn takes out all later ones that match it."""
-    left = np.arange(begin + 1, end)
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _earliest_in_large(lines: dict[str, np.ndarray], begin: int, end: int, similarity: float) -> Iterator[Matches]:
+    """As ``_earliest_matches`` for one large bucket: each line in turn meets all later ones that still look for matches."""
+    left, found = np.arange(begin + 1, end), np.zeros(end - begin, np.int64)
     for one in range(begin, end - 1):
         left = left[np.searchsorted(left, one, side="right") :]
         if not len(left):
             return
-        fits = _passing(lines, left, one, similarity)
-        if fits.any():
-            yield left[fits], np.full(fits.sum(), one)
-            left = left[~fits]
+        fits = left[_passing(lines, left, one, similarity)]
+        if len(fits):
+            yield fits, np.full(len(fits), one), found[fits - begin]
+            found[fits - begin] += 1
+            left = left[found[left - begin] <= KEPT]
 
 
-def _earliest_matches(lines: dict[str, np.ndarray], similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(lines, earlier): for each line, the first earlier one in its word's bucket that passes all filters.
+def _earliest_matches(lines: dict[str, np.ndarray], similarity: float) -> Iterator[Matches]:
+    """(lines, earlier, nth): for each line, the first earlier ones in its word's bucket that pass all filters, counted from 0.
 
-    ``lines`` are ordered by word and place.  All small buckets are worked
-    through at once, each line against the one before it, then against the one
-    before that, and so on.
+    The last of ``KEPT + 1`` tells that there may be more.  ``lines`` are ordered by
+    word and place.  All small buckets are worked through at once, each line against
+    the one before it, then against the one before that, and so on.
     """
     edges = np.flatnonzero(np.diff(lines["token"])) + 1
     begins, ends = np.append(0, edges), np.append(edges, len(lines["token"]))
@@ -165,25 +171,28 @@ def _earliest_matches(lines: dict[str, np.ndarray], similarity: float) -> Iterat
         yield from _earliest_in_large(lines, int(begins[n]), int(ends[n]), similarity)
     before = np.arange(len(lines["token"])) - np.repeat(begins, sizes)
     before[np.repeat(sizes > LARGE_BUCKET, sizes)] = 0
-    earliest, back = np.full(len(before), -1), 1
+    # The last matches found, going back, are the earliest ones.
+    last, count, back = np.zeros((KEPT + 1, len(before)), np.int64), np.zeros(len(before), np.int64), 1
     left = np.flatnonzero(before >= back)
     while len(left):
         found = left[_passing(lines, left, left - back, similarity)]
-        earliest[found] = found - back
+        last[count[found] % (KEPT + 1), found] = found - back
+        count[found] += 1
         back += 1
         left = left[before[left] >= back]
-    found = np.flatnonzero(earliest >= 0)
-    yield found, earliest[found]
+    for nth in range(KEPT + 1):
+        found = np.flatnonzero(count > nth)
+        yield found, last[(count[found] - 1 - nth) % (KEPT + 1), found], np.full(len(found), nth)
 
 
 def _candidates(entries: DataFrame, similarity: float) -> DataFrame:
-    """(id, earlier): for each prefix token of a line, the first earlier line that has it too and passes the filters."""
+    """(id, earlier, nth): for each prefix token of a line, the first earlier lines that have it too and pass the filters."""
 
     def matches(table: pa.Table) -> pa.RecordBatch:
         lines = {name: table.column(name).to_numpy() for name in ("token", "id", "size", "place", "low", "high")}
         lines |= {half: lines[half].view(np.uint64) for half in ("low", "high")}
-        later, earlier = (np.concatenate(x) for x in zip(*_earliest_matches(lines, similarity), strict=True))
-        return pa.RecordBatch.from_arrays([pa.array(lines["id"][later]), pa.array(lines["id"][earlier])], ["id", "earlier"])
+        later, earlier, nth = (np.concatenate(x) for x in zip(*_earliest_matches(lines, similarity), strict=True))
+        return pa.RecordBatch.from_arrays([pa.array(lines["id"][later]), pa.array(lines["id"][earlier]), pa.array(nth)], ["id", "earlier", "nth"])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, rows = [], 0
@@ -200,11 +209,11 @@ def _candidates(entries: DataFrame, similarity: float) -> DataFrame:
             yield matches(pa.Table.from_batches(waiting))
 
     dealt = entries.repartition("token").sortWithinPartitions("token", "doc_id", "line")
-    return dealt.select("token", "id", "size", "place", "low", "high").mapInArrow(work, "id long, earlier long").distinct()
+    return dealt.select("token", "id", "size", "place", "low", "high").mapInArrow(work, "id long, earlier long, nth long").distinct()
 
 
-def _similar(pairs: DataFrame, documents: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (id, earlier) whose lines' whole token sets have the similarity."""
+def _tokens_of(pairs: DataFrame, documents: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """(id, tokens): the whole token sets of all lines in ``pairs`` (id, earlier), taken from the texts once more."""
     wanted = pairs.select(F.explode(F.array("id", "earlier")).alias("id")).distinct()
     cells = wanted.select(F.expr(f"shiftrightunsigned(id, {64 - WANTED_BITS + 6})").alias("cell"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(id, {64 - WANTED_BITS}) & 63 as int))").alias("bit"))
     cells = cells.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toPandas()  # at most 2 MB
@@ -229,10 +238,26 @@ def _similar(pairs: DataFrame, documents: DataFrame, rarity: np.ndarray, similar
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(tokens.view(np.int64)))], ["id", "tokens"])
 
     sets = documents.select("text").mapInArrow(work, "id long, tokens array<long>").join(wanted, "id", "left_semi").dropDuplicates(["id"])
-    sets = stored(sets, "line-tokens")
+    return stored(sets, "line-tokens")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(id): the lines of ``pairs`` (id, earlier) whose token sets have the similarity to that of an earlier line."""
     both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("earlier"), F.col("tokens").alias("others")), "earlier")
     common = F.size(F.array_intersect("tokens", "others"))
-    return both.where(common >= similarity * (F.size("tokens") + F.size("others") - common) - 1e-9).select("id", "earlier")
+    return both.where(common >= similarity * (F.size("tokens") + F.size("others") - common) - 1e-9).select("id").distinct()
+
+
+def _earlier_lines(undecided: DataFrame, entries: DataFrame, similarity: float) -> DataFrame:
+    """(id, earlier): every earlier line that shares a prefix token with an undecided one and passes the filters."""
+    one, other = undecided.alias("one"), entries.alias("other")
+    need = f"ceil({similarity / (1 + similarity)!r} * (one.size + other.size) - 1e-9)"
+    passing = F.expr(
+        "one.token = other.token and (other.doc_id < one.doc_id or other.doc_id = one.doc_id and other.line < one.line)"
+        f" and least(one.size - one.place, other.size - other.place) >= {need}"
+        f" and one.size + other.size - bit_count(one.low ^ other.low) - bit_count(one.high ^ other.high) >= 2 * {need}"
+    )
+    return one.join(other, passing).select("one.id", F.col("other.id").alias("earlier")).distinct()
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -242,8 +267,9 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     word of their prefixes; the sizes, the word's positions and a bit signature
     then bound the possible overlap, and whole sets are compared for what is
     left.  A line first meets only the earliest line that passes the filters, so
-    a group of similar lines costs one pair for each, not all pairs.  Lines
-    whose candidates all fail the comparison then meet every earlier one.
+    a group of similar lines costs one pair for each, not all pairs.  Where that
+    fails the comparison, the next few follow, and only lines that have still
+    more candidates meet every earlier one.
     """
     rarity = word_rarity(documents)
     rows = _distinct_lines(documents, rarity, similarity)
@@ -251,22 +277,17 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = stored(rows.groupBy("id").agg(first, F.count("*").alias("n")).select("id", "n", "own.*"), "distinct-lines")
     entries = lines.where("size > 0").select("id", "doc_id", "line", "size", "low", "high", F.posexplode("prefix").alias("place", "token"))
     pairs = stored(_candidates(entries, similarity), "line-candidates")
-    similar = stored(_similar(pairs, documents, rarity, similarity).select("id").distinct(), "similar-lines")
-
-    failed = pairs.select("id").distinct().join(similar, "id", "left_anti")
-    failed = stored(entries.join(failed, "id", "left_semi"), "undecided-lines")
-    words = stored(failed.select("token").distinct(), "undecided-words")
-    one, other = failed.alias("one"), entries.join(words, "token", "left_semi").alias("other")
-    need = f"ceil({similarity / (1 + similarity)!r} * (one.size + other.size) - 1e-9)"
-    later = F.expr(
-        "(other.doc_id < one.doc_id or other.doc_id = one.doc_id and other.line < one.line)"
-        f" and least(one.size - one.place, other.size - other.place) >= {need}"
-        f" and one.size + other.size - bit_count(one.low ^ other.low) - bit_count(one.high ^ other.high) >= 2 * {need}"
-    )
-    more = one.join(other, (F.col("one.token") == F.col("other.token")) & later).select("one.id", F.col("other.id").alias("earlier")).distinct()
-    more = stored(more.join(pairs, ["id", "earlier"], "left_anti"), "more-line-candidates")
-    if not more.isEmpty():
-        similar = similar.unionByName(_similar(more, documents, rarity, similarity).select("id").distinct())
+    sets = _tokens_of(pairs, documents, rarity)
+    similar = stored(_similar(pairs.where("nth = 0").select("id", "earlier").distinct(), sets, similarity), "similar-lines")
+
+    rest = stored(pairs.where("nth > 0").join(similar, "id", "left_anti"), "further-line-candidates")
+    if not rest.isEmpty():
+        similar = similar.unionByName(stored(_similar(rest.select("id", "earlier").distinct(), sets, similarity), "further-similar-lines"))
+    undecided = rest.where(F.col("nth") == KEPT).select("id").distinct().join(similar, "id", "left_anti")
+    undecided = stored(entries.join(undecided, "id", "left_semi"), "undecided-lines")
+    if not undecided.isEmpty():
+        more = stored(_earlier_lines(undecided, entries, similarity).join(rest, ["id", "earlier"], "left_anti"), "more-line-candidates")
+        similar = similar.unionByName(_similar(more, _tokens_of(more, documents, rarity), similarity))
     similar = similar.withColumn("similar", F.lit(True))
     place = [F.when(F.col("similar").isNull(), F.col(name)).alias(name) for name in ("doc_id", "line")]
     found = lines.select("id", "n", "doc_id", "line").join(similar, "id", "left").where("n > 1 or similar")
