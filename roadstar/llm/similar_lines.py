@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -248,9 +249,48 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return both.where(common >= similarity * (F.size("tokens") + F.size("others") - common) - 1e-9).select("id").distinct()
 
 
-def _earlier_lines(undecided: DataFrame, entries: DataFrame, similarity: float) -> DataFrame:
+def _keys(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The place of each (token, size) in the bit table of wanted lines."""
+    return (mix(tokens.astype(np.int64).view(np.uint64) << np.uint64(32) | sizes.astype(np.uint64)) >> np.uint64(64 - WANTED_BITS)).astype(np.int64)
+
+
+def _near_undecided(lines: DataFrame, undecided: DataFrame, similarity: float) -> DataFrame:
+    """``lines`` without the prefix tokens that no undecided line of a size near their own has, apart from some that collide.
+
+    What is wanted fits into a bit table of 2 MB, whatever the corpus; lines without a wanted token stay out of later shuffles.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, sizes = (batch.column(name).to_numpy().astype(np.int64) for name in ("token", "size"))
+            least = np.ceil(similarity * sizes - 1e-9).astype(np.int64)
+            reach = np.floor(sizes / similarity + 1e-9).astype(np.int64) - least + 1
+            near = np.arange(reach.sum()) - np.repeat(np.cumsum(reach) - reach, reach) + np.repeat(least, reach)
+            keys = np.unique(_keys(np.repeat(tokens, reach), near))
+            yield pa.RecordBatch.from_arrays([pa.array(keys >> 6), pa.array(np.int64(1) << (keys & 63))], ["cell", "bit"])
+
+    cells = undecided.select("token", "size").mapInArrow(mark, "cell long, bit long").groupBy("cell").agg(F.bit_or("bit").alias("bits")).toPandas()
+    table = np.zeros(1 << (WANTED_BITS - 6), np.int64)
+    table[cells["cell"]] = cells["bits"]
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column("prefix")
+            owners, tokens = pc.list_parent_indices(prefix).to_numpy(), pc.list_flatten(prefix).to_numpy()
+            keys = _keys(tokens, batch.column("size").to_numpy()[owners])
+            found = np.flatnonzero((table[keys >> 6] >> (keys & 63)) & 1)
+            places = found - np.searchsorted(owners, owners[found])
+            rows = batch.select(["id", "doc_id", "line", "size", "low", "high"]).take(pa.array(owners[found]))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(places.astype(np.int32)), pa.array(tokens[found])], [*rows.schema.names, "place", "token"])
+
+    columns = ["id", "doc_id", "line", "size", "low", "high"]
+    types = ", ".join(f"{x} {lines.schema[x].dataType.simpleString()}" for x in columns)
+    return lines.where("size > 0").select(*columns, "prefix").mapInArrow(wanted, f"{types}, place int, token int")
+
+
+def _earlier_lines(undecided: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """(id, earlier): every earlier line that shares a prefix token with an undecided one and passes the filters."""
-    one, other = undecided.alias("one"), entries.alias("other")
+    one, other = undecided.alias("one"), _near_undecided(lines, undecided, similarity).alias("other")
     need = f"ceil({similarity / (1 + similarity)!r} * (one.size + other.size) - 1e-9)"
     passing = F.expr(
         "one.token = other.token and (other.doc_id < one.doc_id or other.doc_id = one.doc_id and other.line < one.line)"
@@ -286,7 +326,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     undecided = rest.where(F.col("nth") == KEPT).select("id").distinct().join(similar, "id", "left_anti")
     undecided = stored(entries.join(undecided, "id", "left_semi"), "undecided-lines")
     if not undecided.isEmpty():
-        more = stored(_earlier_lines(undecided, entries, similarity).join(rest, ["id", "earlier"], "left_anti"), "more-line-candidates")
+        more = stored(_earlier_lines(undecided, lines, similarity).join(rest, ["id", "earlier"], "left_anti"), "more-line-candidates")
         similar = similar.unionByName(_similar(more, _tokens_of(more, documents, rarity), similarity))
     similar = similar.withColumn("similar", F.lit(True))
     place = [F.when(F.col("similar").isNull(), F.col(name)).alias(name) for name in ("doc_id", "line")]

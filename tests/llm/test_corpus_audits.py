@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadstar.llm import filter_audit, fingerprints, source_divergence
+from roadstar.llm import filter_audit, fingerprints, similar_lines, source_divergence
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
 LABEL = "doc_id long, quality int, toxic int"
@@ -163,6 +163,22 @@ def test_chunks_survive_shifts_and_segments(monkeypatch):
     assert {len(x) for x in map(fingerprints.chunk_set, (b"", b"a", b"a" * 16))} == {0, 1}
 
 
+def test_similar_line_behind_many_near_misses(spark):
+    """A line whose first candidates all fall just short of the similarity still finds the one that reaches it."""
+    r = random.Random(6)
+    words_of = [[f"u{topic}x{n}" for n in range(40)] for topic in range(6)]
+    lines = []
+    for own in words_of:
+        # Each near miss lacks other words of the topic, so near misses are further from each other than from the last line.
+        misses = [sorted(set(own) - set(r.sample(own, 5))) + [f"m{r.random()}" for _ in range(5)] for _ in range(40)]
+        lines += misses + [own[:37] + ["other"], own]
+    rows = [(n, " ".join(r.sample(line, len(line)))) for n, line in enumerate(lines)]
+    found = {x["doc_id"]: x["n_removed"] for x in similar_lines.remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    sets = [set(text.split()) for _, text in rows]
+    expected = {n: int(any(5 * len(a & b) >= 4 * len(a | b) for b in sets[:n])) for n, a in enumerate(sets)}
+    assert found == expected and 6 <= sum(expected.values()) < len(rows) / 2
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], DOCUMENT)
     assert filter_audit.audit_filters(empty, spark.createDataFrame([], LABEL)).count() == 0
