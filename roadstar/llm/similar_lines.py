@@ -186,6 +186,11 @@ def _earliest_matches(lines: dict[str, np.ndarray], similarity: float) -> Iterat
         yield found, last[(count[found] - 1 - nth) % (KEPT + 1), found], np.full(len(found), nth)
 
 
+def _prefix_tokens(lines: DataFrame) -> DataFrame:
+    """A row per prefix token of each line, with its place among the line's tokens."""
+    return lines.where("size > 0").select("id", "doc_id", "line", "size", "low", "high", F.posexplode("prefix").alias("place", "token"))
+
+
 def _candidates(entries: DataFrame, similarity: float) -> DataFrame:
     """(id, earlier, nth): for each prefix token of a line, the first earlier lines that have it too and pass the filters."""
 
@@ -315,8 +320,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     rows = _distinct_lines(documents, rarity, similarity)
     first = F.min(F.struct("doc_id", "line", "size", "low", "high", "prefix")).alias("own")
     lines = stored(rows.groupBy("id").agg(first, F.count("*").alias("n")).select("id", "n", "own.*"), "distinct-lines")
-    entries = lines.where("size > 0").select("id", "doc_id", "line", "size", "low", "high", F.posexplode("prefix").alias("place", "token"))
-    pairs = stored(_candidates(entries, similarity), "line-candidates")
+    pairs = stored(_candidates(_prefix_tokens(lines), similarity), "line-candidates")
     sets = _tokens_of(pairs, documents, rarity)
     similar = stored(_similar(pairs.where("nth = 0").select("id", "earlier").distinct(), sets, similarity), "similar-lines")
 
@@ -324,7 +328,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     if not rest.isEmpty():
         similar = similar.unionByName(stored(_similar(rest.select("id", "earlier").distinct(), sets, similarity), "further-similar-lines"))
     undecided = rest.where(F.col("nth") == KEPT).select("id").distinct().join(similar, "id", "left_anti")
-    undecided = stored(entries.join(undecided, "id", "left_semi"), "undecided-lines")
+    undecided = stored(_prefix_tokens(lines.join(undecided, "id", "left_semi")), "undecided-lines")
     if not undecided.isEmpty():
         more = stored(_earlier_lines(undecided, lines, similarity).join(rest, ["id", "earlier"], "left_anti"), "more-line-candidates")
         similar = similar.unionByName(_similar(more, _tokens_of(more, documents, rarity), similarity))
