@@ -66,8 +66,9 @@ def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-6, dampi
     seeds; distrust follows them backwards from blocked ones, to the hosts that
     link there.  Both are personalised PageRanks with restarts at their seeds,
     in one table that each step joins with the links and sums up, until all
-    scores together change by ``tolerance`` at most.  The scores of a kind add up
-    to 1 or less, and each step shrinks the change to ``damping`` times the last
+    scores together change by ``tolerance`` at most.  Both kinds are measured on
+    one scale, the weight of all seeds, so seeds elsewhere don't tip the balance of a
+    host.  All scores add up to 1 or less, and each step shrinks the change to ``damping`` times the last
     or less, so the default takes at most about 90 steps.
     """
     kinds = (("trust", "src", "dst", "trusted"), ("distrust", "dst", "src", "blocked"))
@@ -81,8 +82,8 @@ def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-6, dampi
         starts.append(seeds.where(F.col(weight) > 0).select(F.lit(kind).alias("kind"), "host", F.col(weight).cast("double").alias("score")))
     step = stored(moves[0].unionByName(moves[1]), "link-shares")
     start = starts[0].unionByName(starts[1])
-    sums = start.groupBy("kind").agg(F.sum("score").alias("sum"))
-    start = stored(start.join(F.broadcast(sums), "kind").select("kind", "host", (F.col("score") / F.col("sum")).alias("score")), "seeds")
+    total = start.agg(F.sum("score")).first()[0] or 1.0
+    start = stored(start.withColumn("score", F.col("score") / total), "seeds")
     rank, change = start, 1.0
     while change > tolerance:
         none = F.lit(0.0)
