@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,26 +20,54 @@ class CachedTokenizer(dict):
     """Token ids, as little-endian 32-bit bytes, of pieces of text between white space.
 
     The tokenizer drops white space and never joins words across it, so a text's
-    ids are those of its pieces in a row.  Frequent pieces are tokenised once.
+    ids are those of its pieces in a row.  Each piece is tokenised once.  The new
+    pieces of a text go through the tokenizer in one call, with a mark between
+    them whose id no other text has.
     """
 
-    def __init__(self, path: str, most_pieces: int = 400_000) -> None:
+    MARK = "\x01"
+
+    def __init__(self, path: str, most_pieces: int = 1_000_000) -> None:
         super().__init__()
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._most_pieces = most_pieces
+        mark = self._ids(self.MARK)
+        self._mark = mark[0] if len(mark) == 1 else None
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
+        return self._ids(piece).tobytes()
+
+    def _learn(self, pieces: list[str]) -> None:
+        ids = self._ids(f" {self.MARK} ".join(pieces))
+        ends = np.append(np.flatnonzero(ids == self._mark), len(ids)) * 4
+        data, start = ids.tobytes(), 0
+        for piece, end in zip(pieces, ends.tolist(), strict=True):
+            self[piece] = data[start:end]
+            start = end + 4
 
     def encode(self, text: str) -> bytes:
         if len(self) > self._most_pieces:
             self.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        pieces = text.replace("\n", " ").split(" ")
+        found = list(map(self.get, pieces))
+        if None in found:
+            new = {piece for piece, ids in zip(pieces, found, strict=True) if ids is None}
+            new = [piece for piece in new if len(piece) <= 64 and self.MARK not in piece] if self._mark is not None else []
+            for at in range(0, len(new), 10_000):
+                self._learn(new[at : at + 10_000])
+            found = map(self.__getitem__, pieces)
+        return b"".join(found)
+
+
+@lru_cache(1)
+def cached_tokenizer(path: str) -> CachedTokenizer:
+    """One tokenizer per Python worker, which keeps its pieces from task to task."""
+    return CachedTokenizer(path)
 
 
 def cuts(length: int, capacity: int, least_cut: int, waste: float) -> list[int]:
@@ -68,7 +97,7 @@ def tokenised_pieces(
     """A row per piece of each document, dealt to its class ``per_bin`` and numbered within task and class."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end, dealt = CachedTokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes(), {}
+        tokenizer, end, dealt = cached_tokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes(), {}
         task = TaskContext.get().partitionId()
         for batch in batches:
             rows, docs = [], []
