@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,9 +21,11 @@ class CachedTokenizer(dict):
     """Token ids, as little-endian 32-bit bytes, of pieces of text between white space.
 
     The tokenizer drops white space and never joins words across it, so a text's
-    ids are those of its pieces in a row.  Each piece is tokenised once.  The new
-    pieces of a text go through the tokenizer in one call, with a mark between
-    them whose id no other text has.
+    ids are those of its pieces in a row.  It also takes a comma or full stop after
+    a letter or digit as a word of its own.  Each piece is tokenised once, without
+    that sign, and in small letters if the tokenizer ignores case.  The new pieces
+    of a text go through the tokenizer in one call, with a mark between them whose
+    id no other text has.
     """
 
     MARK = "\x01"
@@ -35,6 +38,7 @@ class CachedTokenizer(dict):
         self._most_pieces = most_pieces
         mark = self._ids(self.MARK)
         self._mark = mark[0] if len(mark) == 1 else None
+        self._ignores_case = np.array_equal(self._ids(string.ascii_uppercase), self._ids(string.ascii_lowercase))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -42,17 +46,31 @@ class CachedTokenizer(dict):
     def __missing__(self, piece: str) -> bytes:
         return self._ids(piece).tobytes()
 
+    def _core(self, piece: str) -> str:
+        """The part of a piece that has to be tokenised."""
+        if piece[-1:] in (",", ".") and piece[-2:-1].isalnum():
+            piece = piece[:-1]
+        return piece.lower() if self._ignores_case and piece.isascii() else piece
+
     def _learn(self, pieces: list[str]) -> None:
-        ids = self._ids(f" {self.MARK} ".join(pieces))
-        ends = np.append(np.flatnonzero(ids == self._mark), len(ids)) * 4
-        data, start = ids.tobytes(), 0
-        for piece, end in zip(pieces, ends.tolist(), strict=True):
-            self[piece] = data[start:end]
-            start = end + 4
+        cores = {piece: self._core(piece) for piece in pieces}
+        new = [core for core in set(cores.values()) if core not in self]
+        if new:
+            ids = self._ids(f" {self.MARK} ".join(new))
+            ends = np.append(np.flatnonzero(ids == self._mark), len(ids)) * 4
+            data, start = ids.tobytes(), 0
+            for core, end in zip(new, ends.tolist(), strict=True):
+                self[core] = data[start:end]
+                start = end + 4
+        for piece, core in cores.items():
+            if piece not in self:
+                self[piece] = self[core] if len(piece) == len(core) else self[core] + self[piece[-1]]
 
     def encode(self, text: str) -> bytes:
         if len(self) > self._most_pieces:
             self.clear()
+        if self._mark is not None and "," not in self:
+            self.update({sign: self._ids(sign).tobytes() for sign in ",."})
         pieces = text.replace("\n", " ").split(" ")
         found = list(map(self.get, pieces))
         if None in found:
@@ -60,7 +78,7 @@ class CachedTokenizer(dict):
             new = [piece for piece in new if len(piece) <= 64 and self.MARK not in piece] if self._mark is not None else []
             for at in range(0, len(new), 10_000):
                 self._learn(new[at : at + 10_000])
-            found = map(self.__getitem__, pieces)
+            found = [self[piece] if ids is None else ids for piece, ids in zip(pieces, found, strict=True)]
         return b"".join(found)
 
 
