@@ -30,8 +30,8 @@ MARK = "\x01"
 BLOCK = 256
 BINS = 8
 STEPS = 100
-#: From what p-value on a token counts as random, by the binary logarithm of its length, rounded down.  Of words joined
-#: by signs or capitals, under 3 % of those with 20 characters reach it, and almost none of those with 32 or more.
+#: From what p-value on a token counts as random, by the binary logarithm of its length, rounded down.  In a trial with
+#: words joined by signs or capitals, under 3 % of those with 20 characters reached it, and none of those with 40.
 LEAST_P = {4: 0.1}
 LEAST_P_OF_LONG = 0.02
 
