@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstar.llm.components import connected_components
@@ -53,51 +53,73 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(work, f"doc_id {key}, simhash long")
 
 
-def ring_masks(most_bits: int, segments: int) -> list[int]:
-    """The parts of a fingerprint that two fingerprints within ``most_bits`` must share, one of these at least.
+def _segments(count: int) -> list[int]:
+    """The bits of each of ``count`` consecutive segments of a fingerprint, as equal in length as can be."""
+    edges = [BITS * n // count for n in range(count + 1)]
+    return [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:], strict=False)]
 
-    Cut the bits into a ring of ``segments``.  If at most k bits of m segments
-    differ, then from some segment on every chain of l segments has at most
-    l * k / m differing bits.  So the t-th differing segment after such a start
-    can't come before place t * m / k, and the chain of m - 1 segments has at
-    most k - 1 of them.  Each mask leaves out one permitted choice of those, and
-    the ring's last segment; all else is equal.
+
+def _chain(segments: list[int], start: int, length: int) -> int:
+    """The bits of ``length`` consecutive segments on the ring, from segment ``start`` on."""
+    return sum(segments[(start + n) % len(segments)] for n in range(length))
+
+
+def _longest(allowed: int, most_bits: int, segments: int) -> int:
+    """The length of the longest chain that may have no more than ``allowed`` differing bits."""
+    return min(segments, ((allowed + 1) * segments - 1) // most_bits)
+
+
+def chain_keys(most_bits: int, segments: int) -> list[tuple[int, int]]:
+    """(start, bits): what two fingerprints within ``most_bits`` have in common, for one of these at least.
+
+    Cut the bits into a ring of m segments.  If at most k bits differ in all,
+    then from some segment on each chain of l segments has at most l * k / m
+    differing bits.  So the t-th differing bit after that start lies in no
+    chain whose budget is below t.  Each key leaves out one permitted choice of
+    segments for these bits; the others are equal.
     """
-    width, masks = BITS // segments, set()
-    if most_bits == 0:
-        return [(1 << BITS) - 1]
+    parts, keys = _segments(segments), set()
     for start in range(segments):
-        for differing in combinations(range(segments - 1), most_bits - 1):
-            if all((place + 1) * most_bits >= nth * segments for nth, place in enumerate(differing, 1)):
-                mask = (1 << BITS) - 1
-                for place in (*differing, segments - 1):
-                    mask &= ~(((1 << width) - 1) << ((start + place) % segments * width))
-                masks.add(mask)
-    return sorted(masks)
+        for differing in combinations(range(segments - 1), max(0, most_bits - 1)):
+            if all(place >= _longest(nth, most_bits, segments) for nth, place in enumerate(differing)):
+                free = {(start + place) % segments for place in (*differing, segments - 1)} if most_bits else set()
+                keys.add((start if most_bits else 0, sum(part for n, part in enumerate(parts) if n not in free)))
+    return sorted(keys)
 
 
 def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def _differing(a: str, b: str) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+def ring_candidates(hashes: DataFrame, most_bits: int, segments: int = 7) -> DataFrame:
+    """(a, b): the pairs a < b of the distinct ``hashes`` (simhash) with a chain that keeps within all of its budgets.
 
-
-def linked_hashes(hashes: DataFrame, most_bits: int, segments: int = 8) -> DataFrame:
+    They meet on ``chain_keys``, so that few bits are free in each group,
+    however many copies a document has.  The bits that differ along the key's
+    chain are then added up and held against the budget of each length.
+    """
+    if not 0 <= most_bits < segments <= BITS:
+        raise ValueError("there must be more segments than most_bits, and no more than 64")
+    shared = [
+        F.struct(F.xxhash64(F.lit(n), F.col("simhash").bitwiseAND(F.lit(_signed(bits)))).alias("part"), F.lit(start).alias("start"))
+        for n, (start, bits) in enumerate(chain_keys(most_bits, segments))
+    ]
+    keyed = hashes.select("simhash", F.explode(F.array(*shared)).alias("key")).select("simhash", "key.*")
+    pairs = keyed.withColumnRenamed("simhash", "a").join(keyed.withColumnRenamed("simhash", "b"), ["part", "start"]).where("a < b")
+    differing, parts = F.col("a").bitwiseXOR(F.col("b")), _segments(segments)
+    for allowed in range(most_bits):
+        length = _longest(allowed, most_bits, segments)
+        chains = F.array(*(F.lit(_signed(_chain(parts, start, length))) for start in range(segments)))
+        pairs = pairs.where(F.bit_count(differing.bitwiseAND(F.get(chains, F.col("start")))) <= allowed)
+    return pairs.select("a", "b")
+
+
+def linked_hashes(hashes: DataFrame, most_bits: int) -> DataFrame:
     """(a, b): the pairs a < b of the distinct ``hashes`` (simhash) that differ in at most ``most_bits`` bits.
 
-    Candidates share one of ``ring_masks``, so that at most two segments are
-    free in each group, however many copies a document has; the full Hamming
-    distance then decides.  A pair may come several times.
+    A pair may come several times.
     """
-    if not 0 <= most_bits < segments or BITS % segments:
-        raise ValueError("segments must divide 64 and be more than most_bits")
-    masks = ring_masks(most_bits, segments)
-    shared = [F.xxhash64(F.lit(n), F.col("simhash").bitwiseAND(F.lit(_signed(mask)))) for n, mask in enumerate(masks)]
-    keyed = hashes.select("simhash", F.explode(F.array(*shared)).alias("part"))
-    a, b = keyed.withColumnRenamed("simhash", "a"), keyed.withColumnRenamed("simhash", "b")
-    return a.join(b, "part").where((F.col("a") < F.col("b")) & (_differing("a", "b") <= most_bits)).select("a", "b")
+    return ring_candidates(hashes, most_bits).where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits)
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, most_bits: int = 2) -> DataFrame:
