@@ -38,9 +38,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest doc_id; one without an id only if none has any."""
     keyed = _keyed(docs)
-    groups = simhash.near_duplicates(keyed)
-    first = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "first-of-group")
-    return keyed.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
+    groups = stored(simhash.near_duplicates(keyed), "near-copies")
+    kept = keyed.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-rows")
+    # whole texts are grouped only where a row comes several times
+    single = kept.join(repeated, "doc_id", "left_anti")
+    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
