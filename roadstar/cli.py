@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--warehouse", required=True, help="warehouse root folder")
     refresh.add_argument("--format", default="parquet", help="table format of the warehouse")
     refresh.add_argument("--corrected", action="store_true", help="match roads by type and weather by nearest time")
+    refresh.add_argument("--repair", action="store_true", help="repair lost codes and measures of the counts first")
     for name, what in (("ingest-counts", "count files"), ("ingest-weather", "weather text files")):
         ingest = commands.add_parser(name, help=f"append new {what} from a landing folder to a table")
         ingest.add_argument("--landing", required=True)
@@ -113,11 +114,12 @@ def main(argv: list[str] | None = None) -> None:
         )
         build_warehouse(
             spark,
-            Sources.read(spark, paths),
+            Sources.read(spark, paths, every_column=args.repair),
             warehouse,
             road_match="category_type" if args.corrected else "category",
             weather_match="nearest" if args.corrected else "end_hour",
             partition_fact=True,
+            repair=args.repair,
         ).show()
     else:
         tables = warehouse.tables(spark)

@@ -21,7 +21,7 @@ from roadstar import schemas
 from roadstar.plans import diagnostics as Q
 from roadstar.plans import dimensions as D
 from roadstar.plans import reports as R
-from roadstar.plans import requests, traffic
+from roadstar.plans import requests, sites, traffic
 from roadstar.plans.facts import fact_traffic as build_fact
 from roadstar.plans.warehouse import Refresh, Tables, Warehouse
 from roadstar.sources.readers import (
@@ -48,11 +48,12 @@ REQUESTS = (
 
 RAW_TABLES = ("traffic_counts", "traffic_authorities", "traffic_regions", "weather_reports")
 
-# Warehouse variants: (road match, weather match, fact stored in year_month folders).
+# Warehouse variants: (road match, weather match, fact stored in year_month folders, counts repaired first).
 # Month folders let month slices prune the fact at run time.
 VARIANTS = {
-    "standard": ("category", "end_hour", True),
-    "corrected": ("category_type", "nearest", True),
+    "standard": ("category", "end_hour", True, False),
+    "corrected": ("category_type", "nearest", True, False),
+    "repaired": ("category_type", "nearest", True, True),
 }
 
 _REFRESHES: dict[tuple[str, str, str], Refresh] = {}
@@ -67,8 +68,8 @@ def scratch_root(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/roadstar"
 
 
-def sources(spark: SparkSession, source_dir: str) -> Sources:
-    return Sources.read(spark, SourcePaths.in_folder(source_dir, "parquet"))
+def sources(spark: SparkSession, source_dir: str, every_column: bool = False) -> Sources:
+    return Sources.read(spark, SourcePaths.in_folder(source_dir, "parquet"), every_column)
 
 
 def _inputs_version(spark: SparkSession, source_dir: str) -> str:
@@ -81,10 +82,10 @@ def _inputs_version(spark: SparkSession, source_dir: str) -> str:
 
 
 def _new_refresh(spark: SparkSession, source_dir: str, version: str, variant: str, shared: Refresh | None = None) -> Refresh:
-    road_match, weather_match, by_month = VARIANTS[variant]
+    road_match, weather_match, by_month, repair = VARIANTS[variant]
     root = f"{scratch_root(spark)}/{uuid.uuid5(uuid.NAMESPACE_URL, version).hex[:12]}/{variant}"
     stored = Warehouse(root, nearest_weather=weather_match == "nearest", fact_by_month=by_month)
-    return Refresh(spark, sources(spark, source_dir), stored, road_match, shared)
+    return Refresh(spark, sources(spark, source_dir, repair), stored, road_match, shared, repair)
 
 
 def refresh(spark: SparkSession, source_dir: str, variant: str = "standard") -> DataFrame:
@@ -371,6 +372,17 @@ def road_traffic_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return traffic.road_traffic(_distinct_counts(spark, source_dir), tables(spark, source_dir).regions)
 
 
+def dim_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Site dimension as stored: the road, link length, authority and span of dates of each count point."""
+    return tables(spark, source_dir, "repaired").sites
+
+
+def counts_repaired(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered counts with lost codes taken from their sites and lost measures worked out from their sums."""
+    t = tables(spark, source_dir, "repaired")
+    return sites.counts_repaired(sources(spark, source_dir, every_column=True).counts, t.regions, t.sites)
+
+
 # Data-quality checks -----------------------------------------------------
 
 

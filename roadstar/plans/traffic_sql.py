@@ -6,6 +6,7 @@ from roadstar.plans.duckdb_sql import (
     CONDITION_NAMES,
     CONDITIONS,
     CTES,
+    MEASURES,
     DIRECTION_NAMES,
     ROAD_CATEGORIES,
     ROAD_TYPES,
@@ -78,7 +79,73 @@ REQUESTED_REPORTS = CTES + " UNION ALL ".join(
     ]
 )
 
+AXLES = (
+    "hgvs_2_rigid_axle",
+    "hgvs_3_rigid_axle",
+    "hgvs_4_or_more_rigid_axle",
+    "hgvs_3_or_4_articulated_axle",
+    "hgvs_5_articulated_axle",
+    "hgvs_6_articulated_axle",
+)
+MOTORS = MEASURES[1:6]
+INTEGER = "CASE WHEN regexp_full_match(trim({0}), '[+-]?[0-9]+') THEN TRY_CAST(trim({0}) AS BIGINT) END AS {0}"
+SITE_VALUES = ("road_name", "road_category", "road_type", "link_length_km", "code")
+
+
+def _most_frequent(name: str) -> str:
+    return f"""{name}_of_site AS (
+  SELECT count_point_id, {name} FROM sited WHERE {name} IS NOT NULL GROUP BY count_point_id, {name}
+  QUALIFY row_number() OVER (PARTITION BY count_point_id ORDER BY count(*) DESC, {name}) = 1
+)"""
+
+
+SITE_CTES = f"""{CTES.replace("SELECT count_point_id,", f"SELECT road_name, trim(link_length_km) AS km, {', '.join(map(INTEGER.format, AXLES))}, count_point_id,", 1)},
+sited AS (
+  SELECT *, CASE WHEN regexp_full_match(km, '[0-9]+([.][0-9]+)?') AND TRY_CAST(km AS DOUBLE) > 0 THEN TRY_CAST(km AS DOUBLE) END AS link_length_km,
+    CASE WHEN local_authority_ons_code IN (SELECT local_authority_ons_code FROM dim_regions WHERE local_authority_ons_code IS NOT NULL)
+      THEN local_authority_ons_code END AS code
+  FROM counts_typed
+), {", ".join(map(_most_frequent, SITE_VALUES))},
+dim_sites AS (
+  SELECT count_point_id, road_name, road_category, road_type, link_length_km, code AS local_authority_ons_code, first_date, last_date
+  FROM (SELECT count_point_id, min(count_date) AS first_date, max(count_date) AS last_date FROM counts_typed GROUP BY count_point_id)
+  {" ".join(f"LEFT JOIN {name}_of_site USING (count_point_id)" for name in SITE_VALUES)}
+)"""
+
+DIM_SITES = f"{SITE_CTES} SELECT * FROM dim_sites"
+
+
+def _mended(source: str, total: str, parts) -> str:
+    """Rows of ``source`` where the one lost number of a sum has the value that makes it hold."""
+    lost = {name: f"({name} IS NULL OR coalesce({name} > {total}, false))" for name in parts} | {total: f"({total} IS NULL)"}
+    number = " + ".join(f"CAST({x} AS INTEGER)" for x in lost.values())
+
+    def value(name: str) -> str:
+        others = " + ".join(f"CAST({part} AS HUGEINT)" for part in parts if part != name)
+        wanted = others if name == total else f"CAST({total} AS HUGEINT) - ({others})"
+        return f"CASE WHEN {number} = 1 AND {lost[name]} AND {wanted} BETWEEN 0 AND 9223372036854775807 THEN CAST({wanted} AS BIGINT) ELSE {name} END AS {name}"
+
+    return f"SELECT * REPLACE ({', '.join(map(value, lost))}) FROM {source}"
+
+
+_CHANGING = sorted(("local_authority_ons_code", "road_category", "road_type", *AXLES, *MOTORS, "all_motor_vehicles"))
+COUNTS_REPAIRED = f"""{SITE_CTES},
+completed AS (
+  SELECT c.* REPLACE (
+      coalesce(c.code, s.local_authority_ons_code, c.local_authority_ons_code) AS local_authority_ons_code,
+      coalesce(c.road_category, s.road_category) AS road_category, coalesce(c.road_type, s.road_type) AS road_type),
+    {", ".join(f"c.{name} AS typed_{name}" for name in _CHANGING)}
+  FROM sited c JOIN dim_sites s ON c.count_point_id = s.count_point_id
+), trucks AS ({_mended("completed", "all_hgvs", AXLES)}), motors AS ({_mended("trucks", "all_motor_vehicles", MOTORS)}),
+mended AS ({_mended("motors", "all_hgvs", AXLES)})
+SELECT count_point_id, local_authority_ons_code, count_date, hour, timestamp_id, event_time, direction_of_travel, road_category, road_type,
+  {", ".join((*MEASURES[:5], *AXLES, *MEASURES[5:]))},
+  list_filter([{", ".join(f"CASE WHEN {name} IS DISTINCT FROM typed_{name} THEN '{name}' END" for name in _CHANGING)}], lambda x: x IS NOT NULL) AS repaired
+FROM mended"""
+
 QUERIES = {
+    "dim_sites": DIM_SITES,
+    "counts_repaired": COUNTS_REPAIRED,
     "requested_reports": REQUESTED_REPORTS,
     "weather_effect_on_traffic": WEATHER_EFFECT,
     "traffic_growth_same_sites": GROWTH_AT_SAME_SITES,

@@ -25,6 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from roadstar import schemas
 from roadstar.plans import dimensions as D
+from roadstar.plans import sites as S
 from roadstar.plans.facts import clustered_by_month, fact_traffic, with_year_month
 from roadstar.sources.readers import Sources, counts_typed, weather_observations
 
@@ -33,6 +34,8 @@ TABLES = ("dim_regions", "dim_weather", "dim_road", "dim_directions", "dim_time"
 # columnar tables instead of parsing the raw text again.
 STAGED_COUNTS = "counts_typed"
 STAGED_OBSERVATIONS = "weather_observations"
+# The counted sites; only a refresh that repairs counts has them.
+SITES = "dim_sites"
 # What became of every delivered count, per load of deliveries.
 ACCOUNTS = "accounts"
 
@@ -98,6 +101,7 @@ class Warehouse:
             "fact": schemas.FACT_BY_MONTH if self.fact_by_month else schemas.FACT,
             STAGED_COUNTS: schemas.COUNTS_TYPED,
             STAGED_OBSERVATIONS: schemas.WEATHER_OBSERVATIONS,
+            SITES: schemas.DIM_SITES,
             ACCOUNTS: schemas.ACCOUNTS,
         }[table]
 
@@ -189,6 +193,10 @@ class Tables:
     def fact(self) -> DataFrame:
         return self._open("fact")
 
+    @cached_property
+    def sites(self) -> DataFrame:
+        return self._open(SITES)
+
     @cached_property
     def typed_counts(self) -> DataFrame:
         """The typed counts that the warehouse was built from."""
@@ -208,6 +216,9 @@ class Refresh:
     stored, which cuts the lineage back to the raw text: a lost executor recomputes
     from stored files.  ``shared`` is another refresh of the same inputs; tables
     that don't depend on the matching are taken from there.
+
+    With ``repair``, a dimension of the counted sites is built first, and all else
+    from the counts as repaired from it; ``sources`` must hold every column then.
     """
 
     def __init__(
@@ -217,16 +228,18 @@ class Refresh:
         warehouse: Warehouse,
         road_match: str = "category",
         shared: Refresh | None = None,
+        repair: bool = False,
     ) -> None:
         self._spark, self._sources, self.warehouse = spark, sources, warehouse
-        self._road_match, self._shared = road_match, shared
+        self._road_match, self._shared, self._repair = road_match, shared, repair
         self.load = uuid.uuid4().hex
-        self._locks = {table: threading.Lock() for table in (*TABLES, STAGED_COUNTS, STAGED_OBSERVATIONS)}
+        self._locks = {table: threading.Lock() for table in (*TABLES, STAGED_COUNTS, STAGED_OBSERVATIONS, *[SITES] * repair)}
         self._written: set[str] = set()
 
     def table(self, name: str) -> DataFrame:
         """The stored ``name``, written first if this is the first call for it."""
-        if self._shared and name not in ("dim_weather", "fact"):
+        alike = name in ("dim_regions", STAGED_OBSERVATIONS) if self._repair else name not in ("dim_weather", "fact")
+        if self._shared and alike:
             return self._shared.table(name)
         with self._locks[name]:
             if name not in self._written:
@@ -236,7 +249,11 @@ class Refresh:
 
     def _content(self, t: Tables, name: str) -> DataFrame:
         nearest = self.warehouse.nearest_weather
+        if name == SITES:
+            return S.dim_sites(self._sources.counts, t.regions)
         if name == STAGED_COUNTS:
+            if self._repair:
+                return S.counts_repaired(self._sources.counts, t.regions, t.sites).select(*schemas.COUNTS_TYPED.names)
             return counts_typed(self._sources.counts)
         if name == STAGED_OBSERVATIONS:
             return weather_observations(self._sources.weather)
@@ -273,17 +290,19 @@ def build_warehouse(
     road_match: str = "category",
     weather_match: str = "end_hour",
     partition_fact: bool = False,
+    repair: bool = False,
 ) -> DataFrame:
     """Refresh all six tables from the raw inputs; return (table_name, rows) as stored.
 
     With ``weather_match="nearest"`` the stored weather dimension is the
     reduced one (one row per weather id and authority), so reports joined
     on the id never multiply a count.  With ``partition_fact`` the fact is
-    stored in ``year_month`` folders, so month slices read only their month.
+    stored in ``year_month`` folders, so month slices read only their month.  With ``repair`` the counts are
+    repaired first (see :mod:`roadstar.plans.sites`).
     """
     if (weather_match == "nearest") != warehouse.nearest_weather or partition_fact != warehouse.fact_by_month:
         raise ValueError("the warehouse's nearest_weather and fact_by_month must match the build options")
-    return Refresh(spark, sources, warehouse, road_match).publish()
+    return Refresh(spark, sources, warehouse, road_match, repair=repair).publish()
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -36,6 +37,16 @@ MEASURES = (
 # The five motor classes whose sum should equal all_motor_vehicles.
 MOTOR_CLASSES = ("two_wheeled_motor_vehicles", "cars_and_taxis", "buses_and_coaches", "lgvs", "all_hgvs")
 
+# The six classes of trucks by axles whose sum should equal all_hgvs.
+AXLE_CLASSES = (
+    "hgvs_2_rigid_axle",
+    "hgvs_3_rigid_axle",
+    "hgvs_4_or_more_rigid_axle",
+    "hgvs_3_or_4_articulated_axle",
+    "hgvs_5_articulated_axle",
+    "hgvs_6_articulated_axle",
+)
+
 # Columns of the counts extract that the warehouse reads.  The authority
 # column keeps the misspelling of the delivered header.
 COUNTS_COLUMNS = (
@@ -67,12 +78,7 @@ COUNTS_FILE = _text(
     "cars_and_taxis",
     "buses_and_coaches",
     "lgvs",
-    "hgvs_2_rigid_axle",
-    "hgvs_3_rigid_axle",
-    "hgvs_4_or_more_rigid_axle",
-    "hgvs_3_or_4_articulated_axle",
-    "hgvs_5_articulated_axle",
-    "hgvs_6_articulated_axle",
+    *AXLE_CLASSES,
     "all_hgvs",
     "all_motor_vehicles",
 )
@@ -157,6 +163,19 @@ DIM_TIME = StructType(
     ]
 )
 
+DIM_SITES = StructType(
+    [
+        StructField("count_point_id", StringType()),
+        StructField("road_name", StringType()),
+        StructField("road_category", StringType()),
+        StructField("road_type", StringType()),
+        StructField("link_length_km", DoubleType()),
+        StructField("local_authority_ons_code", StringType()),
+        StructField("first_date", DateType()),
+        StructField("last_date", DateType()),
+    ]
+)
+
 FACT_KEYS = ("region_auth_id", "road_id", "weather_id", "direction_id", "timestamp_id")
 
 FACT_MEASURES = (
@@ -203,6 +222,7 @@ REFRESH_RESULT = StructType([StructField("table_name", StringType()), StructFiel
 __all__ = [
     "ACCOUNTS",
     "AUTHORITIES_RAW",
+    "AXLE_CLASSES",
     "COUNTS_COLUMNS",
     "COUNTS_FILE",
     "COUNTS_RAW",
@@ -210,6 +230,7 @@ __all__ = [
     "DIM_DIRECTIONS",
     "DIM_REGIONS",
     "DIM_ROAD",
+    "DIM_SITES",
     "DIM_TIME",
     "DIM_WEATHER",
     "DIM_WEATHER_NEAREST",

@@ -47,8 +47,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "c
     return select_declared(df, schema)
 
 
-def read_counts(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    return read_table(spark, path, schemas.COUNTS_RAW, fmt)
+def read_counts(spark: SparkSession, path: str, fmt: str = "csv", every_column: bool = False) -> DataFrame:
+    return read_table(spark, path, schemas.COUNTS_FILE if every_column else schemas.COUNTS_RAW, fmt)
 
 
 def read_authorities(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
@@ -103,9 +103,10 @@ class Sources:
     weather: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, paths: SourcePaths) -> Sources:
+    def read(cls, spark: SparkSession, paths: SourcePaths, every_column: bool = False) -> Sources:
+        """The inputs; the counts with ``every_column`` of a full extract, or with those that a plain refresh reads."""
         return cls(
-            counts=read_counts(spark, paths.counts, paths.table_format),
+            counts=read_counts(spark, paths.counts, paths.table_format, every_column),
             authorities=read_authorities(spark, paths.authorities, paths.table_format),
             regions=read_regions(spark, paths.regions, paths.table_format),
             weather=read_weather_lines(spark, paths.weather, paths.weather_format),
