@@ -55,12 +55,16 @@ def counts_duplicate_rows(raw: DataFrame) -> DataFrame:
     """Raw rows delivered more than once (all columns equal, NULL equal to NULL).
 
     Only a 64-bit hash of each row is shuffled to find hashes seen more than
-    once; the few candidate rows are then grouped on every column, so hash
-    collisions cannot produce a wrong answer.
+    once.  These set bits in a map of fixed size, at most a million words of 64
+    bits, which every task gets; rows whose bit is not set never leave their task.
+    The few others are grouped on every column, so neither hash collisions nor
+    shared bits can produce a wrong answer.
     """
     hashed = raw.withColumn("_h", F.xxhash64(*[F.col(c) for c in raw.columns]))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    word, bit = F.shiftrightunsigned("_h", 44), F.col("_h").bitwiseAND(F.lit(63)).cast("int")
+    words = repeated.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits"))
+    candidates = hashed.join(F.broadcast(words), word == F.col("_word")).where(F.getbit("_bits", bit) == 1)
     return candidates.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 

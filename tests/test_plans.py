@@ -45,3 +45,18 @@ def test_month_slice_prunes_fact_folders_at_run_time(spark, data_dir):
     df = jobs.trucks_by_road_category_month(spark, os.path.join(data_dir, "sf0.001"))
     df.collect()
     assert "dynamicpruningexpression(year_month" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_repeated_rows_leave_their_task(spark, capsys):
+    """However large the repeated hashes, whole rows are not shuffled to find them."""
+    from roadstar.plans.diagnostics import counts_duplicate_rows
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repeated = counts_duplicate_rows(spark.createDataFrame([(n % 90, None) for n in range(100)], "a int, b string"))
+        repeated.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted(map(tuple, repeated.collect())) == [(n, None, 2) for n in range(10)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
