@@ -75,3 +75,10 @@ def test_fact_with_sums_beyond_64_bits(spark):
     directions = spark.createDataFrame([("N", 1)], schemas.DIM_DIRECTIONS)
     fact = facts.fact_traffic(counts, regions, roads, spark.createDataFrame([], schemas.DIM_WEATHER), directions)
     assert [tuple(x)[5:] for x in fact.collect()] == [(LARGEST,) * 8]
+
+
+def test_counts_are_dealt_out_before_they_are_summed(spark, capsys):
+    """Sums begun before the shuffle would hold nearly every count of a large file in one task's memory."""
+    facts.accepted_count_groups(spark.createDataFrame([], schemas.COUNTS_TYPED), by_road_type=True).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
