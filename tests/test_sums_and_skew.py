@@ -82,3 +82,11 @@ def test_counts_are_dealt_out_before_they_are_summed(spark, capsys):
     facts.accepted_count_groups(spark.createDataFrame([], schemas.COUNTS_TYPED), by_road_type=True).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_only_counts_of_hours_with_span_ends_meet_the_spans(spark):
+    hours = [dt.datetime(2006, 4, 2), dt.datetime(2006, 4, 2, 9), dt.datetime(2006, 4, 3), None]
+    counts = spark.createDataFrame([(n, at) for n, at in enumerate(hours)], "n int, event_time timestamp_ntz")
+    weather = spark.createDataFrame([(dt.datetime(2006, 4, 2),), (dt.datetime(2006, 4, 2, 0, 30),), (None,)], "to_date timestamp_ntz")
+    ending, others = facts._by_span_ends(counts, weather)
+    assert [x["n"] for x in ending.collect()] == [0] and sorted(x["n"] for x in others.collect()) == [1, 2, 3]
