@@ -26,7 +26,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from roadstar import schemas
 from roadstar.plans import dimensions as D
 from roadstar.plans import sites as S
-from roadstar.plans.facts import clustered_by_month, fact_traffic, with_year_month
+from roadstar.plans.facts import clustered_by_month, fact_traffic, merged_sums, with_year_month
 from roadstar.sources.readers import Sources, counts_typed, weather_observations
 
 TABLES = ("dim_regions", "dim_weather", "dim_road", "dim_directions", "dim_time", "fact")
@@ -51,7 +51,8 @@ class Snapshot:
     """Which loads hold the current rows of each table.
 
     ``loads`` maps (table, part) to loads whose rows add up; the part is a month of
-    a fact in month folders, else empty.  ``applied`` maps each stream that feeds
+    a fact in month folders, else empty.  The loads of a month may share keys, whose
+    sums a reader adds; a single load holds each key once.  ``applied`` maps each stream that feeds
     the warehouse to its last batch in this snapshot.
     """
 
@@ -135,6 +136,10 @@ class Warehouse:
             # A condition on folder columns alone, so months of other loads are never opened.
             current = ((F.col("load") == load) & F.col("year_month").isin(months) for load, months in parts.items())
             df = df.where(reduce(lambda a, b: a | b, current))
+            several = [part for (name, part), loads in snapshot.loads.items() if name == table and len(loads) > 1]
+            if several:
+                merged = F.col("year_month").isin(several)
+                df = df.where(~merged).drop("load").unionByName(merged_sums(df.where(merged)))
         return df.drop("load")
 
     def snapshot(self, spark: SparkSession) -> Snapshot:

@@ -1,11 +1,12 @@
 """Extend a stored warehouse by deliveries of counts, without a full refresh.
 
 A delivery may bring hours, roads and directions that the warehouse lacks.  Its
-dimensions then grow by those rows, and known rows keep their ids.  Only the months
-that a delivery touches are rewritten.  Where counts match roads by category alone,
-a new road type of a known category also takes part in all earlier counts of that
-category: their fact rows are repeated for the new road, in files added to their
-months.
+dimensions then grow by those rows, and known rows keep their ids.  The fact grows by
+the delivery's own sums, in files added to their months, and readers add up what
+shares a key; so a delivery costs as much as it brings, however much is stored.  A
+month of many such loads is rewritten as one.  Where counts match roads by category
+alone, a new road type of a known category also takes part in all earlier counts of
+that category: their fact rows are repeated for the new road.
 
 Everything a delivery changes is written into loads of its own and then published
 as one snapshot, which also names the stream's batch.  So dimensions and fact always
@@ -29,12 +30,14 @@ from roadstar.functions.parsing import year_month_label
 from roadstar.operators.numbering import number_in_order
 from roadstar.plans.diagnostics import rejection_reason
 from roadstar.plans.dimensions import dim_time
-from roadstar.plans.facts import clustered_by_month, fact_traffic, with_year_month
+from roadstar.plans.facts import clustered_by_month, fact_traffic, merged_sums, with_year_month
 from roadstar.plans.warehouse import ACCOUNTS, STAGED_COUNTS, Snapshot, Tables, Warehouse
 from roadstar.sources.readers import counts_typed
-from roadstar.streaming.fact_stream import merge_sums
 from roadstar.streaming.ingest import count_files_stream
 
+# A month of the fact in this many loads is merged into one by the next delivery.
+MERGE_LOADS = 16
+
 
 def account_counts(counts: DataFrame, regions: DataFrame) -> DataFrame:
     """What becomes of typed counts: rows per month and reason, the reason NULL for those that the fact holds.
@@ -104,20 +107,17 @@ class Delivery:
         nearest = self._warehouse.nearest_weather
         matches = ("category_type", "nearest") if nearest else ("category", "end_hour")
         all_roads, all_directions = old.road.unionByName(roads), old.directions.unionByName(directions)
-        increment = with_year_month(fact_traffic(counts, old.regions, all_roads, old.weather, all_directions, *matches)).persist()
-        touched = [row[0] for row in increment.select("year_month").distinct().collect()]
-        earlier = old.fact.where(F.col("year_month").isin(touched))
-        changed, added = earlier, None
+        rows = with_year_month(fact_traffic(counts, old.regions, all_roads, old.weather, all_directions, *matches))
         if not nearest and not roads.isEmpty():
-            repeated = rows_of_new_roads(old.fact, old.road, roads)
-            changed = earlier.unionByName(repeated.where(F.col("year_month").isin(touched)))
-            added = repeated.where(~F.col("year_month").isin(touched))
-        fact = merge_sums(changed, increment)
-        written = self._add(clustered_by_month(fact if added is None else fact.unionByName(added)), "fact")
-        increment.unpersist()
+            rows = rows.unionByName(rows_of_new_roads(old.fact, old.road, roads))
+        full = [month for (table, month), loads in self._loads.items() if table == "fact" and len(loads) >= MERGE_LOADS]
+        if full:
+            in_full = F.col("year_month").isin(full)
+            rows = rows.where(~in_full).unionByName(merged_sums(rows.where(in_full).unionByName(old.fact.where(in_full))))
+        written = self._add(clustered_by_month(rows), "fact")
         for (month,) in written.select("year_month").distinct().collect():
-            others = () if month in touched else self._loads.get(("fact", month), ())
-            self._loads["fact", month] = (*others, self._load)
+            earlier = () if month in full else self._loads.get(("fact", month), ())
+            self._loads["fact", month] = (*earlier, self._load)
         return self._loads
 
 

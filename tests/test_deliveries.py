@@ -142,3 +142,19 @@ def test_a_dimension_is_built_from_its_own_inputs_alone(spark, scratch):
     assert os.listdir(f"{scratch}/wh") == ["dim_regions"]
     assert refresh.table("dim_road").count() == 3
     assert sorted(os.listdir(f"{scratch}/wh")) == ["counts_typed", "dim_regions", "dim_road"]
+
+
+def test_a_delivery_adds_its_own_rows_and_full_months_are_merged(spark, scratch, monkeypatch):
+    warehouse = refreshed(spark, f"{scratch}/grown", FIRST)
+    first = warehouse.snapshot(spark).loads["fact", "2006-04"]
+    late = [count("2006-04-03", "8", "E", "PA", "Major", "2")]
+    monkeypatch.setattr(deliveries, "MERGE_LOADS", 3)
+    for number, loads in enumerate((2, 3, 1, 2)):
+        deliveries.apply_delivery(spark, spark.createDataFrame(late, schemas.COUNTS_RAW), number, warehouse, "stream")
+        current = warehouse.snapshot(spark).loads["fact", "2006-04"]
+        assert len(current) == loads and (loads == 1 or number > 1 or set(first) < set(current))
+        if number == 0:
+            (new,) = set(current) - set(first)
+            assert warehouse.read_loads(spark, "fact", [new]).select("timestamp_id").distinct().collect() == [(200604038,)]
+        expected = refreshed(spark, f"{scratch}/whole{number}", FIRST + late * (number + 1))
+        assert fact_rows(spark, warehouse) == fact_rows(spark, expected)
