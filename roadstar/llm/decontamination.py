@@ -140,6 +140,21 @@ def _verified(words: Column, window: int, slop: int) -> Column:
     return F.filter(hits, lambda hit: hit["near"] | (F.size(hit["places"]) > 0))
 
 
+def looked_up(documents: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``documents`` (doc_id, text) in two parts: those that may be in ``found`` (found_in), a few others among them, and the rest.
+
+    The ids of ``found`` set bits in a map of at most 2**18 words, which every task
+    gets, so the rest is told apart without a shuffle of its texts.
+    """
+    hashed = lambda name: (F.shiftrightunsigned(F.xxhash64(name), 46), F.xxhash64(name).bitwiseAND(F.lit(63)).cast("int"))
+    word, bit = hashed("found_in")
+    bits = found.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    word, bit = hashed("doc_id")
+    marked = documents.join(F.broadcast(bits), word == F.col("word"), "left")
+    known = F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))
+    return marked.where(known).select("doc_id", "text"), marked.where(~known).select("doc_id", "text")
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 3) -> DataFrame:
     """What each row of ``documents`` (doc_id, text) shares with ``benchmark`` (item_id, text).
 
@@ -158,7 +173,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     Term frequencies are counted first, so that the index holds postings of only
     the terms that some window is looked up by.  It gives the alignments at which
     the two rarest terms of a window are in place; the words themselves then
-    decide, within the document's row.
+    decide, within the document's row.  Only texts with such an alignment are
+    shuffled to meet it.
     """
     items = benchmark_items(benchmark)
     terms = stored(items.select(F.explode("words").alias("word")).select(term_of(F.col("word")).alias("term")).distinct(), "terms")
@@ -169,11 +185,15 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     found = found.groupBy("doc_id").agg(F.collect_list(F.struct("starts", "words", "item_ids")).alias("matches"))
     found = stored(found, "alignments").withColumnRenamed("doc_id", "found_in")
 
-    rows = documents.select("doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
+    met, others = looked_up(documents.select("doc_id", "text"), found)
+    met = met.join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left").select("doc_id", "text", "matches")
     edges = lambda raw: (raw[0] == "").cast("int") + ((F.size(raw) > 1) & (F.element_at(raw, -1) == "")).cast("int")
     n_words = once(split_words(F.col("text")), lambda raw: F.size(raw) - edges(raw))
     hits = F.when(F.col("matches").isNotNull(), once(split_words(ascii_lower(F.col("text"))), lambda words: _verified(words, window, slop)))
-    rows = rows.select("doc_id", F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words"), F.coalesce(hits, F.array()).alias("hits"))
+    n_words = F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words")
+    judged = met.select("doc_id", n_words, F.coalesce(hits, F.array()).alias("hits"))
+    none = F.array().cast(judged.schema["hits"].dataType).alias("hits")
+    rows = judged.unionByName(others.select("doc_id", n_words, none))
     named = lambda near: F.array_distinct(F.flatten(F.filter("hits", lambda hit: hit["near"] == near)["item_ids"]))
     rows = rows.select(
         "doc_id",
