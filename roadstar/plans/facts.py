@@ -23,6 +23,10 @@ measures are multiplied by that number, which gives exactly the sums of
 the row-by-row join without materialising the duplicate rows.  Each joined
 row is already unique on the five fact keys, so no final aggregation (and
 no shuffle of the fact-sized output) is needed.
+
+At midnight the fact grows with the counts times the spans, as its rule says.
+``traffic`` is that fact summed over the weather.  It needs only the number of
+spans that end in each hour, so it has no more rows than the count groups.
 """
 
 from __future__ import annotations
@@ -133,17 +137,35 @@ def fact_traffic(
         matched = _weather_end_hour(ending, weather).unionByName(unmatched)
     else:
         matched = _weather_nearest(_placed(counts, regions, roads, directions, road_match), weather)
+    return _fact_rows(matched, schemas.FACT.names)
+
 
+def traffic(
+    counts: DataFrame,
+    regions: DataFrame,
+    roads: DataFrame,
+    weather: DataFrame,
+    directions: DataFrame,
+    road_match: str = "category",
+) -> DataFrame:
+    """The fact matched by end hour, summed over its weather ids without listing them.
+
+    The numbers of spans are broadcast: one row per hour of the calendar at most.
+    """
+    ends = weather.where(F.col("to_date").isNotNull())
+    spans = ends.groupBy(F.to_date("to_date").alias("_end_day"), F.hour("to_date").alias("_end_hour")).agg(F.count(F.lit(1)).alias("_spans"))
+    placed = _placed(counts, regions, roads, directions, road_match)
+    same = (F.to_date("event_time") == F.col("_end_day")) & (F.hour("event_time") == F.col("_end_hour"))
+    matched = placed.join(F.broadcast(spans), same, "left").withColumn("_m", F.coalesce("_spans", F.lit(1)))
+    return _fact_rows(matched, schemas.TRAFFIC.names)
+
+
+def _fact_rows(matched: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the fact from count groups that meet ``_m`` weather spans each."""
     sums = {schemas.FACT_MEASURE_OF[c]: times(c, "_m").alias(schemas.FACT_MEASURE_OF[c]) for c in schemas.MEASURES}
-    return matched.select(
-        F.col("region_auth_id").cast("int"),
-        F.col("road_id").cast("int"),
-        "weather_id",
-        F.col("direction_id").cast("int"),
-        "timestamp_id",
-        *[sums[n] for n in schemas.FACT_MEASURES[:-1]],
-        plus(times("all_motor_vehicles", "_m"), times("pedal_cycles", "_m")).alias("sum_all_vehicles"),
-    )
+    sums["sum_all_vehicles"] = plus(times("all_motor_vehicles", "_m"), times("pedal_cycles", "_m")).alias("sum_all_vehicles")
+    ids = {name: F.col(name).cast("int") for name in ("region_auth_id", "road_id", "direction_id")}
+    return matched.select(*[(sums | ids).get(name, F.col(name)) for name in columns])
 
 
 def _placed(counts: DataFrame, regions: DataFrame, roads: DataFrame, directions: DataFrame, road_match: str) -> DataFrame:

@@ -7,6 +7,9 @@ Three star joins feed every report:
 * road: fact x dim_time x dim_road x dim_regions;
 * direction: fact x dim_regions x dim_time x dim_directions.
 
+Road and direction reports read the fact summed over its weather, but for
+chosen months, which the fact keeps in folders of their own.
+
 The dimension sides are small and filtered first (a month, an hour, a
 region), so the fact is pruned by the join before anything is shuffled.
 On the weather side the fact is first summed per weather id, authority and
@@ -57,10 +60,10 @@ MONTH_KEYS = ("particular_month", "region_name")
 HOUR_KEYS = ("hour", "region_name")
 
 
-def _time_keys(t: Tables) -> list[str]:
+def _time_keys(fact: DataFrame) -> list[str]:
     """Join keys of fact and dim_time; with a month-partitioned fact also ``year_month``,
     so a filter on the time dimension prunes fact folders at run time."""
-    return ["timestamp_id", "year_month"] if "year_month" in t.fact.columns else ["timestamp_id"]
+    return ["timestamp_id", "year_month"] if "year_month" in fact.columns else ["timestamp_id"]
 
 
 def _among(column: str, chosen: object) -> Column:
@@ -70,8 +73,7 @@ def _among(column: str, chosen: object) -> Column:
 
 def _times(t: Tables, month: str | Sequence[str] | None = None, hour: int | Sequence[int] | None = None) -> DataFrame:
     hours = t.time.withColumn("particular_month", month_label("year", "month"))
-    if "year_month" in t.fact.columns:
-        hours = hours.withColumn("year_month", year_month_label("year", "month"))
+    hours = hours.withColumn("year_month", year_month_label("year", "month"))
     if month is not None:
         hours = hours.where(_among("particular_month", month))
     if hour is not None:
@@ -99,8 +101,8 @@ def weather_star(
     ``nearest`` joins a reduced weather dimension on (weather_id,
     region_auth_id), one row per id, instead of every row of the id.
     """
-    hours = _times(t, month).select(*_time_keys(t), *grain)
-    facts = t.fact.where(F.col("weather_id").isNotNull()).join(hours, _time_keys(t))
+    hours = _times(t, month).select(*_time_keys(t.fact), *grain)
+    facts = t.fact.where(F.col("weather_id").isNotNull()).join(hours, _time_keys(t.fact))
     facts = facts.join(_regions(t, region), "region_auth_id")
     per_id = facts.groupBy("weather_id", "region_auth_id", "region_name", *grain).agg(
         *[total(m).alias(m) for m in measures]
@@ -125,19 +127,20 @@ def road_star(
     month: str | Sequence[str] | None = None,
     region: str | Sequence[str] | None = None,
 ) -> DataFrame:
-    hours = _times(t, month).select(*_time_keys(t), *grain)
+    fact = t.traffic if month is None else t.fact
+    hours = _times(t, month).select(*_time_keys(fact), *grain)
     return (
-        t.fact.join(hours, _time_keys(t))
+        fact.join(hours, _time_keys(fact))
         .join(t.road.select("road_id", "road_category", "road_type"), "road_id")
         .join(_regions(t, region), "region_auth_id")
     )
 
 
 def direction_star(t: Tables, hour: int | Sequence[int] | None = None) -> DataFrame:
-    hours = _times(t, hour=hour).select(*_time_keys(t), "hour")
+    hours = _times(t, hour=hour).select(*_time_keys(t.traffic), "hour")
     return (
-        t.fact.join(_regions(t), "region_auth_id")
-        .join(hours, _time_keys(t))
+        t.traffic.join(_regions(t), "region_auth_id")
+        .join(hours, _time_keys(t.traffic))
         .join(t.directions.select("direction_id", "direction_of_travel"), "direction_id")
     )
 
@@ -224,8 +227,8 @@ def truck_trend_by_road_type(t: Tables, region: str | Sequence[str], period: str
 
 def vehicle_mix_by_region_month(t: Tables) -> DataFrame:
     """All eight fact measures per region and month, fan-out included as stored."""
-    hours = _times(t).select(*_time_keys(t), "year", "month")
-    star = t.fact.join(hours, _time_keys(t)).join(_regions(t), "region_auth_id")
+    hours = _times(t).select(*_time_keys(t.traffic), "year", "month")
+    star = t.traffic.join(hours, _time_keys(t.traffic)).join(_regions(t), "region_auth_id")
     return star.groupBy("year", "month", "region_name").agg(*[total(m).alias(m) for m in FACT_MEASURES])
 
 
@@ -242,8 +245,9 @@ STAR_ATTRIBUTES = {
 def star(t: Tables, with_weather: bool = False, nearest: bool = False) -> DataFrame:
     """The fact joined to every dimension; with weather, facts without weather drop and
     measures are multiplied by the number of weather rows of their id."""
+    fact = t.fact if with_weather else t.traffic
     joined = (
-        t.fact.join(_times(t), _time_keys(t))
+        fact.join(_times(t), _time_keys(fact))
         .join(t.regions, "region_auth_id")
         .join(t.road, "road_id")
         .join(t.directions, "direction_id")

@@ -26,7 +26,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from roadstar import schemas
 from roadstar.plans import dimensions as D
 from roadstar.plans import sites as S
-from roadstar.plans.facts import clustered_by_month, fact_traffic, merged_sums, with_year_month
+from roadstar.plans.facts import clustered_by_month, fact_traffic, merged_sums, traffic, with_year_month
 from roadstar.sources.readers import Sources, counts_typed, weather_observations
 
 TABLES = ("dim_regions", "dim_weather", "dim_road", "dim_directions", "dim_time", "fact")
@@ -36,6 +36,8 @@ STAGED_COUNTS = "counts_typed"
 STAGED_OBSERVATIONS = "weather_observations"
 # The counted sites; only a refresh that repairs counts has them.
 SITES = "dim_sites"
+# The fact summed over its weather; only written for reports that need no more.
+TRAFFIC = "traffic"
 # What became of every delivered count, per load of deliveries.
 ACCOUNTS = "accounts"
 
@@ -103,6 +105,7 @@ class Warehouse:
             STAGED_COUNTS: schemas.COUNTS_TYPED,
             STAGED_OBSERVATIONS: schemas.WEATHER_OBSERVATIONS,
             SITES: schemas.DIM_SITES,
+            TRAFFIC: schemas.TRAFFIC,
             ACCOUNTS: schemas.ACCOUNTS,
         }[table]
 
@@ -161,7 +164,7 @@ class Warehouse:
     def tables(self, spark: SparkSession) -> Tables:
         """The tables of the current snapshot; later refreshes don't change them."""
         snapshot = self.snapshot(spark)
-        return Tables(lambda table: self.read(spark, table, snapshot))
+        return Tables(lambda table: self.read(spark, "fact" if table == TRAFFIC else table, snapshot))
 
 
 class Tables:
@@ -198,6 +201,15 @@ class Tables:
     def fact(self) -> DataFrame:
         return self._open("fact")
 
+    @cached_property
+    def traffic(self) -> DataFrame:
+        """The fact for sums that don't ask about the weather, which may be left out and summed over.
+
+        The standard fact has a row for every weather id that a count meets, far
+        more than there are counts where many spans end in one hour.
+        """
+        return self._open(TRAFFIC)
+
     @cached_property
     def sites(self) -> DataFrame:
         return self._open(SITES)
@@ -239,11 +251,15 @@ class Refresh:
         self._road_match, self._shared, self._repair = road_match, shared, repair
         self.load = uuid.uuid4().hex
         self._locks = {table: threading.Lock() for table in (*TABLES, STAGED_COUNTS, STAGED_OBSERVATIONS, *[SITES] * repair)}
+        self._tables = tuple(self._locks)
+        self._locks[TRAFFIC] = threading.Lock()
         self._written: set[str] = set()
 
     def table(self, name: str) -> DataFrame:
         """The stored ``name``, written first if this is the first call for it."""
-        alike = name in ("dim_regions", STAGED_OBSERVATIONS) if self._repair else name not in ("dim_weather", "fact")
+        if name == TRAFFIC and (self.warehouse.nearest_weather or "fact" in self._written):
+            return self.table("fact")  # as good, and either no larger or there already
+        alike = name in ("dim_regions", STAGED_OBSERVATIONS) if self._repair else name not in ("dim_weather", "fact", TRAFFIC)
         if self._shared and alike:
             return self._shared.table(name)
         with self._locks[name]:
@@ -266,6 +282,8 @@ class Refresh:
             return D.dim_regions(self._sources.authorities, self._sources.regions).orderBy("region_auth_id")
         if name == "dim_weather":
             return (D.dim_weather_nearest if nearest else D.dim_weather)(t.observations, t.regions)
+        if name == TRAFFIC:
+            return traffic(t.typed_counts, t.regions, t.road, t.weather, t.directions, self._road_match)
         if name != "fact":
             return {"dim_road": D.dim_road, "dim_directions": D.dim_directions, "dim_time": D.dim_time}[name](t.typed_counts)
         weather_match = "nearest" if nearest else "end_hour"
@@ -277,8 +295,8 @@ class Refresh:
 
         Tables that don't depend on each other are written by concurrent jobs.
         """
-        with ThreadPoolExecutor(max_workers=len(self._locks)) as pool:
-            tables = dict(zip(self._locks, pool.map(self.table, self._locks), strict=True))
+        with ThreadPoolExecutor(max_workers=len(self._tables)) as pool:
+            tables = dict(zip(self._tables, pool.map(self.table, self._tables), strict=True))
         parts = dict.fromkeys(((name, "") for name in tables), (self.load,))
         if self.warehouse.fact_by_month:
             del parts["fact", ""]

@@ -214,6 +214,9 @@ FACT = StructType(
 # The fact as stored in year_month folders.
 FACT_BY_MONTH = StructType([*FACT.fields, StructField("year_month", StringType())])
 
+# The fact summed over its weather: one row per authority, road, direction and hour.
+TRAFFIC = StructType([field for field in FACT.fields if field.name != "weather_id"])
+
 # What became of delivered counts: rows per month and reason; the reason is NULL for rows that the fact holds.
 ACCOUNTS = StructType([StructField("year_month", StringType()), StructField("reason", StringType()), StructField("rows", LongType())])
 
@@ -243,6 +246,7 @@ __all__ = [
     "MOTOR_CLASSES",
     "REFRESH_RESULT",
     "REGIONS_RAW",
+    "TRAFFIC",
     "WEATHER_OBSERVATIONS",
     "WEATHER_RAW",
 ]

@@ -15,7 +15,7 @@ import pytest
 
 from roadstar import schemas
 from roadstar.plans import reports as R
-from roadstar.plans.warehouse import Warehouse, build_warehouse
+from roadstar.plans.warehouse import Refresh, Tables, Warehouse, build_warehouse
 from roadstar.sources.readers import Sources
 
 REGIONS = [("1", "Wales", "R1"), ("2", "London", "R2"), ("3", "Scotland", "R3")]
@@ -133,6 +133,17 @@ def test_reports(built):
     assert directions[(17, "London")]["e_2"] == 32 and directions[(17, "London")]["E"] == 0
 
 
+def test_reports_without_weather_need_no_row_per_span(spark, built, tmp_path):
+    """The midnight count meets two spans: it counts twice, in one row, and the fact isn't written for it."""
+    _, stored, _, sources = built
+    t = Tables(Refresh(spark, sources, Warehouse(str(tmp_path), fact_by_month=True)).table)
+    for report in (R.vehicles_by_direction_long, R.trucks_by_road_category_long, R.vehicle_mix_by_region_month):
+        assert sorted(map(str, report(t).collect())) == sorted(map(str, report(stored).collect()))
+    midnight = t.traffic.where("timestamp_id = 200604020").select("sum_hgvs", "sum_all_vehicles")
+    assert [tuple(r) for r in midnight.collect()] == [(2, 10)]
+    assert t.traffic.count() == 7 and not (tmp_path / "fact").exists()
+
+
 def test_refresh_twice_gives_same_tables(spark, built):
     wh, t, _, sources = built
     before = {name: sorted(map(str, wh.read(spark, name).collect())) for name in ("dim_weather", "fact")}
