@@ -56,19 +56,22 @@ def word_rarity(documents: DataFrame) -> np.ndarray:
 
 
 def token_sets(lines: list[bytes], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words of each line, rarest first, in one array, and where each line's begin.
+    """32 bits of each distinct word of each line, rarest first, in one array, and where each line's begin.
 
-    A word is its rarity and, below that, 56 bits of its hash.
+    One number holds a word's line, its rarity and as much of its hash as there
+    is room for: 36 bits or more with up to ``CHUNK`` lines.
     """
     words, places = hashed_words(b"\n".join(lines))
     words = (rarity[(words >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] << np.uint64(56)) | (mix(words) >> np.uint64(8))
     begins = np.cumsum([0] + [len(line) + 1 for line in lines])
     owner = np.searchsorted(begins, places, side="right") - 1
-    order = np.lexsort((words, owner))
-    words, owner = words[order], owner[order]
+    room = np.uint64(len(lines).bit_length())
+    words = np.sort((owner.astype(np.uint64) << (np.uint64(64) - room)) | (words >> room))
     new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
-    return words[new], np.searchsorted(owner[new], np.arange(len(lines) + 1))
+    new[1:] = words[1:] != words[:-1]
+    words = words[new]
+    begins = np.searchsorted(words >> (np.uint64(64) - room), np.arange(len(lines) + 1, dtype=np.uint64))
+    return (words << room) >> np.uint64(24) & np.uint64(0xFFFFFFFF), begins
 
 
 def signatures(tokens: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
@@ -91,7 +94,7 @@ def _distinct_lines(documents: DataFrame, rarity: np.ndarray, similarity: float)
         lengths = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
         ends = np.cumsum(lengths)
         picks = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths) + np.repeat(begins[:-1], lengths)
-        prefix = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array((tokens[picks] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)))
+        prefix = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(tokens[picks].astype(np.uint32).view(np.int32)))
         ids, docs, places = zip(*owners, strict=True)
         low, high = (pa.array(x.view(np.int64)) for x in signatures(tokens, begins))
         return pa.RecordBatch.from_arrays(
@@ -112,9 +115,9 @@ def _distinct_lines(documents: DataFrame, rarity: np.ndarray, similarity: float)
                         lines.append(line)
                         owners.append((number, doc_id, place))
                         size += len(line)
-                if size > CHUNK:
-                    yield rows(lines, owners, key)
-                    lines, owners, size = [], [], 0
+                        if size >= CHUNK:
+                            yield rows(lines, owners, key)
+                            lines, owners, size = [], [], 0
             if lines:
                 yield rows(lines, owners, key)
 
@@ -124,9 +127,10 @@ def _distinct_lines(documents: DataFrame, rarity: np.ndarray, similarity: float)
     )
 
 
-def least_overlap(a: np.ndarray | int, b: np.ndarray | int, similarity: float) -> np.ndarray:
-    """The common tokens that sets of these sizes need for the similarity."""
-    return np.ceil(similarity / (1 + similarity) * (a + b) - 1e-9)
+def _with_shares(lines: dict[str, np.ndarray], similarity: float) -> dict[str, np.ndarray]:
+    """Adds each line's share of the common words that a pair needs, and how many its words from ``place`` on leave for the other's share."""
+    share = similarity / (1 + similarity) * lines["size"]
+    return lines | {"share": share, "spare": lines["size"] - lines["place"] - share + 1e-6}
 
 
 def _passing(lines: dict[str, np.ndarray], one: np.ndarray, other: np.ndarray | int, similarity: float) -> np.ndarray:
@@ -134,11 +138,14 @@ def _passing(lines: dict[str, np.ndarray], one: np.ndarray, other: np.ndarray |
 
     Similar lines pass at the first word that they share: all others come after it in both.
     """
-    size, place = lines["size"], lines["place"]
-    need = least_overlap(size[one], size[other], similarity)
-    possible = np.minimum(size[one] - place[one], size[other] - place[other])
+    size, spare, share = lines["size"], lines["spare"], lines["share"]
+    passing = (spare[one] >= share[other]) & (spare[other] >= share[one])
+    left = np.flatnonzero(passing)  # few lines get to the signatures
+    one, other = one[left], other[left] if isinstance(other, np.ndarray) else other
+    both = size[one] + size[other]
     differing = sum(np.bitwise_count(lines[half][one] ^ lines[half][other]).astype(np.int64) for half in ("low", "high"))
-    return (possible >= need) & (size[one] + size[other] - differing >= 2 * need)
+    passing[left] = both - differing >= 2 * np.ceil(similarity / (1 + similarity) * both - 1e-9)
+    return passing
 
 
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -196,7 +203,7 @@ def _candidates(entries: DataFrame, similarity: float) -> DataFrame:
 
     def matches(table: pa.Table) -> pa.RecordBatch:
         lines = {name: table.column(name).to_numpy() for name in ("token", "id", "size", "place", "low", "high")}
-        lines |= {half: lines[half].view(np.uint64) for half in ("low", "high")}
+        lines = _with_shares(lines | {half: lines[half].view(np.uint64) for half in ("low", "high")}, similarity)
         later, earlier, nth = (np.concatenate(x) for x in zip(*_earliest_matches(lines, similarity), strict=True))
         return pa.RecordBatch.from_arrays([pa.array(lines["id"][later]), pa.array(lines["id"][earlier]), pa.array(nth)], ["id", "earlier", "nth"])
 
@@ -218,8 +225,8 @@ def _candidates(entries: DataFrame, similarity: float) -> DataFrame:
     return dealt.select("token", "id", "size", "place", "low", "high").mapInArrow(work, "id long, earlier long, nth long").distinct()
 
 
-def _tokens_of(pairs: DataFrame, documents: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """(id, tokens): the whole token sets of all lines in ``pairs`` (id, earlier), taken from the texts once more."""
+def _texts_of(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """(id, text): all lines in ``pairs`` (id, earlier), taken from the texts once more."""
     wanted = pairs.select(F.explode(F.array("id", "earlier")).alias("id")).distinct()
     cells = wanted.select(F.expr(f"shiftrightunsigned(id, {64 - WANTED_BITS + 6})").alias("cell"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(id, {64 - WANTED_BITS}) & 63 as int))").alias("bit"))
     cells = cells.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toPandas()  # at most 2 MB
@@ -229,29 +236,33 @@ def _tokens_of(pairs: DataFrame, documents: DataFrame, rarity: np.ndarray) -> Da
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given = set()
         for batch in batches:
-            lines, ids = [], []
-            for text in batch.column("text"):
-                every = [line for line in lines_of(text.as_py()) if line]
-                numbers = np.array([line_id(line) for line in every], np.int64)
-                top = numbers.view(np.uint64) >> np.uint64(64 - WANTED_BITS)
-                for n in np.flatnonzero((table[(top >> np.uint64(6)).astype(np.int64)] >> (top & np.uint64(63)).astype(np.int64)) & 1).tolist():
-                    if (number := int(numbers[n])) not in given:
-                        given.add(number)
-                        lines.append(every[n])
-                        ids.append(number)
-            if lines:
-                tokens, begins = token_sets(lines, rarity)
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(tokens.view(np.int64)))], ["id", "tokens"])
+            every = [line for text in batch.column("text") for line in lines_of(text.as_py()) if line]
+            numbers = np.fromiter(map(line_id, every), np.int64, len(every))
+            top = numbers.view(np.uint64) >> np.uint64(64 - WANTED_BITS)
+            marked = np.flatnonzero((table[(top >> np.uint64(6)).astype(np.int64)] >> (top & np.uint64(63)).astype(np.int64)) & 1)
+            found = {number: every[n] for n, number in zip(marked.tolist(), numbers[marked].tolist(), strict=True) if number not in given}
+            given.update(found)
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], ["id", "text"])
+
+    lines = documents.select("text").mapInArrow(work, "id long, text binary").join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    return stored(lines, "line-texts")
+
 
-    sets = documents.select("text").mapInArrow(work, "id long, tokens array<long>").join(wanted, "id", "left_semi").dropDuplicates(["id"])
-    return stored(sets, "line-tokens")
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """(id): the lines of ``pairs`` (id, earlier) whose sets of words have the similarity to that of an earlier line."""
 
+    def alike(one: bytes, other: bytes) -> bool:
+        words, others = set(one.split()), set(other.split())
+        common = len(words & others)
+        return common >= similarity * (len(words) + len(others) - common) - 1e-9
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = map(alike, batch.column("text").to_pylist(), batch.column("other").to_pylist())
+            yield batch.select(["id"]).filter(pa.array(found, pa.bool_()))
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """(id): the lines of ``pairs`` (id, earlier) whose token sets have the similarity to that of an earlier line."""
-    both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("earlier"), F.col("tokens").alias("others")), "earlier")
-    common = F.size(F.array_intersect("tokens", "others"))
-    return both.where(common >= similarity * (F.size("tokens") + F.size("others") - common) - 1e-9).select("id").distinct()
+    both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("earlier"), F.col("text").alias("other")), "earlier")
+    return both.select("id", "text", "other").mapInArrow(work, "id long").distinct()
 
 
 def _keys(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -321,17 +332,17 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     first = F.min(F.struct("doc_id", "line", "size", "low", "high", "prefix")).alias("own")
     lines = stored(rows.groupBy("id").agg(first, F.count("*").alias("n")).select("id", "n", "own.*"), "distinct-lines")
     pairs = stored(_candidates(_prefix_tokens(lines), similarity), "line-candidates")
-    sets = _tokens_of(pairs, documents, rarity)
-    similar = stored(_similar(pairs.where("nth = 0").select("id", "earlier").distinct(), sets, similarity), "similar-lines")
+    texts = _texts_of(pairs, documents)
+    similar = stored(_similar(pairs.where("nth = 0").select("id", "earlier").distinct(), texts, similarity), "similar-lines")
 
     rest = stored(pairs.where("nth > 0").join(similar, "id", "left_anti"), "further-line-candidates")
     if not rest.isEmpty():
-        similar = similar.unionByName(stored(_similar(rest.select("id", "earlier").distinct(), sets, similarity), "further-similar-lines"))
+        similar = similar.unionByName(stored(_similar(rest.select("id", "earlier").distinct(), texts, similarity), "further-similar-lines"))
     undecided = rest.where(F.col("nth") == KEPT).select("id").distinct().join(similar, "id", "left_anti")
     undecided = stored(_prefix_tokens(lines.join(undecided, "id", "left_semi")), "undecided-lines")
     if not undecided.isEmpty():
         more = stored(_earlier_lines(undecided, lines, similarity).join(rest, ["id", "earlier"], "left_anti"), "more-line-candidates")
-        similar = similar.unionByName(_similar(more, _tokens_of(more, documents, rarity), similarity))
+        similar = similar.unionByName(_similar(more, _texts_of(more, documents), similarity))
     similar = similar.withColumn("similar", F.lit(True))
     place = [F.when(F.col("similar").isNull(), F.col(name)).alias(name) for name in ("doc_id", "line")]
     found = lines.select("id", "n", "doc_id", "line").join(similar, "id", "left").where("n > 1 or similar")
@@ -366,7 +377,7 @@ def remove_similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataF
     key = documents.schema["doc_id"].dataType.simpleString()
     rows = known.mapInArrow(places, f"own_id {key}, own_line int, id long").join(keep, "id")
     gone = rows.where(~(F.col("own_id").eqNullSafe(F.col("doc_id")) & F.col("own_line").eqNullSafe(F.col("line"))))
-    gone = stored(gone.groupBy("own_id").agg(F.collect_set("own_line").alias("gone")), "lines-to-remove")
+    gone = gone.groupBy("own_id").agg(F.collect_set("own_line").alias("gone"))
     lines = F.split("text", "\n", -1)
     kept = F.array_join(F.filter(lines, lambda line, n: ~F.array_contains("gone", n)), "\n")
     joined = documents.join(gone, F.col("doc_id") == F.col("own_id"), "left")
