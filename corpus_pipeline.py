@@ -23,10 +23,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that resemble an earlier line out of the texts; documents of which no word is left go."""
-    kept = similar_lines.remove_similar_lines(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
+    kept = similar_lines.remove_similar_lines(docs.select("doc_id", "text", F.struct(*(x for x in docs.columns if x != "text")).alias("row")))
     kept = kept.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     changed = {"text": F.col("text"), "n_chars": F.when(F.col("n_removed") == 0, F.col("row.n_chars")).otherwise(F.length("text")).cast("long")}
-    return kept.select(*(changed.get(x, F.col("row")[x]).alias(x) for x in docs.columns))
+    return kept.select(*((changed[x] if x in changed else F.col("row")[x]).alias(x) for x in docs.columns))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
